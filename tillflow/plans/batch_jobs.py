@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.operators import breakdowns as B
 from tillflow.operators import dashboard as D
 from tillflow.operators import insights as I
-from tillflow.operators.windows import windowed_revenue
+from tillflow.operators import windows as W
 from tillflow.plans import report as R
 from tillflow.plans.tables import landed
 
@@ -132,9 +132,9 @@ def city_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.city_share(landed(spark, data_dir))
 
 
-def windowed_revenue_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windowed_revenue(landed(spark, data_dir), "1 minute")
+def windowed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.windowed_revenue(landed(spark, data_dir), "1 minute")
 
 
 def windowed_revenue_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windowed_revenue(landed(spark, data_dir), "1 hour")
+    return W.windowed_revenue(landed(spark, data_dir), "1 hour")
