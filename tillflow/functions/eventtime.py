@@ -56,3 +56,14 @@ def event_time_text(ts: Column) -> Column:
     """
     full = F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return F.regexp_replace(full, r"\.000000$", "")
+
+
+def floor_time(ts: Column, unit_micros: int) -> Column:
+    """Truncate a timestamp to a multiple of ``unit_micros`` since the epoch (UTC)."""
+    return F.timestamp_micros(
+        F.floor(F.unix_micros(ts) / F.lit(unit_micros)).cast("long") * F.lit(unit_micros)
+    )
+
+
+MINUTE_MICROS = 60_000_000
+HOUR_MICROS = 3_600_000_000

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -79,6 +79,35 @@ def _key_panel(measures: DataFrame, key: str) -> DataFrame:
     ).withColumn("revenue", round_half_even(F.col("_exact")))
 
 
+def _numbered(panel: DataFrame, order: list[Column], columns: list[str]) -> DataFrame:
+    """Panel rows with their 1-based ``position``; a panel has one row per label."""
+    return panel.select(
+        F.row_number().over(Window.orderBy(*order)).alias("position"), *columns
+    )
+
+
+def numbered_categories(measures: DataFrame) -> DataFrame:
+    return _numbered(
+        _key_panel(measures, "category"),
+        [desc("_exact"), asc("category")],
+        ["category", "revenue", "transactions"],
+    )
+
+
+def numbered_cities(measures: DataFrame) -> DataFrame:
+    return _numbered(
+        _key_panel(measures, "city"), [desc("_exact"), asc("city")], ["city", "revenue"]
+    )
+
+
+def numbered_payments(measures: DataFrame) -> DataFrame:
+    return _numbered(
+        _key_panel(measures, "payment_method"),
+        [desc("transactions"), asc("payment_method")],
+        ["payment_method", "transactions", "revenue"],
+    )
+
+
 def categories_panel(measures: DataFrame) -> DataFrame:
     """Revenue and id count per category, by exact revenue descending."""
     p = _key_panel(measures, "category")
@@ -99,6 +128,112 @@ def payments_panel(measures: DataFrame) -> DataFrame:
     )
 
 
+def grouped_measures(tx: DataFrame) -> DataFrame:
+    """Measures per category, per city, per payment method and per user, in one pass.
+
+    One scan and one shuffle (grouping sets) feed every summary panel: the
+    per-key rows give the charts, and counting the non-null keys of a set
+    gives its distinct count.
+    """
+    return (
+        row_measures(tx)
+        .groupingSets([["category"], ["city"], ["payment_method"], ["user_id"]], *MEASURE_KEYS)
+        .agg(*[F.sum(c).alias(c) for c in MEASURES], F.grouping_id().alias("_gid"))
+    )
+
+
+def _grouping_set(grouped: DataFrame, key: str) -> DataFrame:
+    """Rows of the grouping set that groups by ``key`` alone."""
+    bit = {k: 1 << (len(MEASURE_KEYS) - 1 - i) for i, k in enumerate(MEASURE_KEYS)}
+    gid = sum(bit.values()) - bit[key]
+    return grouped.where(F.col("_gid") == gid)
+
+
+def stats_from_grouped(grouped: DataFrame) -> DataFrame:
+    """The KPI row from ``grouped_measures``: one pass, no distinct aggregation."""
+    by_cat = _grouping_set(grouped, "category")
+    s, n = F.sum("amt_sum"), F.sum("amt_cnt")
+    totals = by_cat.agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("total_transactions"),
+        F.count("category").alias("total_categories"),
+        round_half_even(_revenue(s)).alias("revenue_total"),
+        round_half_even(mean_decimal(s, n)).alias("avg_amount"),
+        F.coalesce(F.sum("qty_sum"), F.lit(0)).cast("bigint").alias("total_quantity"),
+        F.lit(1).alias("_one"),
+    )
+    users = _grouping_set(grouped, "user_id").agg(
+        F.count("user_id").alias("total_users"), F.lit(1).alias("_one")
+    )
+    cities = _grouping_set(grouped, "city").agg(
+        F.count("city").alias("total_cities"), F.lit(1).alias("_one")
+    )
+    # Three global aggregates, one row each.
+    joined = totals.join(F.broadcast(users), "_one").join(F.broadcast(cities), "_one")
+    return joined.select(
+        "total_transactions",
+        "total_users",
+        "total_cities",
+        "total_categories",
+        "revenue_total",
+        "avg_amount",
+        "total_quantity",
+    )
+
+
+def panel_records(
+    stats: DataFrame,
+    categories: DataFrame,
+    cities: DataFrame,
+    payments: DataFrame,
+    top: DataFrame,
+) -> DataFrame:
+    """Panels as JSON records: (panel, position, record), in each panel's order.
+
+    ``categories``, ``cities`` and ``payments`` are numbered panels; ``top``
+    is a formatted top table with a ``position`` column.
+    """
+
+    def records(df: DataFrame, panel: str) -> DataFrame:
+        cols = [c for c in df.columns if c != "position"]
+        money_cols = {"revenue", "amount", "revenue_total", "avg_amount"}
+        pos = F.col("position").cast("int") if "position" in df.columns else F.lit(1)
+        return df.select(
+            F.lit(panel).alias("panel"),
+            pos.alias("position"),
+            _json([_json_money(c) if c in money_cols else F.col(c) for c in cols]).alias("record"),
+        )
+
+    parts = [
+        records(stats, "stats"),
+        records(categories, "categories"),
+        records(cities, "cities"),
+        records(payments, "payments"),
+        records(top, "top_transactions"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def dashboard_refresh(tx: DataFrame, top_n: int = 10) -> DataFrame:
+    """The five panels the page polls, from one snapshot, as JSON records.
+
+    Summary panels share one grouping-sets aggregation (one scan, one
+    shuffle); the top table is a separate top-k over the same snapshot.
+    """
+    grouped = grouped_measures(tx)
+
+    def by(key: str) -> DataFrame:
+        return _grouping_set(grouped, key)
+
+    top = format_top_transactions(largest_rows(tx, top_n, "position"), keep=["position"])
+    return panel_records(
+        stats_from_grouped(grouped),
+        numbered_categories(by("category")),
+        numbered_cities(by("city")),
+        numbered_payments(by("payment_method")),
+        top,
+    )
+
+
 def dashboard_stats(tx: DataFrame) -> DataFrame:
     return stats_panel(row_measures(tx))
 

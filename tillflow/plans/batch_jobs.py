@@ -138,3 +138,8 @@ def windowed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_revenue_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.windowed_revenue(landed(spark, data_dir), "1 hour")
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One refresh of the five polled panels over all landed rows, as JSON records."""
+    return D.dashboard_refresh(landed(spark, data_dir))

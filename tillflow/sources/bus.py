@@ -64,18 +64,24 @@ def decode_value(value: Column) -> Column:
     return F.from_json(value.cast("string"), WIRE_SCHEMA)
 
 
-def decode_transactions(messages: DataFrame, keep_position: bool = True) -> DataFrame:
+def decode_transactions(
+    messages: DataFrame, keep_position: bool = True, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Decode each bus record into the eight transaction fields.
 
     Works on batch and streaming frames alike. With ``keep_position`` the
-    record's ``partition`` and ``offset`` lead the columns.
+    record's ``partition`` and ``offset`` lead the columns; ``carry`` names
+    further record columns to keep, renamed with a ``bus_`` prefix.
     """
-    data = decode_value(F.col("value")).alias("data")
-    position = ["partition", "offset"] if keep_position else []
-    decoded = messages.select(*position, data)
+    kept = (["partition", "offset"] if keep_position else []) + [f"bus_{c}" for c in carry]
+    decoded = messages.select(
+        *[F.col(c) for c in ("partition", "offset") if keep_position],
+        *[F.col(c).alias(f"bus_{c}") for c in carry],
+        decode_value(F.col("value")).alias("data"),
+    )
     fields = [F.col(f"data.{c}").alias(c) for c in TRANSACTION_FIELDS if c != "timestamp"]
     return decoded.select(
-        *position, *fields, parse_event_time(F.col("data.timestamp")).alias("timestamp")
+        *kept, *fields, parse_event_time(F.col("data.timestamp")).alias("timestamp")
     )
 
 
