@@ -143,3 +143,13 @@ def windowed_revenue_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """One refresh of the five polled panels over all landed rows, as JSON records."""
     return D.dashboard_refresh(landed(spark, data_dir))
+
+
+def batch_report(spark: SparkSession, data_dir: str, generated_at: dt.datetime | None = None) -> DataFrame:
+    """The full batch analysis: writes every output and the report, returns summary + text."""
+    from tillflow.plans.tables import LANDED, table_path
+    from tillflow.session import new_work_dir
+
+    landed(spark, data_dir)
+    out = new_work_dir(spark, "batch_report")
+    return R.batch_report(spark, table_path(data_dir, LANDED), out, generated_at)

@@ -139,3 +139,16 @@ def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         D.numbered_payments(measures),
         top,
     )
+
+
+def fraud_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag suspicious records as the bus streams by; return the flag folder read back."""
+    from tillflow.operators.fraud import fraud_flags
+
+    work = new_work_dir(spark, "fraud_flags")
+    decoded = decode_transactions(_bus_stream(spark, data_dir), keep_position=True, carry=("timestamp",))
+    q = sinks.append_parquet(
+        fraud_flags(decoded), f"{work}/flags", f"{work}/checkpoint", available_now=True
+    )
+    run_until_drained([q])
+    return spark.read.parquet(f"{work}/flags")
