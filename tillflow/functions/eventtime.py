@@ -11,32 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shape of an accepted event time; groups: date parts, time parts, fraction, offset.
-ISO_EVENT_TIME = (
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):([0-5]\d)(\.\d{1,6})?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
-)
+# Shape of an accepted event time: date, T or space, time, optional fraction of
+# up to six digits, optional Z or +hh:mm offset.
+ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+# Text that ends in the time itself, i.e. carries no offset.
+_NO_OFFSET = r"(\d{2}:\d{2}:\d{2}(\.\d{1,6})?)$"
 
 
 def parse_event_time(text: Column) -> Column:
-    """ISO 8601 text to a timestamp, independent of the session time zone."""
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_EVENT_TIME, i)
-
-    seconds = F.concat(part(6), F.coalesce(F.nullif(part(7), F.lit("")), F.lit(".0")))
-    offset = part(8)
-    zone = F.when((offset == "") | (offset == "Z"), F.lit("UTC")).otherwise(offset)
-    stamp = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds.cast("decimal(16,6)"),
-        zone,
-    )
-    return F.when(text.rlike(ISO_EVENT_TIME), stamp)
+    """ISO 8601 text to a timestamp, independent of the session time zone.
+
+    Text of the wrong shape becomes empty, text without an offset gets ``Z``
+    (UTC), and ``try_cast`` rejects impossible dates. ``text`` is referenced
+    once, so the JSON field behind it is read once even when Catalyst inlines
+    the expression into a pushed-down filter.
+    """
+    valid = F.regexp_extract(text, ISO_EVENT_TIME, 0)
+    return F.regexp_replace(valid, _NO_OFFSET, "$1Z").try_cast("timestamp")
 
 
 def utc_date(ts: Column) -> Column:

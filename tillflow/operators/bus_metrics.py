@@ -21,12 +21,13 @@ def ingest_rate(messages: DataFrame) -> DataFrame:
     )
 
 
-def ingest_latency_quantiles(decoded: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def ingest_latency_quantiles(decoded: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate p50/p95/p99 of send delay (bus time minus event time) per bus hour.
 
     ``decoded`` carries ``bus_timestamp`` (see ``decode_transactions(carry=...)``).
     ``percentile_approx`` keeps a bounded sketch per hour, so a skewed hour
-    costs no more memory than any other; its rank error is 1/accuracy.
+    costs no more memory than any other; its rank error is at most 1/accuracy
+    of the hour's row count (0.1 % by default).
     """
     latency = (F.unix_micros("bus_timestamp") - F.unix_micros("timestamp")) / F.lit(1e6)
     q = F.percentile_approx(latency, [0.5, 0.95, 0.99], accuracy)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.eventtime import MINUTE_MICROS, floor_time
 from tillflow.operators.windows import windowed_revenue
+from tillflow.session import materialize
 
 # Batch ids per block when the watermark prefix is computed in two levels.
 _BATCH_BLOCK = 1024
@@ -68,40 +69,50 @@ def assign_batches(messages: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def batch_watermarks(placed: DataFrame, log: DataFrame, delay: str = "1 minute") -> DataFrame:
-    """Watermark in force for every logged batch: max event time of earlier batches - delay.
+    """Per logged batch: latest event time it read (``batch_max``) and the watermark in
+    force for it (the latest event time of all earlier batches minus ``delay``).
 
     ``placed`` holds decoded rows with ``batch_id`` and ``timestamp``. The
     running maximum runs in two levels (blocks of batch ids, then within a
     block), so no single task sees every batch unless the log is tiny.
     """
     batch_max = placed.where(F.col("timestamp").isNotNull()).groupBy("batch_id").agg(
-        F.max("timestamp").alias("_mx")
+        F.max("timestamp").alias("batch_max")
     )
     batches = log.select("batch_id").distinct().join(batch_max, "batch_id", "left")
     batches = batches.withColumn("_blk", F.floor(F.col("batch_id") / _BATCH_BLOCK))
     before = Window.unboundedPreceding
-    per_block = batches.groupBy("_blk").agg(F.max("_mx").alias("_bmx"))
+    per_block = batches.groupBy("_blk").agg(F.max("batch_max").alias("_bmx"))
     per_block = per_block.select(
         "_blk", F.max("_bmx").over(Window.orderBy("_blk").rowsBetween(before, -1)).alias("_prev")
     )
     inside = batches.select(
         "batch_id",
         "_blk",
-        F.max("_mx")
+        "batch_max",
+        F.max("batch_max")
         .over(Window.partitionBy("_blk").orderBy("batch_id").rowsBetween(before, -1))
         .alias("_in"),
     )
     latest = F.greatest(F.col("_prev"), F.col("_in"))
     return inside.join(per_block, "_blk").select(
-        "batch_id", (latest - F.expr(f"INTERVAL {delay}")).alias("watermark")
+        "batch_id", "batch_max", (latest - F.expr(f"INTERVAL {delay}")).alias("watermark")
     )
 
 
-def mark_late(placed: DataFrame, watermarks: DataFrame, size_micros: int = MINUTE_MICROS) -> DataFrame:
+def mark_late(
+    placed: DataFrame,
+    watermarks: DataFrame,
+    size_micros: int = MINUTE_MICROS,
+    broadcast_batches: bool = False,
+) -> DataFrame:
     """Rows with event time, their window and the watermark; ``late`` when the window
     ends at or before that watermark."""
     start = floor_time(F.col("timestamp"), size_micros)
-    rows = placed.where(F.col("timestamp").isNotNull()).join(watermarks, "batch_id", "left")
+    marks = watermarks.select("batch_id", "watermark")
+    if broadcast_batches:
+        marks = F.broadcast(marks)
+    rows = placed.where(F.col("timestamp").isNotNull()).join(marks, "batch_id", "left")
     end = start + F.expr(f"INTERVAL {size_micros // 1_000_000} SECONDS")
     return rows.select(
         "*",
@@ -129,14 +140,16 @@ def replay_update(marked: DataFrame, size: str = "1 minute") -> DataFrame:
     return windowed_revenue(marked.where(~F.col("late")), size)
 
 
-def replay_append(marked: DataFrame, size: str = "1 minute", delay: str = "1 minute") -> DataFrame:
+def replay_append(
+    marked: DataFrame, watermarks: DataFrame, size: str = "1 minute", delay: str = "1 minute"
+) -> DataFrame:
     """What an ``append``-mode sink emitted: closed windows of non-late rows.
 
     A window is emitted once the final watermark (latest event time of all
     replayed rows minus ``delay``) has passed its end.
     """
-    final = marked.agg(
-        (F.max("timestamp") - F.expr(f"INTERVAL {delay}")).alias("_final"),
+    final = watermarks.agg(
+        (F.max("batch_max") - F.expr(f"INTERVAL {delay}")).alias("_final"),
         F.lit(1).alias("_one"),
     )
     windows = replay_update(marked, size).withColumn("_one", F.lit(1))
@@ -145,3 +158,34 @@ def replay_append(marked: DataFrame, size: str = "1 minute", delay: str = "1 min
         F.col("window_end") <= F.col("_final")
     )
     return closed.drop("_one", "_final")
+
+
+class Replay:
+    """One replay of a logged stream: rows placed in batches, watermarks, late marks.
+
+    The decoded rows the replay needs (position, batch, event time, category,
+    amount, id) are written once as a table under the checkpoint folder, which
+    cuts the lineage: the later passes read that narrow table instead of parsing the
+    bus again, and a lost executor recomputes nothing upstream of it.
+    """
+
+    COLUMNS = ["partition", "offset", "batch_id", "timestamp", "category", "amount", "transaction_id"]
+
+    def __init__(self, messages: DataFrame, log: DataFrame, decode, delay: str = "1 minute"):
+        placed = decode(assign_batches(messages, log)).select(*self.COLUMNS)
+        self.placed = materialize(placed, "replay-placed")
+        self.watermarks = materialize(batch_watermarks(self.placed, log, delay), "replay-watermarks")
+        n_batches = self.watermarks.count()
+        self.marked = mark_late(
+            self.placed, self.watermarks, broadcast_batches=n_batches <= BROADCAST_RANGE_ROWS
+        )
+        self.delay = delay
+
+    def append(self, size: str = "1 minute") -> DataFrame:
+        return replay_append(self.marked, self.watermarks, size, self.delay)
+
+    def update(self, size: str = "1 minute") -> DataFrame:
+        return replay_update(self.marked, size)
+
+    def late_rows(self) -> DataFrame:
+        return late_row_audit(self.marked)

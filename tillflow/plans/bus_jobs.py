@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.operators import bus_metrics as M
 from tillflow.operators import replay as RP
 from tillflow.plans.tables import bus, decoded_bus, landed, offset_log
-from tillflow.session import new_work_dir
+from tillflow.session import checkpoint_root, new_work_dir
 from tillflow.sources.bus import decode_transactions, encode_transactions, publish_folder
 from tillflow.sources.landed import union_batches as union_frames
 
@@ -42,24 +42,27 @@ def ingest_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.ingest_latency_quantiles(decoded)
 
 
-def _marked(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = offset_log(spark, data_dir)
-    placed = decode_transactions(
-        RP.assign_batches(bus(spark, data_dir), log), keep_position=True, carry=("batch_id",)
-    ).withColumnRenamed("bus_batch_id", "batch_id")
-    return RP.mark_late(placed, RP.batch_watermarks(placed, log))
+def _replay(spark: SparkSession, data_dir: str) -> RP.Replay:
+    checkpoint_root(spark)
+
+    def decode(placed: DataFrame) -> DataFrame:
+        return decode_transactions(placed, keep_position=True, carry=("batch_id",)).withColumnRenamed(
+            "bus_batch_id", "batch_id"
+        )
+
+    return RP.Replay(bus(spark, data_dir), offset_log(spark, data_dir), decode)
 
 
 def stream_windowed_revenue_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the append-mode aggregate emitted over the logged micro-batches."""
-    return RP.replay_append(_marked(spark, data_dir))
+    return _replay(spark, data_dir).append()
 
 
 def stream_windowed_revenue_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final sink state of the update-mode aggregate over the logged micro-batches."""
-    return RP.replay_update(_marked(spark, data_dir))
+    return _replay(spark, data_dir).update()
 
 
 def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records the watermark excluded, with the watermark in force for their batch."""
-    return RP.late_row_audit(_marked(spark, data_dir))
+    return _replay(spark, data_dir).late_rows()

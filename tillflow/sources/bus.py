@@ -14,9 +14,24 @@ from tillflow.functions.eventtime import parse_event_time
 from tillflow.schema import BUS_SCHEMA, TRANSACTION_FIELDS, WIRE_SCHEMA
 
 
-def read_bus(spark: SparkSession, path: str) -> DataFrame:
-    """Bus records stored as Parquet in the bus's own record layout."""
-    return spark.read.schema(BUS_SCHEMA).parquet(path)
+def read_bus(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Bus records stored as Parquet in the bus's own record layout.
+
+    With ``spread``, a scan that yields fewer partitions than the cluster has
+    cores (a few large row groups) is hash-split by record position first,
+    so JSON decoding uses every core. Large inputs already scan in many
+    splits and are left as they are.
+    """
+    records = spark.read.schema(BUS_SCHEMA).parquet(path)
+    return spread_records(records) if spread else records
+
+
+def spread_records(records: DataFrame) -> DataFrame:
+    """Hash-split records by (partition, offset) when the scan is under-parallel."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "partition", "offset")
 
 
 def read_bus_stream(
