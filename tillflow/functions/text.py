@@ -13,12 +13,12 @@ def short_id(c: Column, keep: int = 8) -> Column:
 
 def thousands(c: Column, decimals: int = 0) -> Column:
     """Number with thousands separators (1,234 or 1,234.50); null prints n/a."""
-    return F.coalesce(F.format_number(c, decimals), F.lit("n/a"))
+    return F.when(c.isNull(), F.lit("n/a")).otherwise(F.format_number(c, decimals))
 
 
 def plain(c: Column, decimals: int = 2) -> Column:
     """Number with a fixed count of decimals and no separators; null prints n/a."""
-    return F.coalesce(F.format_string(f"%.{decimals}f", c), F.lit("n/a"))
+    return F.when(c.isNull(), F.lit("n/a")).otherwise(F.format_string(f"%.{decimals}f", c))
 
 
 def euros(text: Column) -> Column:
