@@ -112,3 +112,24 @@ def test_live_dashboard_equals_batch_after_restart(spark, scratch):
     assert live.live_stats(spark, state).collect() == D.dashboard_stats(batch).collect()
     assert live.live_categories(spark, state).collect() == D.dashboard_categories(batch).collect()
     assert live.live_top_transactions(spark, state, 3).collect() == D.dashboard_top_transactions(batch, 3).collect()
+
+
+def test_late_filter_lags_one_batch_in_spark_but_not_in_the_replay(spark, scratch):
+    """Without a spacer batch Spark still counts the late row (its late-event
+    watermark is the previous batch's); the replay applies the watermark of
+    all earlier batches at once, as its definition states."""
+    script = [LATE_SCRIPT[0], LATE_SCRIPT[1], LATE_SCRIPT[3]]
+    ranges = write_batches(spark, f"{scratch}/bus", script)
+    drained(spark, f"{scratch}/bus", scratch, "append")
+    assert summary(spark.read.parquet(f"{scratch}/out")) == [("10:00", 130.0, 3)]
+    log = spark.createDataFrame(
+        [(b, TOPIC, 0, s, e, dt.datetime(2026, 1, 4, 12), True) for b, s, e in ranges],
+        "batch_id long, topic string, partition int, start_offset long, end_offset long, "
+        "trigger_time timestamp, committed boolean",
+    )
+
+    def decode(df):
+        return decode_transactions(df, True, ("batch_id",)).withColumnRenamed("bus_batch_id", "batch_id")
+
+    replay = RP.Replay(read_bus(spark, f"{scratch}/bus"), log, decode)
+    assert summary(replay.append()) == [("10:00", 30.0, 2)]
