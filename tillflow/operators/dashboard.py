@@ -30,6 +30,7 @@ from tillflow.operators.ordering import (
     top_rows,
 )
 from tillflow.schema import TRANSACTION_FIELDS
+from tillflow.session import materialize
 
 MEASURE_KEYS = ["user_id", "city", "category", "payment_method"]
 MEASURES = ["n_rows", "n_ids", "amt_sum", "amt_cnt", "qty_sum"]
@@ -217,9 +218,10 @@ def dashboard_refresh(tx: DataFrame, top_n: int = 10) -> DataFrame:
     """The five panels the page polls, from one snapshot, as JSON records.
 
     Summary panels share one grouping-sets aggregation (one scan, one
-    shuffle); the top table is a separate top-k over the same snapshot.
+    shuffle), written once under the checkpoint folder so every panel reads
+    that small table; the top table is a separate top-k over the snapshot.
     """
-    grouped = grouped_measures(tx)
+    grouped = materialize(grouped_measures(tx), "refresh-measures")
 
     def by(key: str) -> DataFrame:
         return _grouping_set(grouped, key)

@@ -53,6 +53,16 @@ def read_bus_stream(
     return reader.parquet(folder)
 
 
+def kafka_options(servers: str, topic: str, starting_offsets: str = "latest") -> dict[str, str]:
+    """Reader options for one bus topic: ``latest``, ``earliest`` or per-partition JSON."""
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": starting_offsets,
+        "failOnDataLoss": "false",
+    }
+
+
 def read_kafka(
     spark: SparkSession,
     servers: str,
@@ -64,14 +74,7 @@ def read_kafka(
     Needs the Spark Kafka connector on the classpath. ``starting_offsets`` is
     ``latest``, ``earliest`` or per-partition JSON (see ``resume_offsets_json``).
     """
-    return (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
-        .load()
-    )
+    return spark.readStream.format("kafka").options(**kafka_options(servers, topic, starting_offsets)).load()
 
 
 def decode_value(value: Column) -> Column:
@@ -121,15 +124,22 @@ def publish_folder(values: DataFrame, path: str) -> None:
     values.select("value").write.mode("append").text(path)
 
 
-def publish_kafka(values: DataFrame, servers: str, topic: str):
-    """Send encoded values as unkeyed messages; batch write or streaming query."""
+def publish_kafka(values: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
+    """Send encoded values as unkeyed messages to ``topic``.
+
+    A batch frame is written at once; a streaming frame starts a query (give
+    it a ``checkpoint``) and the query is returned.
+    """
     out = values.select(F.col("value").cast("binary").alias("value"))
     if out.isStreaming:
-        return (
+        writer = (
             out.writeStream.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("topic", topic)
         )
+        if checkpoint:
+            writer = writer.option("checkpointLocation", checkpoint)
+        return writer.start()
     out.write.format("kafka").option("kafka.bootstrap.servers", servers).option(
         "topic", topic
     ).save()

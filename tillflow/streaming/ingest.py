@@ -104,3 +104,15 @@ def run_until_drained(queries: list[StreamingQuery]) -> None:
     for q in queries:
         if q.exception():
             raise q.exception()
+
+
+def console_rows(decoded: DataFrame, trigger: str = "10 seconds", available_now: bool = False) -> StreamingQuery:
+    """Print decoded rows as they arrive, untruncated."""
+    return sinks.console(decoded, "append", trigger, available_now)
+
+
+def console_aggregate(
+    agg: DataFrame, mode: str = "complete", trigger: str = "30 seconds", available_now: bool = False
+) -> StreamingQuery:
+    """Print the windowed aggregate each trigger (the whole result in complete mode)."""
+    return sinks.console(agg, mode, trigger, available_now)

@@ -15,7 +15,9 @@ the very panel functions the batch dashboard uses.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.operators import dashboard as D
@@ -49,14 +51,54 @@ def live_dashboard(
     return with_trigger(writer, trigger, available_now).start()
 
 
+def _latest_base(spark: SparkSession, state_dir: str) -> int | None:
+    """Highest trigger id folded into a merged snapshot, or None before any merge."""
+    try:
+        bases = spark.read.parquet(f"{state_dir}/base/measures")
+    except AnalysisException:
+        return None
+    return bases.agg(F.max("upto")).first()[0]
+
+
+def _merged(spark: SparkSession, state_dir: str, kind: str, schema=None) -> DataFrame:
+    """The newest merged snapshot of ``kind`` plus every trigger written after it."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    upto = _latest_base(spark, state_dir)
+    recent = spark.read.parquet(f"{state_dir}/{kind}")
+    cols = [c for c in recent.columns if c != "batch"]
+    if upto is None:
+        return recent.select(*cols)
+    base = reader.parquet(f"{state_dir}/base/{kind}/upto={upto}")
+    return base.select(*cols).unionByName(recent.where(F.col("batch") > upto).select(*cols))
+
+
+def merge_partials(spark: SparkSession, state_dir: str, top_n: int = 10) -> int | None:
+    """Fold every trigger written so far into one merged snapshot; returns its trigger id.
+
+    The snapshot goes to a new ``base/*/upto=<id>`` folder and becomes visible
+    only when complete (the measures snapshot is written last), so readers
+    see the old or the new state, never a mix. Trigger folders are kept;
+    readers skip those at or below the newest snapshot.
+    """
+    recent = spark.read.parquet(f"{state_dir}/measures")
+    upto = recent.agg(F.max("batch")).first()[0]
+    if upto is None:
+        return None
+    measures = D.partial_measures(_merged(spark, state_dir, "measures"))
+    top = D.largest_rows(live_top_rows(spark, state_dir), top_n)
+    top.write.mode("overwrite").parquet(f"{state_dir}/base/top/upto={upto}")
+    measures.write.mode("overwrite").parquet(f"{state_dir}/base/measures/upto={upto}")
+    return upto
+
+
 def live_measures(spark: SparkSession, state_dir: str) -> DataFrame:
-    """All partial measures written so far."""
-    return spark.read.parquet(f"{state_dir}/measures").drop("batch")
+    """All partial measures: the newest merged snapshot and later triggers."""
+    return _merged(spark, state_dir, "measures")
 
 
 def live_top_rows(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Candidate rows for the top table: each trigger's largest rows."""
-    return spark.read.schema(TRANSACTION_SCHEMA).parquet(f"{state_dir}/top")
+    """Candidate rows for the top table: merged snapshot and later triggers' largest rows."""
+    return _merged(spark, state_dir, "top", TRANSACTION_SCHEMA)
 
 
 def live_stats(spark: SparkSession, state_dir: str) -> DataFrame:
