@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import dashboard as D
-from tillflow.plans.tables import BUS, offset_log
+from tillflow.plans.tables import BUS, offset_log, table_path
 from tillflow.schema import TRANSACTION_SCHEMA
 from tillflow.session import configure_session, new_work_dir
 from tillflow.sources.bus import decode_transactions, read_bus_stream
@@ -25,7 +25,7 @@ from tillflow.streaming.windowed import windowed_revenue_stream
 
 def _bus_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     configure_session(spark)
-    return read_bus_stream(spark, data_dir, file_glob=BUS)
+    return read_bus_stream(spark, table_path(data_dir, BUS))
 
 
 def _decoded_stream(spark: SparkSession, data_dir: str, keep_position: bool = False) -> DataFrame:

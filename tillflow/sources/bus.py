@@ -36,15 +36,22 @@ def spread_records(records: DataFrame) -> DataFrame:
 
 def read_bus_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Bus records as a stream from Parquet files dropped into ``folder``.
+    """Bus records as a stream from Parquet: a folder that files are dropped into,
+    or one Parquet file (streamed through its folder, picked by name).
 
-    ``file_glob`` picks files by name (a single file cannot be streamed
-    directly, its folder can). Offline stand-in for ``read_kafka``.
+    ``file_glob`` picks files by name inside the folder ``path``. Offline
+    stand-in for ``read_kafka``.
     """
+    folder = path.rstrip("/")
+    if file_glob is None:
+        listed = spark.read.schema(BUS_SCHEMA).parquet(folder).inputFiles()
+        name = folder.rsplit("/", 1)[-1]
+        if len(listed) == 1 and listed[0].rstrip("/").endswith("/" + name):
+            folder, file_glob = folder.rsplit("/", 1)[0], name
     reader = spark.readStream.schema(BUS_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
