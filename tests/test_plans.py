@@ -41,6 +41,10 @@ def test_no_python_evaluation_anywhere(spark, sf001):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, job.__name__
 
 
-def test_refresh_scans_the_table_for_summaries_once(spark, sf001):
+def test_refresh_aggregates_the_table_once(spark, sf001):
+    from tillflow.operators.dashboard import grouped_measures
+    from tillflow.plans.tables import landed
+
+    assert "Expand" in plan(grouped_measures(landed(spark, sf001)))
     text = plan(batch_jobs.dashboard_refresh(spark, sf001))
-    assert "Expand" in text
+    assert "Expand" not in text and "refresh-measures" in text
