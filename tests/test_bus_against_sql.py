@@ -15,6 +15,7 @@ CASES = [
     (BJ.decode_transactions_job, S.DECODE_TRANSACTIONS_SQL),
     (BJ.union_batches, S.UNION_BATCHES_SQL),
     (BJ.ingest_rate, S.INGEST_RATE_SQL),
+    (BJ.duplicate_transactions, S.DUPLICATE_TRANSACTIONS_SQL),
     (BJ.stream_windowed_revenue_append, S.STREAM_WINDOWED_REVENUE_APPEND_SQL),
     (BJ.stream_windowed_revenue_update, S.STREAM_WINDOWED_REVENUE_UPDATE_SQL),
     (BJ.late_row_audit, S.LATE_ROW_AUDIT_SQL),

@@ -43,3 +43,39 @@ def ingest_latency_quantiles(decoded: DataFrame, accuracy: int = 1_000) -> DataF
         F.col("q")[1].alias("p95_s"),
         F.col("q")[2].alias("p99_s"),
     )
+
+
+def duplicate_transactions(decoded: DataFrame) -> DataFrame:
+    """Transaction ids carried by more than one bus record: producer retries.
+
+    ``decoded`` carries ``bus_timestamp`` and ``bus_value`` (the raw message).
+    Per id (compared exactly): how many records, when the first and last were
+    sent, whether every copy has the same bytes, and whether the amount
+    changed between copies (including to or from null or NaN). Uses min/max
+    comparisons, so the check is one partial-then-final aggregation.
+    """
+    a = F.col("amount")
+    per_id = decoded.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("bus_timestamp").alias("first_seen"),
+        F.max("bus_timestamp").alias("last_seen"),
+        F.min("bus_value").alias("_vmin"),
+        F.max("bus_value").alias("_vmax"),
+        F.min(a).alias("_amin"),
+        F.max(a).alias("_amax"),
+        F.count(a).alias("_acount"),
+        F.count(F.when(F.isnan(a), 1)).alias("_anan"),
+    )
+    some_missing = (F.col("_acount") > 0) & (F.col("_acount") < F.col("records"))
+    some_nan = (F.col("_anan") > 0) & (F.col("_anan") < F.col("_acount"))
+    return per_id.where(F.col("records") > 1).select(
+        "transaction_id",
+        "records",
+        "first_seen",
+        "last_seen",
+        ((F.unix_micros("last_seen") - F.unix_micros("first_seen")) / F.lit(1e6)).alias("span_seconds"),
+        F.coalesce(F.col("_vmin") == F.col("_vmax"), F.lit(False)).alias("same_bytes"),
+        (F.coalesce(F.col("_amin") != F.col("_amax"), F.lit(False)) | some_missing | some_nan).alias(
+            "amount_changed"
+        ),
+    )

@@ -66,3 +66,9 @@ def stream_windowed_revenue_update(spark: SparkSession, data_dir: str) -> DataFr
 def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records the watermark excluded, with the watermark in force for their batch."""
     return _replay(spark, data_dir).late_rows()
+
+
+def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids sent more than once on the bus, with how the copies differ."""
+    decoded = decode_transactions(bus(spark, data_dir), keep_position=False, carry=("timestamp", "value"))
+    return M.duplicate_transactions(decoded)

@@ -162,3 +162,19 @@ LIVE_DASHBOARD_CATEGORIES_SQL = _AS_TRANSACTIONS + B.DASHBOARD_CATEGORIES_SQL
 LIVE_DASHBOARD_CITIES_SQL = _AS_TRANSACTIONS + B.DASHBOARD_CITIES_SQL
 LIVE_DASHBOARD_PAYMENTS_SQL = _AS_TRANSACTIONS + B.DASHBOARD_PAYMENTS_SQL
 LIVE_TOP_TRANSACTIONS_SQL = _AS_TRANSACTIONS + B.DASHBOARD_TOP_TRANSACTIONS_SQL
+
+DUPLICATE_TRANSACTIONS_SQL = f"""WITH {_DECODED},
+src AS (SELECT d.*, m.value FROM decoded d
+        JOIN tx_messages m ON d.topic = m.topic AND d.partition = m.partition AND d."offset" = m."offset"),
+per_id AS (
+  SELECT transaction_id, COUNT(*) AS records, MIN(bus_time) AS first_seen, MAX(bus_time) AS last_seen,
+         MIN(value) AS vmin, MAX(value) AS vmax, MIN(amount) AS amin, MAX(amount) AS amax,
+         COUNT(amount) AS acount, COUNT(CASE WHEN isnan(amount) THEN 1 END) AS anan
+  FROM src WHERE transaction_id IS NOT NULL GROUP BY transaction_id)
+SELECT transaction_id, records, first_seen, last_seen,
+       (epoch_us(last_seen) - epoch_us(first_seen)) / 1e6 AS span_seconds,
+       COALESCE(vmin = vmax, FALSE) AS same_bytes,
+       COALESCE(amin <> amax, FALSE) OR (acount > 0 AND acount < records)
+         OR (anan > 0 AND anan < acount) AS amount_changed
+FROM per_id WHERE records > 1
+"""
