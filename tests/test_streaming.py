@@ -7,7 +7,6 @@ import glob
 import os
 import shutil
 
-from pyspark.sql import functions as F
 
 from tests.streams import LATE_SCRIPT, TOPIC, at, write_batches
 from tillflow.operators import dashboard as D
