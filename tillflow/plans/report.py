@@ -159,8 +159,11 @@ def report_markdown(tx: DataFrame, generated_at: dt.datetime | None = None) -> D
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Write the one-row report as a text file (a folder with one part file)."""
-    report.coalesce(1).write.mode("overwrite").text(path)
+    """Write the one-row report as a text file (a folder with one part file).
+
+    Refuses to replace an existing folder.
+    """
+    report.coalesce(1).write.mode("errorifexists").text(path)
 
 
 def run_analysis(tx: DataFrame, generated_at: dt.datetime | None = None) -> dict[str, DataFrame]:
@@ -187,7 +190,8 @@ def batch_report(
 
     Reads one snapshot with the fixed schema, writes each breakdown and top
     list as Parquet under ``out_dir`` and the report under ``out_dir/report``,
-    and returns the summary row with its report text. An absent or empty
+    and returns the summary row with its report text. ``out_dir`` must not
+    hold earlier outputs; nothing existing is replaced. An absent or empty
     folder is reported as no data and returns no row.
     """
     from tillflow.sources.landed import has_data, read_transactions
@@ -202,9 +206,9 @@ def batch_report(
         if name == "report":
             write_report(df, f"{out_dir}/report")
         else:
-            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+            df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
     summary = report_summary(tx)
     with_text = summary.select("*", markdown_column(stamp).alias("report"))
-    with_text.write.mode("overwrite").parquet(f"{out_dir}/summary")
+    with_text.write.mode("errorifexists").parquet(f"{out_dir}/summary")
     tx.unpersist()
     return spark.read.parquet(f"{out_dir}/summary")
