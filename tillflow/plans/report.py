@@ -1,9 +1,11 @@
 """The batch report: thirteen headline values, per day or overall, and their Markdown.
 
-``report_summary`` computes counts and money statistics in one aggregation and
-picks the best category and city with a ``min_by`` over the per-group sums, so
-no group is collected anywhere. The daily form runs the same plan grouped by
-UTC event date.
+``report_summary`` reads the table once: a grouping-sets aggregation per user,
+city and category, then one small aggregation over those grouped rows gives
+the counts (one grouped row per distinct value), the money totals and the
+best category and city (``min_by`` over per-group sums). No join, no
+broadcast, no group collected anywhere. The daily form adds the UTC event
+date to every grouping set.
 """
 
 from __future__ import annotations
@@ -14,13 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.eventtime import utc_date
-from tillflow.functions.money import (
-    amount_or_null,
-    exact_count,
-    exact_sum,
-    mean_of,
-    to_double,
-)
+from tillflow.functions.money import amount_or_null, mean_of, money, to_double
 from tillflow.functions.text import euros, plain, report_time, thousands
 from tillflow.operators import breakdowns as B
 
@@ -41,54 +37,86 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def _best(tx: DataFrame, keys: list[str], key: str) -> DataFrame:
-    """Best group of ``key`` (by exact revenue, ties to the smaller key) per ``keys``."""
-    per_group = tx.groupBy(*keys, key).agg(exact_sum().alias("_rev"))
-    rank = F.struct(
-        F.col("_rev").isNull(), -F.col("_rev"), F.col(key).isNull(), F.col(key)
+_SETS = ("user_id", "city", "category")
+
+
+def _grouped(tx: DataFrame, keys: list[str]) -> DataFrame:
+    """Per-group measures for every key in ``_SETS`` (each with ``keys``), in one pass.
+
+    One scan and one shuffle: grouping sets (keys + user), (keys + city),
+    (keys + category). Each row carries flags telling which set it belongs to.
+    """
+    sets = [[*keys, c] for c in _SETS]
+    m = money()
+    return tx.groupingSets(sets, *keys, *_SETS).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(m).alias("amt_sum"),
+        F.count(m).alias("amt_cnt"),
+        F.max(amount_or_null()).alias("amt_max"),
+        F.min(amount_or_null()).alias("amt_min"),
+        F.sum("quantity").alias("qty_sum"),
+        *[(F.grouping(c) == 0).alias(f"_in_{c}") for c in _SETS],
     )
-    pick = F.min_by(F.struct(F.col(key).alias("k"), F.col("_rev").alias("r")), rank)
-    grouped = per_group.groupBy(*keys) if keys else per_group
-    best = grouped.agg(pick.alias("_best"))
-    return best.select(
-        *keys,
-        F.col("_best.k").alias(f"best_{key}"),
-        to_double(F.col("_best.r")).alias(f"best_{key}_revenue"),
+
+
+def _best_of(key: str) -> Column:
+    """Aggregate over grouped rows: the ``key`` group with the highest exact revenue.
+
+    Ties go to the smaller key, a null key last; a group of only null amounts
+    ranks after every group with revenue.
+    """
+    inside = F.col(f"_in_{key}")
+    rank = F.struct(
+        F.col("amt_sum").isNull(), -F.col("amt_sum"), F.col(key).isNull(), F.col(key)
     )
+    value = F.struct(F.col(key).alias("k"), F.col("amt_sum").alias("r"))
+    return F.min_by(F.when(inside, value), F.when(inside, rank))
+
 
+def summarize(tx: DataFrame, keys: list[str]) -> DataFrame:
+    """The thirteen headline values per ``keys`` (one row overall when empty).
 
-def _stats(tx: DataFrame, keys: list[str]) -> DataFrame:
-    s, n = exact_sum(), exact_count()
-    measures = [
-        F.count(F.lit(1)).alias("total_transactions"),
-        B.distinct_with_null("user_id").alias("total_users"),
-        B.distinct_with_null("city").alias("total_cities"),
-        B.distinct_with_null("category").alias("total_categories"),
+    Counts treat null as a value: each distinct key, null included, is one
+    grouped row. Money totals add up the category groups' exact sums.
+    """
+    grouped = _grouped(tx, keys)
+    in_cat = F.col("_in_category")
+
+    def over_categories(c: Column) -> Column:
+        return F.when(in_cat, c)
+
+    s = F.sum(over_categories(F.col("amt_sum")))
+    n = F.sum(over_categories(F.col("amt_cnt")))
+    aggs = [
+        F.coalesce(F.sum(over_categories(F.col("n_rows"))), F.lit(0)).cast("bigint").alias("total_transactions"),
+        F.count(F.when(F.col("_in_user_id"), 1)).alias("total_users"),
+        F.count(F.when(F.col("_in_city"), 1)).alias("total_cities"),
+        F.count(F.when(in_cat, 1)).alias("total_categories"),
         to_double(s).alias("revenue_total"),
         mean_of(s, n).alias("avg_amount"),
-        F.max(amount_or_null()).alias("max_amount"),
-        F.min(amount_or_null()).alias("min_amount"),
-        F.sum("quantity").cast("bigint").alias("items_sold"),
+        F.max(over_categories(F.col("amt_max"))).alias("max_amount"),
+        F.min(over_categories(F.col("amt_min"))).alias("min_amount"),
+        _best_of("category").alias("_cat"),
+        _best_of("city").alias("_city"),
+        F.sum(over_categories(F.col("qty_sum"))).cast("bigint").alias("items_sold"),
     ]
-    return (tx.groupBy(*keys) if keys else tx).agg(*measures)
-
-
-def summarize(tx: DataFrame, keys: list[str]) -> DataFrame:
-    """The thirteen headline values per ``keys`` (one row overall when empty)."""
-    stats = _stats(tx, keys)
-    cat = _best(tx, keys, "category")
-    city = _best(tx, keys, "city")
-    if keys:
-        joined = stats.join(cat, keys, "left").join(city, keys, "left")
-    else:
-        # Both sides are global aggregates: exactly one row each.
-        one = F.lit(1).alias("_one")
-        joined = (
-            stats.select("*", one)
-            .join(F.broadcast(cat.select("*", one)), "_one", "left")
-            .join(F.broadcast(city.select("*", one)), "_one", "left")
-        )
-    return joined.select(*keys, *SUMMARY_COLUMNS)
+    out = (grouped.groupBy(*keys) if keys else grouped).agg(*aggs)
+    return out.select(
+        *keys,
+        "total_transactions",
+        "total_users",
+        "total_cities",
+        "total_categories",
+        "revenue_total",
+        "avg_amount",
+        "max_amount",
+        "min_amount",
+        F.col("_cat.k").alias("best_category"),
+        to_double(F.col("_cat.r")).alias("best_category_revenue"),
+        F.col("_city.k").alias("best_city"),
+        to_double(F.col("_city.r")).alias("best_city_revenue"),
+        "items_sold",
+    )
 
 
 def report_summary(tx: DataFrame) -> DataFrame:
