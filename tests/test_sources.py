@@ -60,3 +60,21 @@ def test_union_fills_missing_columns_with_nulls(spark):
     both = union_batches(tx, partial)
     assert both.count() == 12 and both.columns == tx.columns
     assert both.where("city is null").count() == 1 + 6
+
+
+def test_compaction_publishes_whole_versions(spark, scratch):
+    from tillflow.plans import maintenance as MT
+
+    tx = frame(spark, RULE_ROWS)
+    for i in range(3):
+        tx.write.mode("append").parquet(f"{scratch}/landed")
+    assert MT.read_current(spark, f"{scratch}/compacted").count() == 0
+    first = MT.publish_version(spark, f"{scratch}/compacted", f"{scratch}/landed")
+    assert MT.current_version(spark, f"{scratch}/compacted") == first
+    current = MT.read_current(spark, f"{scratch}/compacted")
+    assert sorted(current.collect(), key=repr) == sorted(read_transactions(spark, f"{scratch}/landed").collect(), key=repr)
+    assert len(current.inputFiles()) == 1
+    tx.write.mode("append").parquet(f"{scratch}/landed")
+    second = MT.publish_version(spark, f"{scratch}/compacted", f"{scratch}/landed")
+    assert second != first and MT.read_current(spark, f"{scratch}/compacted").count() == 24
+    assert read_transactions(spark, first).count() == 18
