@@ -59,7 +59,9 @@ def assign_batches(messages: DataFrame, log: DataFrame) -> DataFrame:
             )
         ),
     )
-    if (shape["n"] or 0) * 3 <= BROADCAST_RANGE_ROWS:
+    # The block size is at least half the mean span, so the blocks of all
+    # ranges number at most total_span / block + 2 n <= 4 n.
+    if (shape["n"] or 0) * 4 <= BROADCAST_RANGE_ROWS:
         blocks = F.broadcast(blocks)
     keyed = messages.withColumn("_blk", F.floor(F.col("offset") / block).cast("long"))
     joined = keyed.join(blocks, ["topic", "partition", "_blk"]).where(
