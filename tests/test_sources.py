@@ -16,7 +16,9 @@ from tillflow.sources.offset_log import resume_offsets_json, resume_points
 def test_kafka_options_subscribe_one_topic():
     opts = kafka_options("broker:9092", "shop", '{"shop": {"0": 5}}')
     assert opts["subscribe"] == "shop" and opts["startingOffsets"] == '{"shop": {"0": 5}}'
-    assert opts["kafka.bootstrap.servers"] == "broker:9092"
+    assert opts["kafka.bootstrap.servers"] == "broker:9092" and "minPartitions" not in opts
+    scaled = kafka_options("broker:9092", "shop", "latest", min_partitions=512, max_offsets_per_trigger=10_000_000)
+    assert scaled["minPartitions"] == "512" and scaled["maxOffsetsPerTrigger"] == "10000000"
 
 
 def test_resume_points_rerun_the_cut_short_batch(spark):

@@ -80,7 +80,10 @@ def test_landing_survives_rerun_and_stray_files(spark, scratch):
     write_batches(spark, f"{scratch}/bus", LATE_SCRIPT)
     for _ in range(2):
         stream = decode_transactions(read_bus_stream(spark, f"{scratch}/bus", "bus-*.parquet", 1), False)
-        run_until_drained([land_transactions(stream, f"{scratch}/landed", f"{scratch}/ckpt", available_now=True)])
+        query = land_transactions(
+            stream, f"{scratch}/landed", f"{scratch}/ckpt", available_now=True, files_per_trigger=1
+        )
+        run_until_drained([query])
         assert read_transactions(spark, f"{scratch}/landed").count() == 6
     part = sorted(glob.glob(f"{scratch}/landed/part-*.parquet"))[0]
     shutil.copy(part, os.path.join(os.path.dirname(part), "part-99999-copy.parquet"))

@@ -60,14 +60,31 @@ def read_bus_stream(
     return reader.parquet(folder)
 
 
-def kafka_options(servers: str, topic: str, starting_offsets: str = "latest") -> dict[str, str]:
-    """Reader options for one bus topic: ``latest``, ``earliest`` or per-partition JSON."""
-    return {
+def kafka_options(
+    servers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
+) -> dict[str, str]:
+    """Reader options for one bus topic.
+
+    ``starting_offsets`` is ``latest``, ``earliest`` or per-partition JSON.
+    ``min_partitions`` splits large offset ranges over more tasks than the
+    topic has partitions; ``max_offsets_per_trigger`` caps one micro-batch so
+    a backlog drains in bounded steps.
+    """
+    opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "false",
     }
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return opts
 
 
 def read_kafka(
@@ -75,13 +92,16 @@ def read_kafka(
     servers: str,
     topic: str,
     starting_offsets: str = "latest",
+    min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to one bus topic; yields the record layout of ``BUS_SCHEMA``.
 
     Needs the Spark Kafka connector on the classpath. ``starting_offsets`` is
     ``latest``, ``earliest`` or per-partition JSON (see ``resume_offsets_json``).
     """
-    return spark.readStream.format("kafka").options(**kafka_options(servers, topic, starting_offsets)).load()
+    opts = kafka_options(servers, topic, starting_offsets, min_partitions, max_offsets_per_trigger)
+    return spark.readStream.format("kafka").options(**opts).load()
 
 
 def decode_value(value: Column) -> Column:

@@ -24,9 +24,12 @@ def land_transactions(
     checkpoint: str,
     trigger: str | None = "30 seconds",
     available_now: bool = False,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append every decoded row, late or malformed, to the landed Parquet folder."""
-    return sinks.append_parquet(decoded, path, checkpoint, trigger, available_now, name=None)
+    return sinks.append_parquet(
+        decoded, path, checkpoint, trigger, available_now, files_per_trigger=files_per_trigger
+    )
 
 
 @dataclass
@@ -44,6 +47,7 @@ class PipelineConfig:
     console_trigger: str = "10 seconds"
     console: bool = True
     available_now: bool = False
+    files_per_trigger: int | None = None
 
 
 def start_pipeline(messages: DataFrame, config: PipelineConfig) -> list[StreamingQuery]:
@@ -61,6 +65,7 @@ def start_pipeline(messages: DataFrame, config: PipelineConfig) -> list[Streamin
             f"{ckpt}/landed",
             config.landing_trigger,
             config.available_now,
+            config.files_per_trigger,
         )
     ]
     agg = windowed_revenue_stream(decoded, config.window, config.delay)

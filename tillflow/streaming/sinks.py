@@ -30,8 +30,15 @@ def append_parquet(
     available_now: bool = False,
     partition_by: list[str] | None = None,
     name: str | None = None,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append every row to a Parquet folder through the file sink and its commit log."""
+    """Append every row to a Parquet folder through the file sink and its commit log.
+
+    ``files_per_trigger`` merges each micro-batch into at most that many files
+    (fewer small files when triggers are frequent).
+    """
+    if files_per_trigger:
+        stream = stream.coalesce(files_per_trigger)
     writer = (
         stream.writeStream.format("parquet")
         .outputMode("append")
