@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -14,7 +15,7 @@ TABLES = ("transactions", "tx_messages", "offset_log")
 
 def duck(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{os.environ.get("DUCKDB_TZ", "UTC")}'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)

@@ -15,6 +15,16 @@ _MEAN = f"(CAST({_SUM} * 1000000 AS DOUBLE) / NULLIF(CAST({_CNT} * 1000000 AS DO
 _ROUND_UP = f"CAST(ROUND({_SUM}, 2) AS DOUBLE)"
 _AMOUNT_OR_NULL = "CASE WHEN NOT isnan(amount) THEN amount END"
 
+# Calendar fields of the UTC event time, whatever the session time zone.
+_UTC_TS = 'timezone(\'UTC\', "timestamp")'
+_UTC_HOUR = f"CAST(hour({_UTC_TS}) AS INTEGER)"
+_UTC_DATE = f"CAST({_UTC_TS} AS DATE)"
+
+
+def window_start_sql(column: str, seconds: int) -> str:
+    """Start of the epoch-aligned window of ``seconds`` holding ``column`` (TIMESTAMPTZ)."""
+    return f"to_timestamp(CAST(floor(epoch_us({column}) / {seconds * 1_000_000}) AS BIGINT) * {seconds})"
+
 
 def _mean_half_up(s: str, n: str) -> str:
     """Mean of micro-unit sum ``s`` over count ``n``, rounded half away from zero."""
@@ -172,7 +182,7 @@ LEFT JOIN {best('city')} bt {join_on}
 REPORT_SUMMARY_SQL = _summary("", "SELECT * FROM transactions")
 DAILY_REPORT_SUMMARY_SQL = _summary(
     "event_date",
-    'SELECT *, CAST("timestamp" AS DATE) AS event_date FROM transactions '
+    f'SELECT *, {_UTC_DATE} AS event_date FROM transactions '
     'WHERE "timestamp" IS NOT NULL',
 )
 
@@ -213,9 +223,7 @@ _SHOWN_AMOUNT = (
     "CASE WHEN isnan(amount) THEN amount "
     f"ELSE CAST(round_even({_M}, 2) AS DOUBLE) END"
 )
-_TIME_TEXT = (
-    "regexp_replace(strftime(\"timestamp\", '%Y-%m-%d %H:%M:%S.%f'), '\\.000000$', '')"
-)
+_TIME_TEXT = f"regexp_replace(strftime({_UTC_TS}, '%Y-%m-%d %H:%M:%S.%f'), '\\.000000$', '')"
 
 DASHBOARD_TOP_TRANSACTIONS_SQL = f"""
 SELECT substring(transaction_id, 1, 8) || '...' AS transaction_id, user_id, city, category,
@@ -282,13 +290,13 @@ SELECT * FROM transactions WHERE amount > 1000 AND NOT isnan(amount)
 """
 
 SALES_BY_HOUR_SQL = f"""
-SELECT CAST(hour("timestamp") AS INTEGER) AS hour, {_ROUND_UP} AS revenue,
+SELECT {_UTC_HOUR} AS hour, {_ROUND_UP} AS revenue,
        COUNT(*) AS transactions
 FROM transactions WHERE "timestamp" IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
 PEAK_HOURS_SQL = f"""
-SELECT CAST(hour("timestamp") AS INTEGER) AS hour, {_ROUND_UP} AS revenue,
+SELECT {_UTC_HOUR} AS hour, {_ROUND_UP} AS revenue,
        COUNT(*) AS transactions
 FROM transactions WHERE "timestamp" IS NOT NULL GROUP BY 1
 ORDER BY {_SUM} DESC NULLS LAST, hour LIMIT 1
@@ -305,9 +313,11 @@ FROM per_city
 
 
 def _windowed(size: str) -> str:
+    seconds = {"1 minute": 60, "1 hour": 3600}[size]
+    start = window_start_sql('"timestamp"', seconds)
     return f"""
-SELECT time_bucket(INTERVAL '{size}', "timestamp") AS window_start,
-       time_bucket(INTERVAL '{size}', "timestamp") + INTERVAL '{size}' AS window_end,
+SELECT {start} AS window_start,
+       {start} + INTERVAL '{size}' AS window_end,
        category, {_EXACT} AS total_revenue, {_MEAN} AS avg_transaction,
        COUNT(transaction_id) AS num_transactions
 FROM transactions WHERE "timestamp" IS NOT NULL GROUP BY 1, 2, category

@@ -79,8 +79,8 @@ UNION ALL
 SELECT {_FIELDS} FROM decoded
 """
 
-INGEST_RATE_SQL = """
-SELECT partition, time_bucket(INTERVAL '1 minute', "timestamp") AS minute_start,
+INGEST_RATE_SQL = f"""
+SELECT partition, {B.window_start_sql('"timestamp"', 60)} AS minute_start,
        COUNT(*) AS records, CAST(COALESCE(SUM(octet_length(value)), 0) AS BIGINT) AS value_bytes
 FROM tx_messages GROUP BY 1, 2
 """
@@ -96,7 +96,7 @@ SELECT partition, "offset", {_FIELDS} FROM decoded WHERE amount > 1000 AND NOT i
 """
 
 LAND_BY_EVENT_DATE_SQL = f"""WITH {_DECODED}
-SELECT {_FIELDS}, CAST("timestamp" AS DATE) AS event_date FROM decoded
+SELECT {_FIELDS}, CAST(timezone('UTC', "timestamp") AS DATE) AS event_date FROM decoded
 """
 
 RESUME_INGEST_SQL = f"""WITH {_DECODED},
@@ -127,8 +127,8 @@ watermarks AS (
   FROM batch_max),
 marked AS (
   SELECT p.*, w.watermark,
-         time_bucket(INTERVAL '1 minute', p."timestamp") AS window_start,
-         COALESCE(time_bucket(INTERVAL '1 minute', p."timestamp") + INTERVAL '1 minute'
+         {B.window_start_sql('p."timestamp"', 60)} AS window_start,
+         COALESCE({B.window_start_sql('p."timestamp"', 60)} + INTERVAL '1 minute'
                   <= w.watermark, FALSE) AS late
   FROM placed p LEFT JOIN watermarks w USING (batch_id)
   WHERE p."timestamp" IS NOT NULL)
