@@ -101,7 +101,8 @@ def test_live_dashboard_equals_batch_after_restart(spark, scratch):
 
     run()
     run()
-    assert live.merge_partials(spark, state, top_n=3) == 2
+    assert live.merge_partials(spark, state, top_n=3) == 1
+    assert live.live_stats(spark, state).first().total_transactions == 4
     more = write_batches(spark, f"{scratch}/more", LATE_SCRIPT[3:], start_offset=4)
     assert more
     for name in os.listdir(f"{scratch}/more"):
@@ -115,7 +116,8 @@ def test_live_dashboard_equals_batch_after_restart(spark, scratch):
     assert live.live_stats(spark, state).collect() == D.dashboard_stats(batch).collect()
     assert live.live_categories(spark, state).collect() == D.dashboard_categories(batch).collect()
     assert live.live_top_transactions(spark, state, 3).collect() == D.dashboard_top_transactions(batch, 3).collect()
-    assert live.merge_partials(spark, state, top_n=3) == 4
+    assert live.merge_partials(spark, state, top_n=3) == 3
+    assert live.merge_partials(spark, state, top_n=3, upto=4) == 4
     assert live.live_stats(spark, state).collect() == D.dashboard_stats(batch).collect()
     assert live.live_payments(spark, state).collect() == D.dashboard_payments(batch).collect()
 

@@ -60,32 +60,45 @@ def _latest_base(spark: SparkSession, state_dir: str) -> int | None:
     return bases.agg(F.max("upto")).first()[0]
 
 
-def _merged(spark: SparkSession, state_dir: str, kind: str, schema=None) -> DataFrame:
-    """The newest merged snapshot of ``kind`` plus every trigger written after it."""
+def _merged(
+    spark: SparkSession, state_dir: str, kind: str, schema=None, upto: int | None = None
+) -> DataFrame:
+    """The newest merged snapshot of ``kind`` plus the triggers after it (up to ``upto``)."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    upto = _latest_base(spark, state_dir)
+    done = _latest_base(spark, state_dir)
     recent = spark.read.parquet(f"{state_dir}/{kind}")
     cols = [c for c in recent.columns if c != "batch"]
-    if upto is None:
-        return recent.select(*cols)
-    base = reader.parquet(f"{state_dir}/base/{kind}/upto={upto}")
-    return base.select(*cols).unionByName(recent.where(F.col("batch") > upto).select(*cols))
-
-
-def merge_partials(spark: SparkSession, state_dir: str, top_n: int = 10) -> int | None:
-    """Fold every trigger written so far into one merged snapshot; returns its trigger id.
-
+    keep = F.lit(True) if done is None else F.col("batch") > done
+    if upto is not None:
+        keep = keep & (F.col("batch") <= upto)
+    rows = recent.where(keep).select(*cols)
+    if done is None:
+        return rows
+    return reader.parquet(f"{state_dir}/base/{kind}/upto={done}").select(*cols).unionByName(rows)
+
+
+def merge_partials(
+    spark: SparkSession, state_dir: str, top_n: int = 10, upto: int | None = None
+) -> int | None:
+    """Fold triggers up to ``upto`` into one merged snapshot; returns the id folded to.
+
+    By default every trigger but the newest is folded: triggers run one after
+    another, so all folders below the newest are complete even while the
+    stream writes. Pass ``upto`` to fold more once the stream has stopped.
     The snapshot goes to a new ``base/*/upto=<id>`` folder and becomes visible
     only when complete (the measures snapshot is written last), so readers
     see the old or the new state, never a mix. Trigger folders are kept;
     readers skip those at or below the newest snapshot.
     """
-    recent = spark.read.parquet(f"{state_dir}/measures")
-    upto = recent.agg(F.max("batch")).first()[0]
-    if upto is None:
+    newest = spark.read.parquet(f"{state_dir}/measures").agg(F.max("batch")).first()[0]
+    if newest is None:
         return None
-    measures = D.partial_measures(_merged(spark, state_dir, "measures"))
-    top = D.largest_rows(live_top_rows(spark, state_dir), top_n)
+    upto = newest - 1 if upto is None else min(upto, newest)
+    done = _latest_base(spark, state_dir)
+    if upto < 0 or (done is not None and upto <= done):
+        return done
+    measures = D.partial_measures(_merged(spark, state_dir, "measures", upto=upto))
+    top = D.largest_rows(_merged(spark, state_dir, "top", TRANSACTION_SCHEMA, upto), top_n)
     top.write.mode("overwrite").parquet(f"{state_dir}/base/top/upto={upto}")
     measures.write.mode("overwrite").parquet(f"{state_dir}/base/measures/upto={upto}")
     return upto
