@@ -194,22 +194,12 @@ def panel_records(
     is a formatted top table with a ``position`` column.
     """
 
-    def records(df: DataFrame, panel: str) -> DataFrame:
-        cols = [c for c in df.columns if c != "position"]
-        money_cols = {"revenue", "amount", "revenue_total", "avg_amount"}
-        pos = F.col("position").cast("int") if "position" in df.columns else F.lit(1)
-        return df.select(
-            F.lit(panel).alias("panel"),
-            pos.alias("position"),
-            _json([_json_money(c) if c in money_cols else F.col(c) for c in cols]).alias("record"),
-        )
-
     parts = [
-        records(stats, "stats"),
-        records(categories, "categories"),
-        records(cities, "cities"),
-        records(payments, "payments"),
-        records(top, "top_transactions"),
+        _records(stats, "stats"),
+        _records(categories, "categories"),
+        _records(cities, "cities"),
+        _records(payments, "payments"),
+        _records(top, "top_transactions"),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -283,9 +273,6 @@ def dashboard_top_transactions(tx: DataFrame, n: int = 10) -> DataFrame:
     return format_top_transactions(largest_rows(tx, n))
 
 
-RECENT_COLUMNS = ["user_id", "city", "category", "amount", "payment_method", "timestamp"]
-
-
 def recent_rows(tx: DataFrame, n: int, position: str | None = None) -> DataFrame:
     return top_rows(tx, n, latest_time_order(list(TRANSACTION_FIELDS)), position)
 
@@ -358,40 +345,43 @@ def _json(cols: list[Column]) -> Column:
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
+_MONEY_COLUMNS = {"revenue", "amount", "revenue_total", "avg_amount"}
+
+
 def _json_money(c: str) -> Column:
     """Money for JSON: a plain decimal number, NaN written as null."""
     v = F.col(c)
     return F.when(~F.isnan(v), v.cast("decimal(38,2)")).alias(c)
 
 
+def _records(df: DataFrame, panel: str) -> DataFrame:
+    """Rows of ``df`` as (panel, position, record) with JSON text records.
+
+    Keys are the column names; nulls and NaN become JSON null; money is a
+    plain decimal. ``position`` comes from the frame, or is 1 for one row.
+    """
+    cols = [c for c in df.columns if c != "position"]
+    pos = F.col("position").cast("int") if "position" in df.columns else F.lit(1)
+    return df.select(
+        F.lit(panel).alias("panel"),
+        pos.alias("position"),
+        _json([_json_money(c) if c in _MONEY_COLUMNS else F.col(c) for c in cols]).alias("record"),
+    )
+
+
 def json_records(tx: DataFrame, top_n: int = 10, recent_n: int = 20) -> DataFrame:
     """The dashboard's record replies as JSON text, one row per record.
 
     panel 'stats' holds the KPI object, 'top_transactions' and
     'recent_transactions' one record per table row, numbered from 1.
     """
-    stats = dashboard_stats(tx)
-    stats_rec = stats.select(
-        F.lit("stats").alias("panel"),
-        F.lit(1).alias("position"),
-        _json(
-            [
-                F.col(c) if c not in ("revenue_total", "avg_amount") else _json_money(c)
-                for c in stats.columns
-            ]
-        ).alias("record"),
-    )
     top = format_top_transactions(largest_rows(tx, top_n, "position"), keep=["position"])
     recent = format_recent(recent_rows(tx, recent_n, "position"), keep=["position"])
-
-    def records(df: DataFrame, panel: str) -> DataFrame:
-        cols = [c for c in df.columns if c != "position"]
-        return df.select(
-            F.lit(panel).alias("panel"),
-            F.col("position").cast("int").alias("position"),
-            _json([_json_money(c) if c == "amount" else F.col(c) for c in cols]).alias("record"),
-        )
-
-    return stats_rec.unionByName(records(top, "top_transactions")).unionByName(
-        records(recent, "recent_transactions")
+    return reduce(
+        DataFrame.unionByName,
+        [
+            _records(dashboard_stats(tx), "stats"),
+            _records(top, "top_transactions"),
+            _records(recent, "recent_transactions"),
+        ],
     )
