@@ -141,3 +141,14 @@ def test_late_filter_lags_one_batch_in_spark_but_not_in_the_replay(spark, scratc
 
     replay = RP.Replay(read_bus(spark, f"{scratch}/bus"), log, decode)
     assert summary(replay.append()) == [("10:00", 30.0, 2)]
+
+
+def test_alert_sink_without_rows_reads_empty(spark, scratch):
+    write_batches(spark, f"{scratch}/bus", LATE_SCRIPT[:2])
+    from tillflow.streaming.alerts import high_ticket_alerts
+
+    decoded = decode_transactions(read_bus_stream(spark, f"{scratch}/bus", "bus-*.parquet"), True)
+    q = high_ticket_alerts(decoded, f"{scratch}/alerts", f"{scratch}/ckpt", 1e9, available_now=True)
+    run_until_drained([q])
+    got = sinks.read_sink(spark, f"{scratch}/alerts", decoded.schema)
+    assert got.count() == 0 and got.columns == decoded.columns

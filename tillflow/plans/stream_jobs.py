@@ -62,17 +62,16 @@ def high_ticket_alerts(spark: SparkSession, data_dir: str, threshold: float = 10
         decoded, f"{work}/alerts", f"{work}/checkpoint", threshold, available_now=True
     )
     run_until_drained([q])
-    return spark.read.parquet(f"{work}/alerts")
+    return sinks.read_sink(spark, f"{work}/alerts", decoded.schema)
 
 
 def land_by_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the bus partitioned by event date; return the folder read back."""
     work = new_work_dir(spark, "land_by_event_date")
-    q = alerts.land_by_event_date(
-        _decoded_stream(spark, data_dir), f"{work}/landed", f"{work}/checkpoint", available_now=True
-    )
+    decoded = _decoded_stream(spark, data_dir)
+    q = alerts.land_by_event_date(decoded, f"{work}/landed", f"{work}/checkpoint", available_now=True)
     run_until_drained([q])
-    landed = spark.read.parquet(f"{work}/landed")
+    landed = sinks.read_sink(spark, f"{work}/landed", alerts.with_event_date(decoded).schema)
     return landed.select(*TRANSACTION_SCHEMA.fieldNames(), "event_date")
 
 
@@ -147,8 +146,7 @@ def fraud_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
     work = new_work_dir(spark, "fraud_flags")
     decoded = decode_transactions(_bus_stream(spark, data_dir), keep_position=True, carry=("timestamp",))
-    q = sinks.append_parquet(
-        fraud_flags(decoded), f"{work}/flags", f"{work}/checkpoint", available_now=True
-    )
+    flags = fraud_flags(decoded)
+    q = sinks.append_parquet(flags, f"{work}/flags", f"{work}/checkpoint", available_now=True)
     run_until_drained([q])
-    return spark.read.parquet(f"{work}/flags")
+    return sinks.read_sink(spark, f"{work}/flags", flags.schema)

@@ -6,9 +6,11 @@ the last committed micro-batch ended and lands no record twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 
 def with_trigger(
@@ -113,3 +115,17 @@ def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFr
         F.max_by(F.struct(*values), F.col("epoch")).alias("_row")
     )
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What an append sink holds, read with the stream's schema.
+
+    The sink's commit log decides which files count; a sink that never
+    received a row gives an empty frame instead of failing schema inference.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
