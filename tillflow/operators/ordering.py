@@ -23,8 +23,11 @@ def asc(c: str | Column) -> Column:
 
 
 def row_order(first: list[Column], columns: list[str]) -> list[Column]:
-    """``first`` keys, then every remaining column ascending, nulls last."""
-    return first + [asc(c) for c in columns]
+    """``first`` keys, then every remaining column ascending, nulls last.
+
+    A NaN amount sorts like a null one.
+    """
+    return first + [asc(amount_or_null(c)) if c == "amount" else asc(c) for c in columns]
 
 
 def largest_amount_order(columns: list[str]) -> list[Column]:
