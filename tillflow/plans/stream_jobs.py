@@ -51,7 +51,7 @@ def stream_windowed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = windowed_revenue_stream(_decoded_stream(spark, data_dir))
     q = sinks.snapshot_per_epoch(agg, f"{work}/out", f"{work}/checkpoint", "complete", available_now=True)
     run_until_drained([q])
-    return sinks.latest_snapshot(spark, f"{work}/out")
+    return sinks.latest_snapshot(spark, f"{work}/out", agg.schema)
 
 
 def high_ticket_alerts(spark: SparkSession, data_dir: str, threshold: float = 1000.0) -> DataFrame:
@@ -81,7 +81,7 @@ def stream_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFram
     agg = distinct_users_per_hour(_decoded_stream(spark, data_dir))
     q = sinks.snapshot_per_epoch(agg, f"{work}/out", f"{work}/checkpoint", "complete", available_now=True)
     run_until_drained([q])
-    return sinks.latest_snapshot(spark, f"{work}/out")
+    return sinks.latest_snapshot(spark, f"{work}/out", agg.schema)
 
 
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

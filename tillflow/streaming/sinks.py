@@ -100,9 +100,18 @@ def snapshot_per_epoch(
     return with_trigger(writer, trigger, available_now).start()
 
 
-def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest epoch of a complete-mode snapshot folder."""
-    snaps = spark.read.parquet(out_dir)
+def latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame:
+    """The newest epoch of a complete-mode snapshot folder.
+
+    With ``schema`` (the aggregate's), a stream that never ran a trigger
+    gives an empty frame.
+    """
+    try:
+        snaps = spark.read.parquet(out_dir)
+    except AnalysisException as err:
+        if schema is not None and ("PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)):
+            return spark.createDataFrame([], schema)
+        raise
     newest = snaps.agg(F.max("epoch").alias("epoch"))
     return snaps.join(F.broadcast(newest), "epoch").drop("epoch")
 
