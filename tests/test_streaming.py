@@ -74,6 +74,9 @@ def test_replay_matches_the_real_stream(spark, scratch):
     assert summary(replay.update()) == [("10:00", 30.0, 2), ("10:05", 6.0, 2)]
     late = replay.late_rows().collect()
     assert [(r.offset, r.batch_id, r.watermark) for r in late] == [(4, 3, at(4, 10))]
+    like_spark = RP.Replay(bus, log, decode, late_lag=1)
+    assert summary(like_spark.append()) == [("10:00", 30.0, 2)]
+    assert [(r.offset, r.watermark) for r in like_spark.late_rows().collect()] == [(4, at(4, 0))]
 
 
 def test_landing_survives_rerun_and_stray_files(spark, scratch):
@@ -141,6 +144,9 @@ def test_late_filter_lags_one_batch_in_spark_but_not_in_the_replay(spark, scratc
 
     replay = RP.Replay(read_bus(spark, f"{scratch}/bus"), log, decode)
     assert summary(replay.append()) == [("10:00", 30.0, 2)]
+    like_spark = RP.Replay(read_bus(spark, f"{scratch}/bus"), log, decode, late_lag=1)
+    assert summary(like_spark.append()) == [("10:00", 130.0, 3)]
+    assert like_spark.late_rows().count() == 0
 
 
 def test_alert_sink_without_rows_reads_empty(spark, scratch):
