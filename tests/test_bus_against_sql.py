@@ -29,6 +29,7 @@ CASES = [
     (SJ.live_dashboard_cities, S.LIVE_DASHBOARD_CITIES_SQL),
     (SJ.live_dashboard_payments, S.LIVE_DASHBOARD_PAYMENTS_SQL),
     (SJ.live_top_transactions, S.LIVE_TOP_TRANSACTIONS_SQL),
+    (SJ.live_dashboard, S.LIVE_DASHBOARD_SQL),
     (MT.read_transactions_job, BS.READ_TRANSACTIONS_SQL),
     (MT.compact_landed, BS.READ_TRANSACTIONS_SQL),
 ]

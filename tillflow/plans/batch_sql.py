@@ -328,3 +328,107 @@ WINDOWED_REVENUE_SQL = _windowed("1 minute")
 WINDOWED_REVENUE_HOURLY_SQL = _windowed("1 hour")
 
 READ_TRANSACTIONS_SQL = "SELECT * FROM transactions"
+
+
+def _json_money(c: str) -> str:
+    """Money in a JSON record: plain two-place decimal, NaN as null."""
+    return f"CASE WHEN NOT isnan({c}) THEN CAST({c} AS DECIMAL(38,2)) END"
+
+
+def _json_object(pairs: list[tuple[str, str]]) -> str:
+    return "CAST(json_object(" + ", ".join(f"'{k}', {v}" for k, v in pairs) + ") AS VARCHAR)"
+
+
+_STATS_RECORD = _json_object(
+    [
+        ("total_transactions", "total_transactions"),
+        ("total_users", "total_users"),
+        ("total_cities", "total_cities"),
+        ("total_categories", "total_categories"),
+        ("revenue_total", _json_money("revenue_total")),
+        ("avg_amount", _json_money("avg_amount")),
+        ("total_quantity", "total_quantity"),
+    ]
+)
+_TOP_RECORD = _json_object(
+    [
+        ("transaction_id", "transaction_id"),
+        ("user_id", "user_id"),
+        ("city", "city"),
+        ("category", "category"),
+        ("amount", _json_money("amount")),
+        ("quantity", "quantity"),
+        ("payment_method", "payment_method"),
+        ("timestamp", '"timestamp"'),
+    ]
+)
+_RECENT_RECORD = _json_object(
+    [
+        ("user_id", "user_id"),
+        ("city", "city"),
+        ("category", "category"),
+        ("amount", _json_money("amount")),
+        ("payment_method", "payment_method"),
+        ("timestamp", '"timestamp"'),
+    ]
+)
+
+JSON_RECORDS_SQL = f"""
+WITH stats AS ({DASHBOARD_STATS_SQL}),
+top_rows AS (
+  SELECT *, ROW_NUMBER() OVER ({_LARGEST_ORDER}) AS position FROM transactions
+  QUALIFY position <= 10),
+top AS (
+  SELECT position, substring(transaction_id, 1, 8) || '...' AS transaction_id, user_id, city,
+         category, {_SHOWN_AMOUNT} AS amount, CAST(quantity AS BIGINT) AS quantity,
+         payment_method, {_TIME_TEXT} AS "timestamp"
+  FROM top_rows),
+recent_rows AS (
+  SELECT *, ROW_NUMBER() OVER ({_LATEST_ORDER}) AS position FROM transactions
+  QUALIFY position <= 20),
+recent AS (
+  SELECT position, user_id, city, category, {_SHOWN_AMOUNT} AS amount, payment_method,
+         {_TIME_TEXT} AS "timestamp"
+  FROM recent_rows)
+SELECT 'stats' AS panel, CAST(1 AS INTEGER) AS position, {_STATS_RECORD} AS record FROM stats
+UNION ALL
+SELECT 'top_transactions', CAST(position AS INTEGER), {_TOP_RECORD} FROM top
+UNION ALL
+SELECT 'recent_transactions', CAST(position AS INTEGER), {_RECENT_RECORD} FROM recent
+"""
+
+
+def _numbered_panel(key: str, order: str, pairs: list[tuple[str, str]]) -> str:
+    """Rows of one dashboard chart with their position, as JSON records."""
+    return f"""
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY {order}) AS INTEGER) AS position,
+         {_json_object(pairs)} AS record
+  FROM (SELECT {key}, {_REV0} AS exact, COUNT(transaction_id) AS transactions
+        FROM transactions WHERE {key} IS NOT NULL GROUP BY {key})"""
+
+
+_REV_JSON = "CAST(round_even(exact, 2) AS DECIMAL(38,2))"
+
+DASHBOARD_REFRESH_SQL = f"""
+WITH stats AS ({DASHBOARD_STATS_SQL}),
+top_rows AS (
+  SELECT *, ROW_NUMBER() OVER ({_LARGEST_ORDER}) AS position FROM transactions
+  QUALIFY position <= 10),
+top AS (
+  SELECT position, substring(transaction_id, 1, 8) || '...' AS transaction_id, user_id, city,
+         category, {_SHOWN_AMOUNT} AS amount, CAST(quantity AS BIGINT) AS quantity,
+         payment_method, {_TIME_TEXT} AS "timestamp"
+  FROM top_rows)
+SELECT 'stats' AS panel, CAST(1 AS INTEGER) AS position, {_STATS_RECORD} AS record FROM stats
+UNION ALL
+SELECT 'categories', * FROM ({_numbered_panel("category", "exact DESC, category",
+    [("category", "category"), ("revenue", _REV_JSON), ("transactions", "transactions")])})
+UNION ALL
+SELECT 'cities', * FROM ({_numbered_panel("city", "exact DESC, city",
+    [("city", "city"), ("revenue", _REV_JSON)])})
+UNION ALL
+SELECT 'payments', * FROM ({_numbered_panel("payment_method", "transactions DESC, payment_method",
+    [("payment_method", "payment_method"), ("transactions", "transactions"), ("revenue", _REV_JSON)])})
+UNION ALL
+SELECT 'top_transactions', CAST(position AS INTEGER), {_TOP_RECORD} FROM top
+"""

@@ -178,3 +178,8 @@ SELECT transaction_id, records, first_seen, last_seen,
          OR (anan > 0 AND anan < acount) AS amount_changed
 FROM per_id WHERE records > 1
 """
+
+# The refresh's statement over the decoded bus: its WITH list joins the decode steps.
+LIVE_DASHBOARD_SQL = (
+    _AS_TRANSACTIONS.rstrip() + ",\n" + B.DASHBOARD_REFRESH_SQL.lstrip().removeprefix("WITH ")
+)
