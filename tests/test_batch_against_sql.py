@@ -32,6 +32,7 @@ CASES = [
     (J.chart_series, S.CHART_SERIES_SQL),
     (J.json_records, S.JSON_RECORDS_SQL),
     (J.dashboard_refresh, S.DASHBOARD_REFRESH_SQL),
+    (J.label_variants, S.LABEL_VARIANTS_SQL),
     (J.city_top_category, S.CITY_TOP_CATEGORY_SQL),
     (J.high_ticket, S.HIGH_TICKET_SQL),
     (J.sales_by_hour, S.SALES_BY_HOUR_SQL),

@@ -153,3 +153,10 @@ def batch_report(spark: SparkSession, data_dir: str, generated_at: dt.datetime |
     landed(spark, data_dir)
     out = new_work_dir(spark, "batch_report")
     return R.batch_report(spark, table_path(data_dir, LANDED), out, generated_at)
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of the same city, category or payment label that reports count apart."""
+    from tillflow.operators.quality import label_variants as variants
+
+    return variants(landed(spark, data_dir))

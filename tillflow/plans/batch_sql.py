@@ -432,3 +432,23 @@ SELECT 'payments', * FROM ({_numbered_panel("payment_method", "transactions DESC
 UNION ALL
 SELECT 'top_transactions', CAST(position AS INTEGER), {_TOP_RECORD} FROM top
 """
+
+
+def _spellings(column: str) -> str:
+    return (
+        f"SELECT '{column}' AS \"column\", {column} AS spelling, COUNT(*) AS rows "
+        f"FROM transactions WHERE {column} IS NOT NULL GROUP BY {column}"
+    )
+
+
+LABEL_VARIANTS_SQL = f"""
+WITH spelled AS ({_spellings('city')} UNION ALL {_spellings('category')}
+                 UNION ALL {_spellings('payment_method')}),
+keyed AS (SELECT *, lower(nfc_normalize(trim(spelling))) AS k FROM spelled),
+ranked AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY "column", k) AS spellings,
+         first(spelling) OVER (PARTITION BY "column", k ORDER BY rows DESC, spelling
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS canonical
+  FROM keyed)
+SELECT "column", canonical, spelling, rows, spellings FROM ranked WHERE spellings > 1
+"""
