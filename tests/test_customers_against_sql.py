@@ -19,3 +19,15 @@ def test_cohort_retention_matches_sql(spark, folder):
     assert df.columns == cols
     only_spark, only_duck = diff(df.collect(), expected)
     assert not only_spark and not only_duck, (list(only_spark)[:3], list(only_duck)[:3])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_period_comparison_matches_sql(spark, folder):
+    from tests.conftest import data_root
+
+    data_dir = f"{data_root()}/{folder}"
+    df = customers.period_comparison(spark, data_dir)
+    cols, expected = duck(S.PERIOD_COMPARISON_SQL, data_dir)
+    assert df.columns == cols
+    only_spark, only_duck = diff(df.collect(), expected)
+    assert not only_spark and not only_duck, (list(only_spark)[:3], list(only_duck)[:3])

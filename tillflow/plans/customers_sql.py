@@ -21,3 +21,38 @@ SELECT cohort_start, periods_after,
          OVER (PARTITION BY cohort_start) AS retention
 FROM counts
 """
+
+# The table's last 7 UTC days against the 7 before them; exact money as in the jobs.
+_M = "TRY_CAST(amount AS DECIMAL(18,6))"
+PERIOD_COMPARISON_SQL = f"""
+WITH last_day AS (
+  SELECT date_trunc('day', timezone('UTC', MAX("timestamp"))) AS d FROM transactions),
+periods AS (
+  SELECT 'base' AS period, timezone('UTC', d - INTERVAL 13 DAY) AS start,
+         timezone('UTC', d - INTERVAL 6 DAY) AS "end" FROM last_day
+  UNION ALL
+  SELECT 'other', timezone('UTC', d - INTERVAL 6 DAY), timezone('UTC', d + INTERVAL 1 DAY)
+  FROM last_day),
+kpis AS (
+  SELECT p.period,
+         CAST(COUNT(*) AS DOUBLE) AS transactions,
+         CAST(SUM({_M}) AS DOUBLE) AS revenue,
+         CAST(SUM({_M}) * 1000000 AS DOUBLE) / NULLIF(CAST(COUNT({_M}) * 1000000 AS DOUBLE), 0)
+           AS avg_amount,
+         CAST(COUNT(DISTINCT user_id) AS DOUBLE) AS active_users,
+         CAST(SUM(quantity) AS DOUBLE) AS items_sold
+  FROM transactions t JOIN periods p ON t."timestamp" >= p.start AND t."timestamp" < p."end"
+  GROUP BY p.period),
+long AS (
+  UNPIVOT kpis ON transactions, revenue, avg_amount, active_users, items_sold
+  INTO NAME metric VALUE value),
+wide AS (
+  SELECT metric,
+         MAX(CASE WHEN period = 'base' THEN value END) AS base_value,
+         MAX(CASE WHEN period = 'other' THEN value END) AS other_value
+  FROM long GROUP BY metric)
+SELECT metric, base_value, other_value,
+       CASE WHEN base_value <> 0 THEN 100.0 * (other_value - base_value) / base_value END
+         AS change_pct
+FROM wide
+"""
