@@ -31,3 +31,15 @@ def test_period_comparison_matches_sql(spark, folder):
     assert df.columns == cols
     only_spark, only_duck = diff(df.collect(), expected)
     assert not only_spark and not only_duck, (list(only_spark)[:3], list(only_duck)[:3])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_revenue_forecast_matches_sql(spark, folder):
+    from tests.conftest import data_root
+
+    data_dir = f"{data_root()}/{folder}"
+    df = customers.revenue_forecast(spark, data_dir)
+    cols, expected = duck(S.REVENUE_FORECAST_SQL, data_dir)
+    assert df.columns == cols
+    only_spark, only_duck = diff(df.collect(), expected)
+    assert not only_spark and not only_duck, (list(only_spark)[:3], list(only_duck)[:3])

@@ -205,12 +205,15 @@ def revenue_forecast(tx: DataFrame, key: str = "category", history_days: int = 2
     # ``last`` is a global aggregate: one row.
     windowed = daily.withColumn("_one", F.lit(1)).join(F.broadcast(last), "_one")
     x = F.datediff("day", "_last") + F.lit(history_days - 1)
-    recent = windowed.where(x >= 0).select(key, x.alias("x"), F.col("revenue").cast("double").alias("y"), "_last")
+    recent = windowed.where(x >= 0).select(key, x.alias("x"), F.col("revenue").alias("y"), "_last")
     n = float(history_days)
     sx = n * (n - 1) / 2
     sxx = (n - 1) * n * (2 * n - 1) / 6
+    # Sums of revenue and of day x revenue are exact decimals, converted once.
     fit = recent.groupBy(key).agg(
-        F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy"), F.max("_last").alias("_last")
+        to_double(F.sum("y")).alias("sy"),
+        to_double(F.sum(F.col("x").cast("decimal(10,0)") * F.col("y"))).alias("sxy"),
+        F.max("_last").alias("_last"),
     )
     slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
     intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)

@@ -56,3 +56,30 @@ SELECT metric, base_value, other_value,
          AS change_pct
 FROM wide
 """
+
+# 28-day least-squares trend per category, 7 days ahead; days without sales are
+# zeros, so n = 28, sum of x = 378 and n * sum of x^2 - (sum of x)^2 = 51156.
+REVENUE_FORECAST_SQL = f"""
+WITH daily AS (
+  SELECT category, CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+         COALESCE(SUM({_M}), 0) AS revenue
+  FROM transactions WHERE "timestamp" IS NOT NULL GROUP BY 1, 2),
+last_day AS (SELECT MAX(day) AS last_day FROM daily),
+recent AS (
+  SELECT d.category, CAST(d.day - l.last_day AS INTEGER) + 27 AS x, d.revenue AS y, l.last_day
+  FROM daily d CROSS JOIN last_day l
+  WHERE CAST(d.day - l.last_day AS INTEGER) + 27 >= 0),
+fit AS (
+  SELECT category, CAST(SUM(y) AS DOUBLE) AS sy,
+         CAST(SUM(CAST(x AS DECIMAL(10,0)) * y) AS DOUBLE) AS sxy, MAX(last_day) AS last_day
+  FROM recent GROUP BY category),
+coef AS (
+  SELECT category, last_day,
+         (CAST(28 AS DOUBLE) * sxy - CAST(378 AS DOUBLE) * sy) / CAST(51156 AS DOUBLE) AS slope, sy
+  FROM fit)
+SELECT category, CAST(last_day + CAST(h AS INTEGER) AS DATE) AS forecast_date,
+       (sy - slope * CAST(378 AS DOUBLE)) / CAST(28 AS DOUBLE) + slope * CAST(27 + h AS DOUBLE)
+         AS forecast_revenue,
+       slope
+FROM coef CROSS JOIN range(1, 8) AS t(h)
+"""
