@@ -30,6 +30,7 @@ CASES = [
     (SJ.live_dashboard_payments, S.LIVE_DASHBOARD_PAYMENTS_SQL),
     (SJ.live_top_transactions, S.LIVE_TOP_TRANSACTIONS_SQL),
     (SJ.live_dashboard, S.LIVE_DASHBOARD_SQL),
+    (SJ.fraud_detection, S.FRAUD_DETECTION_SQL),
     (MT.read_transactions_job, BS.READ_TRANSACTIONS_SQL),
     (MT.compact_landed, BS.READ_TRANSACTIONS_SQL),
 ]

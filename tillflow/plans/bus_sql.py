@@ -183,3 +183,27 @@ FROM per_id WHERE records > 1
 LIVE_DASHBOARD_SQL = (
     _AS_TRANSACTIONS.rstrip() + ",\n" + B.DASHBOARD_REFRESH_SQL.lstrip().removeprefix("WITH ")
 )
+
+_DELAY_S = '(epoch_us(bus_time) - epoch_us("timestamp")) / 1e6'
+_RULES = [
+    ("high_amount", "amount > 1000 AND NOT isnan(amount)"),
+    ("refund", "amount < 0"),
+    ("bad_quantity", "quantity <= 0 OR quantity > 100"),
+    ("unreadable_amount", "amount IS NULL OR isnan(amount)"),
+    ("unreadable_time", '"timestamp" IS NULL'),
+    ("very_late", f"{_DELAY_S} > 86400"),
+    ("ahead_of_send", f"{_DELAY_S} < -300"),
+]
+_REASONS = (
+    "list_filter(["
+    + ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in _RULES)
+    + "], lambda r: r IS NOT NULL)"
+)
+
+FRAUD_DETECTION_SQL = f"""WITH {_DECODED},
+flagged AS (
+  SELECT partition, "offset", transaction_id, user_id, amount, quantity, "timestamp",
+         bus_time AS bus_timestamp, {_REASONS} AS reasons
+  FROM decoded)
+SELECT * FROM flagged WHERE len(reasons) > 0
+"""
