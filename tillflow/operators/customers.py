@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.eventtime import utc_date
 from tillflow.functions.money import exact_count, exact_sum, mean_of, to_double
 from tillflow.operators.ordering import asc, desc
+from tillflow.session import materialize
 
 # RFM scores run 1..5 from quintile cut points.
 _QUINTILES = [0.2, 0.4, 0.6, 0.8]
@@ -43,9 +44,11 @@ def rfm_scores(tx: DataFrame, as_of: Column | None = None, accuracy: int = 10_00
 
     Recency is whole days from the last purchase to ``as_of`` (default: the
     latest event time in the table). Scores come from approximate quintiles
-    computed once over all users and broadcast as one row.
+    computed once over all users and broadcast as one row. The per-user table
+    is written once under the checkpoint folder, so the transactions are
+    scanned once for both the cut points and the scores.
     """
-    users = user_activity(tx)
+    users = materialize(user_activity(tx), "rfm-users")
     ref = users.agg(F.max("last_purchase").alias("_as_of")) if as_of is None else None
     base = users.withColumn("monetary", to_double(F.col("_spend")))
     base = base.withColumn("_one", F.lit(1))
