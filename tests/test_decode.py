@@ -108,3 +108,17 @@ def test_round_trip_property(spark, rows):
     msgs = encode_transactions(tx).selectExpr("CAST(value AS BINARY) AS value", "0 AS partition", "0L AS offset")
     back = decode_transactions(msgs, keep_position=False)
     assert sorted(back.collect(), key=repr) == sorted(tx.collect(), key=repr)
+
+
+def test_publish_to_a_folder_and_decode_back(spark, scratch):
+    from tillflow.sources.bus import publish_folder, read_text_messages
+    from tillflow.streaming.ingest import land_transactions, run_until_drained
+    from tillflow.sources.landed import read_transactions
+
+    tx = frame(spark, RULE_ROWS)
+    publish_folder(encode_transactions(tx), f"{scratch}/topic")
+    batch = decode_transactions(read_text_messages(spark, f"{scratch}/topic"), keep_position=False)
+    assert sorted(batch.collect(), key=repr) == sorted(tx.collect(), key=repr)
+    stream = decode_transactions(read_text_messages(spark, f"{scratch}/topic", stream=True), keep_position=False)
+    run_until_drained([land_transactions(stream, f"{scratch}/landed", f"{scratch}/ckpt", available_now=True)])
+    assert sorted(read_transactions(spark, f"{scratch}/landed").collect(), key=repr) == sorted(tx.collect(), key=repr)

@@ -60,6 +60,17 @@ def read_bus_stream(
     return reader.parquet(folder)
 
 
+def read_text_messages(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """Messages published to a folder as JSON lines, one ``value`` per line.
+
+    The offline counterpart of a topic: ``publish_folder`` writes it, and
+    ``decode_transactions(..., keep_position=False)`` decodes it, batch or
+    stream.
+    """
+    reader = spark.readStream if stream else spark.read
+    return reader.text(folder)
+
+
 def kafka_options(
     servers: str,
     topic: str,
