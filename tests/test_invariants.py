@@ -56,3 +56,27 @@ def test_landed_stream_equals_decoded_bus(spark, sf001):
     decoded = decoded_bus(spark, sf001, keep_position=False)
     assert landed_rows.count() == decoded.count()
     assert landed_rows.exceptAll(decoded).count() == 0
+
+
+def test_pipeline_lands_rows_and_keeps_the_aggregate(spark, sf001, scratch):
+    from tillflow.sources.bus import read_bus_stream
+    from tillflow.sources.landed import read_transactions
+    from tillflow.streaming.ingest import PipelineConfig, run_until_drained, start_pipeline
+    from tillflow.streaming.sinks import latest_snapshot
+
+    config = PipelineConfig(
+        landed_path=f"{scratch}/landed",
+        checkpoint_root=f"{scratch}/ckpt",
+        aggregate_path=f"{scratch}/aggregate",
+        console=False,
+        available_now=True,
+    )
+    queries = start_pipeline(read_bus_stream(spark, f"{sf001}/tx_messages.parquet"), config)
+    assert len(queries) == 2
+    run_until_drained(queries)
+    decoded = decoded_bus(spark, sf001, keep_position=False)
+    landed_rows = read_transactions(spark, config.landed_path)
+    assert landed_rows.exceptAll(decoded).count() == 0 and decoded.exceptAll(landed_rows).count() == 0
+    agg = latest_snapshot(spark, config.aggregate_path)
+    batch = windowed_revenue(decoded, "1 minute")
+    assert agg.exceptAll(batch).count() == 0 and batch.exceptAll(agg).count() == 0
