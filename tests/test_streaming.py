@@ -158,3 +158,7 @@ def test_alert_sink_without_rows_reads_empty(spark, scratch):
     run_until_drained([q])
     got = sinks.read_sink(spark, f"{scratch}/alerts", decoded.schema)
     assert got.count() == 0 and got.columns == decoded.columns
+
+
+def test_merging_before_any_trigger_does_nothing(spark, scratch):
+    assert live.merge_partials(spark, f"{scratch}/state") is None

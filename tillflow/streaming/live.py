@@ -90,7 +90,11 @@ def merge_partials(
     see the old or the new state, never a mix. Trigger folders are kept;
     readers skip those at or below the newest snapshot.
     """
-    newest = spark.read.parquet(f"{state_dir}/measures").agg(F.max("batch")).first()[0]
+    try:
+        recent = spark.read.parquet(f"{state_dir}/measures")
+    except AnalysisException:
+        return None
+    newest = recent.agg(F.max("batch")).first()[0]
     if newest is None:
         return None
     upto = newest - 1 if upto is None else min(upto, newest)
