@@ -2,11 +2,43 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import simhash
-from tillflow.llm.common import read_table
+from tillflow.llm import html_text, language, mixing, nearest, packing, simhash, tokens, toxicity
+from tillflow.llm.common import fold, read_table
+
+
+# Tokens of one training sequence.
+SEQUENCE_TOKENS = 2048
+
+
+def tokenizer_file(name: str) -> str:
+    """Content of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds one training sequence."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    counted = tokens.count_tokens(docs, "text", tokenizer_file("word_bpe_49k.json"))
+    return counted.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces, packed into training sequences."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    return packing.pack(
+        docs, "doc_id", "text", tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0
+    )
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +49,49 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", digits.alias("fingerprint"), F.col("component").alias("component_id")
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words the training mix takes from every document.
+
+    Sources weigh 5, 2 and 1 in turn and share 150 % of all words; no document
+    is repeated more than twice.
+    """
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text", "source")
+    mixed = mixing.mix(docs, "doc_id", "text", "source", weights=[5, 2, 1], share=1.5, most=2)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text", "lang")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = language.learn_languages(docs.where(~held_out), "doc_id", "text", "lang")
+    found = language.identify(docs.select("doc_id", "text"), "text", model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, data_dir, "pages", "page_id", "url", "html")
+    found = html_text.extract(pages, "html")
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    labels = read_table(spark, data_dir, "labels", "doc_id", "toxic")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    train = docs.join(labels.where(~held_out), "doc_id")
+    model = toxicity.learn_toxicity(train, "doc_id", "text", "toxic")
+    scored = toxicity.score_toxicity(docs, "text", model)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    rows = read_table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return nearest.nearest(rows, "vec_id", "embedding", every=50, count=5)
