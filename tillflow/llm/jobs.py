@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import html_text, language, mixing, nearest, packing, simhash, tokens, toxicity
+from tillflow.llm import vector_links
 from tillflow.llm.common import fold, read_table
 
 
@@ -95,3 +96,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one."""
     rows = read_table(spark, data_dir, "embeddings", "vec_id", "embedding")
     return nearest.nearest(rows, "vec_id", "embedding", every=50, count=5)
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-copy groups of all embeddings: cosine of 0.9 or more."""
+    rows = read_table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    found = vector_links.link_vectors(rows, "vec_id", "embedding", threshold=0.9)
+    component = F.col("component").alias("component_id")
+    return found.select("vec_id", "n_links", component, (F.col("vec_id") == component).alias("kept"))
