@@ -6,15 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Rows per Arrow batch handed to Python: keeps a batch of long texts small.
-BATCH_ROWS = 500
+# Rows and bytes per Arrow batch handed to Python: keeps a batch of long texts small.
+BATCH = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 # Characters that separate words: space and the ASCII controls tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Bound what the session hands to Python at a time."""
+    for setting, value in BATCH.items():
+        spark.conf.set(setting, value)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The named columns of one table of a data folder, in small Arrow batches."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    small_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").select(*columns)
 
 

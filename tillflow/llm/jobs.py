@@ -8,13 +8,25 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import html_text, language, mixing, nearest, packing, simhash, tokens, toxicity
-from tillflow.llm import vector_links
+from tillflow.llm import (
+    html_text,
+    language,
+    language_model,
+    mixing,
+    nearest,
+    packing,
+    simhash,
+    tokens,
+    toxicity,
+    vector_links,
+)
 from tillflow.llm.common import fold, read_table
 
 
 # Tokens of one training sequence.
 SEQUENCE_TOKENS = 2048
+# Sources weigh 5, 2 and 1 in turn and share 150 % of all words, none more than twice its own.
+MIX = {"weights": [5, 2, 1], "share": 1.5, "most": 2}
 
 
 def tokenizer_file(name: str) -> str:
@@ -53,13 +65,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words the training mix takes from every document.
-
-    Sources weigh 5, 2 and 1 in turn and share 150 % of all words; no document
-    is repeated more than twice.
-    """
+    """Words the training mix takes from every document, repeats counted."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text", "source")
-    mixed = mixing.mix(docs, "doc_id", "text", "source", weights=[5, 2, 1], share=1.5, most=2)
+    mixed = mixing.mix(docs, "doc_id", "text", "source", **MIX)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "copies")
 
@@ -104,3 +112,9 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     found = vector_links.link_vectors(rows, "vec_id", "embedding", threshold=0.9)
     component = F.col("component").alias("component_id")
     return found.select("vec_id", "n_links", component, (F.col("vec_id") == component).alias("kept"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learned from nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    return language_model.score(docs, "doc_id", "text", fold(F.col("doc_id"), 10) == 0)

@@ -103,18 +103,20 @@ def learn_languages(rows: DataFrame, key: str, text: str, lang: str) -> Language
     return LanguageFilter.learn(texts)
 
 
-def identify(docs: DataFrame, text: str, model: LanguageFilter) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` of every whole text.
+def identify(
+    docs: DataFrame, text: str, model: LanguageFilter, into: tuple[str, str] = ("lang_pred", "score")
+) -> DataFrame:
+    """``docs`` with the predicted language and score of every whole text.
 
     Null texts and texts without a letter are ``und`` with score 0. Existing
-    columns of these names are replaced.
+    columns of the names in ``into`` are replaced.
     """
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang string, share double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "share"])
 
     found = docs.withColumn("_found", predict(F.col(text)))
     return found.withColumns(
-        {"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}
+        {into[0]: F.col("_found.lang"), into[1]: F.col("_found.share")}
     ).drop("_found")
