@@ -31,7 +31,7 @@ VOID = frozenset(
 )
 # Elements whose content is never page text.
 HIDDEN = frozenset(
-    "head title script style noscript template iframe object svg math audio video canvas".split()
+    "title script style noscript template iframe object svg math audio video canvas".split()
 )
 ARTICLE_TAGS = frozenset("article main".split())
 BOILERPLATE_TAGS = frozenset(

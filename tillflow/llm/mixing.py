@@ -6,6 +6,8 @@ are paired, and words move at random from one document of a pair to the other
 until one of the two is taken or left for certain. The expected copies of each
 document and the words of each source stay exact throughout. Each shard ends
 with at most one undecided document per source; those meet in ever fewer shards.
+A document that is large for its source goes first and is paired with all smaller
+ones together, so that no large one is left undecided at the end.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from tillflow.session import materialize
 # Documents settled by one task, and shards whose undecided documents meet in one.
 SHARD_ROWS = 50_000
 FAN_IN = 64
+# A document is large if it holds more than one part in so many of its source's words.
+LARGE = 100
 SEED = 20_240
 
 
@@ -86,6 +90,51 @@ def _snap(p: float) -> float:
     return 0.0 if p < 1e-9 else 1.0 if p > 1 - 1e-9 else p
 
 
+def settle_large(size: np.ndarray, words: float, chance: float, rng: np.random.Generator) -> np.ndarray:
+    """Take (1) or leave (0) each large document of a source, the largest first.
+
+    ``words`` is what the whole source holds. Taking or leaving a document shifts
+    the chance of all others; it is only left to chance if they can make up for it.
+    """
+    wanted, rest, out = chance * words, words, np.zeros(len(size))
+    for k, (w, draw) in enumerate(zip(size.tolist(), rng.random(len(size)).tolist())):
+        over, short = w - wanted, wanted - (rest - w)
+        take = draw * rest < wanted if max(over, short) <= 0 else over < short
+        out[k] = take
+        wanted, rest = wanted - w * take, rest - w
+    return out
+
+
+def _large_first(rows: DataFrame) -> DataFrame:
+    """Decide the large documents and give the others the chance that is left."""
+    open_now = (F.col("chance") > 0) & (F.col("chance") < 1)
+    is_large = open_now & (F.col("size") * LARGE > F.col("source_size"))
+
+    def decide(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(["size", "key"], ascending=False, kind="stable")
+        size, chance = block["size"].to_numpy(), block["chance"].to_numpy().copy()
+        for at in block.groupby("source", dropna=False, sort=True).indices.values():
+            words, first = float(block["source_size"].iloc[at[0]]), chance[at[0]]
+            rng = np.random.default_rng([SEED, int(words), len(at)])
+            chance[at] = settle_large(size[at], words, first, rng)
+        return block.assign(chance=chance)
+
+    # A source has fewer than LARGE large documents, so blocks of sources stay small.
+    large = rows.where(is_large)
+    blocks = F.pmod(F.xxhash64("source"), F.lit(max(1, -(-large.count() // SHARD_ROWS))))
+    large = materialize(large.groupBy(blocks).applyInPandas(decide, rows.schema), "large")
+    taken = large.groupBy(F.col("source").alias("_source")).agg(
+        F.sum("size").alias("_size"), F.sum(F.col("size") * F.col("chance")).alias("_taken")
+    )
+    left = F.try_divide(
+        F.col("chance") * F.col("source_size") - F.col("_taken"), F.col("source_size") - F.col("_size")
+    )
+    left = F.greatest(F.lit(0.0), F.least(F.lit(1.0), left))
+    others = rows.where(~is_large).join(taken, F.col("source").eqNullSafe(F.col("_source")), "left")
+    chance = F.when(F.col("_size").isNotNull() & (F.col("chance") > 0), left).otherwise(F.col("chance"))
+    return others.withColumn("chance", chance).select(*rows.columns).union(large)
+
+
 def _decider(level: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The task that settles one shard of a level of the reduction tree."""
 
@@ -126,7 +175,7 @@ def mix(
         F.when(F.col("size") > 0, ratio - F.floor(ratio)).otherwise(0.0).alias("chance"),
     )
     shards = max(1, -(-sized.count() // shard_rows))
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("key", "size"), F.lit(shards)))
+    rows = _large_first(rows).withColumn("shard", F.pmod(F.xxhash64("key", "size"), F.lit(shards)))
     schema, done, level = rows.schema, [], 0
     while True:
         rows = materialize(rows.groupBy("shard").applyInPandas(_decider(level), schema), "mix")

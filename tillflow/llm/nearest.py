@@ -55,7 +55,7 @@ def block_nearest(
 ) -> pd.DataFrame:
     """The ``count`` nearest vectors of one block for each query; ties to smaller ids."""
     found = []
-    for start in range(0, len(queries), 256):
+    for start in range(0, len(queries) if len(vectors) else 0, 256):
         rough = queries[start : start + 256] @ vectors.T
         for q, row in enumerate(rough, start):
             row[ids == query_ids[q]] = -np.inf
