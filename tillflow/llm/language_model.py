@@ -37,9 +37,12 @@ ENDINGS = 1024
 CLASSES = 32
 # Class number that stands for the places before a text.
 START = CLASSES
-# Rows of the hashed feature table, and gradient steps.
-FEATURES = 1 << 14
+# Rows of the hashed feature table, as a power of two, and gradient steps. The
+# table travels to every task of every step, so it stays below a megabyte.
+FEATURE_BITS = 12
 STEPS = 40
+# Penalty on squared weights, so that rare features stay modest.
+RIDGE = 3.0
 # Added to every count, and to one unseen word per class.
 ADD = 0.1
 # The token that ends every text; no word holds a space.
@@ -176,7 +179,7 @@ def features(contexts: np.ndarray) -> np.ndarray:
         value = np.full(len(contexts), k, np.uint64)
         for p in places:
             value = value * np.uint64(CLASSES + 2) + contexts[:, p].astype(np.uint64) + np.uint64(1)
-        rows[:, k] = value * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(50)
+        rows[:, k] = value * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FEATURE_BITS)
     return rows
 
 
@@ -190,7 +193,7 @@ def gradient(contexts: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> n
     rows = features(contexts)
     share = np.exp(_log_softmax(weights[rows].sum(1)))
     rest = counts - counts.sum(1, keepdims=True) * share
-    out = np.zeros_like(weights)
+    out = np.zeros(weights.shape)
     for column in rows.T:
         np.add.at(out, column, rest)
     return out
@@ -202,30 +205,30 @@ def fit_classes(spark, contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     Every step adds up the tasks' gradients. A feature's step is scaled by how
     often it occurs, which bounds the curvature, so no step length is tuned.
     """
-    weights = np.zeros((FEATURES, CLASSES))
+    weights = np.zeros((1 << FEATURE_BITS, CLASSES))
     if not len(contexts):
         return weights
-    often = np.zeros(FEATURES)
+    often = np.zeros(1 << FEATURE_BITS)
     rows = features(contexts)
     for column in rows.T:
         np.add.at(often, column, counts.sum(1))
-    pace = (2 / rows.shape[1] / np.maximum(often, 1))[:, None]
+    pace = (1 / (rows.shape[1] * often / 2 + RIDGE))[:, None]
     table = pd.DataFrame({"context": contexts.tolist(), "counts": counts.tolist()})
     table = materialize(
         spark.createDataFrame(table, "context array<long>, counts array<long>").repartition(4), "contexts"
     )
     ahead, last, size = weights, weights, 1.0
     for _ in range(STEPS):
-        now = ahead
+        now = ahead.astype(np.float32)
 
         def part(batches: Iterator[pd.DataFrame], now: np.ndarray = now) -> Iterator[pd.DataFrame]:
-            total = np.zeros_like(now)
+            total = np.zeros(now.shape)
             for batch in batches:
                 total += gradient(np.stack(batch["context"]), np.stack(batch["counts"]), now)
             yield pd.DataFrame({"g": [total.astype(np.float32).tobytes()]})
 
         sums = [np.frombuffer(r.g, np.float32) for r in table.mapInPandas(part, "g binary").collect()]
-        weights = ahead + pace * np.sum(sums, 0, float).reshape(ahead.shape)
+        weights = ahead + pace * (np.sum(sums, 0, float).reshape(ahead.shape) - RIDGE * ahead)
         larger = (1 + math.sqrt(1 + 4 * size * size)) / 2
         ahead = weights + (size - 1) / larger * (weights - last)
         last, size = weights, larger
