@@ -21,8 +21,8 @@ LEAST_LANGUAGE_SHARE = 0.2
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are probably not toxic; null and empty texts stay."""
     labels = read_table(spark, data_dir, "labels", "doc_id", "toxic")
-    train = read_table(spark, data_dir, "documents", "doc_id", "text").join(labels, "doc_id")
-    model = toxicity.learn_toxicity(train, "doc_id", "text", "toxic")
+    train = read_table(spark, data_dir, "documents", "doc_id", "text")
+    model = toxicity.learn_toxicity(train, labels, "doc_id", "text", "toxic")
     scored = toxicity.score_toxicity(docs, "text", model, into="_toxicity")
     return scored.where(F.col("_toxicity") < 0.5).select(*docs.columns)
 

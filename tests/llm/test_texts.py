@@ -149,7 +149,7 @@ def test_toxicity_on_held_out_texts(spark):
 
     rows = [(k, text(k % 4 == 0), int(k % 4 == 0)) for k in range(400)] + [(900, None, 0), (901, "x", None)]
     train = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.learn_toxicity(train, "doc_id", "text", "toxic")
+    model = toxicity.learn_toxicity(train, train, "doc_id", "text", "toxic")
     new = [(text(k % 2), k % 2) for k in range(100)] + [(None, 0), ("", 0)]
     asked = spark.createDataFrame(new, "text string, want long")
     found = toxicity.score_toxicity(asked, "text", model).collect()
@@ -160,7 +160,7 @@ def test_toxicity_on_held_out_texts(spark):
 def test_toxicity_without_toxic_rows(spark):
     train = spark.createDataFrame([(1, "fine text", 0)], "doc_id long, text string, toxic int")
     for rows in (train, train.limit(0)):
-        model = toxicity.learn_toxicity(rows, "doc_id", "text", "toxic")
+        model = toxicity.learn_toxicity(rows, rows, "doc_id", "text", "toxic")
         assert toxicity.score_toxicity(train, "text", model).first().score < 0.5
 
 
@@ -168,5 +168,5 @@ def test_sample_is_bounded_and_stable(spark):
     small_batches(spark)
     rows = [(k, "x" * 10, k % 2) for k in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label long")
-    pick = [bounded_sample(d, "label", "doc_id", "text", 30, 205).collect() for d in (docs, docs.repartition(7))]
+    pick = [bounded_sample(d, "label", d, "doc_id", "text", 30, 205).collect() for d in (docs, docs.repartition(7))]
     assert sorted(pick[0]) == sorted(pick[1]) and len(pick[0]) == 40

@@ -33,18 +33,23 @@ def fold(key: Column, folds: int) -> Column:
 
 
 def bounded_sample(
-    rows: DataFrame, label: str, key: str, text: str, size: int, max_bytes: int
+    labels: DataFrame, label: str, docs: DataFrame, key: str, text: str, size: int, max_bytes: int
 ) -> DataFrame:
-    """At most ``size`` rows and ``max_bytes`` of text per label, picked by key hash.
+    """``(key, label, text)`` of at most ``size`` rows and ``max_bytes`` of text per label.
 
-    The pick depends on the rows alone, so reruns agree. Ranking keeps only the
-    best ``size`` rows per task before it shuffles, so a label holding most
-    rows is no hot group.
+    ``labels`` holds keys with their labels, ``docs`` keys with their texts. The
+    pick goes by key hash and depends on the rows alone, so reruns agree. Only
+    keys are ranked, after a cut by hash that leaves a few times ``size`` rows of
+    a frequent label, and only the picked texts move.
     """
-    order = [F.xxhash64(F.col(key).cast("string")), F.col(key)]
-    rank = Window.partitionBy(label).orderBy(*order)
-    ids = rows.select(key, label).withColumn("_rank", F.row_number().over(rank))
-    ids = ids.where(F.col("_rank") <= size).select(key, label)
-    picked = rows.join(F.broadcast(ids), [key, label], "left_semi")
+    place = F.xxhash64(F.col(key).cast("string"))
+    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, label)
+    totals = known.groupBy(label).agg(F.count("*").alias("_total"))
+    share = F.pmod(place, F.lit(1 << 20)) * F.col("_total")
+    rank = Window.partitionBy(label).orderBy(place, key)
+    ids = known.join(F.broadcast(totals), label).where(share <= 4 * size * (1 << 20))
+    ids = ids.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= size)
+    picked = docs.where(F.col(text).isNotNull()).select(key, text)
+    picked = picked.join(F.broadcast(ids.select(key, label)), key)
     total = F.sum(F.octet_length(text)).over(rank.rowsBetween(Window.unboundedPreceding, 0))
     return picked.withColumn("_bytes", total).where(F.col("_bytes") <= max_bytes).drop("_bytes")

@@ -93,8 +93,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
     labels = read_table(spark, data_dir, "labels", "doc_id", "toxic")
     held_out = fold(F.col("doc_id"), 5) == 0
-    train = docs.join(labels.where(~held_out), "doc_id")
-    model = toxicity.learn_toxicity(train, "doc_id", "text", "toxic")
+    model = toxicity.learn_toxicity(docs, labels.where(~held_out), "doc_id", "text", "toxic")
     scored = toxicity.score_toxicity(docs, "text", model)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

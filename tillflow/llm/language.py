@@ -96,9 +96,8 @@ def learn_languages(rows: DataFrame, key: str, text: str, lang: str) -> Language
     Rows without text or language teach nothing; without any, every text is
     ``und``.
     """
-    known = rows.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(key, text, lang)
     texts: dict[str, list[str]] = {}
-    for row in bounded_sample(known, lang, key, text, SAMPLE_ROWS, SAMPLE_BYTES).collect():
+    for row in bounded_sample(rows, lang, rows, key, text, SAMPLE_ROWS, SAMPLE_BYTES).collect():
         texts.setdefault(row[lang], []).append(row[text])
     return LanguageFilter.learn(texts)
 

@@ -142,19 +142,19 @@ def calibrate(measures: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> n
     return b / scale
 
 
-def learn_toxicity(rows: DataFrame, key: str, text: str, label: str) -> ToxicityModel:
-    """Fit the model on a bounded sample of rows labelled 0 or 1.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> ToxicityModel:
+    """Fit the model on a bounded sample of the documents that ``labels`` marks 0 or 1.
 
     Takes up to ``SAMPLE_ROWS`` texts and ``SAMPLE_BYTES`` bytes per class: every
     second one trains the dictionaries, the others calibrate the score, weighted
     to the classes' shares of all labelled rows. Unlabelled rows teach nothing.
     Without any toxic row every score is close to 0.
     """
-    known = rows.where(F.col(label).isin(0, 1)).select(key, text, label)
+    known = labels.where(F.col(label).isin(0, 1))
     totals = dict(known.groupBy(label).count().collect())
     texts: dict[int, list[bytes]] = {0: [], 1: []}
-    sample = bounded_sample(known, label, key, text, SAMPLE_ROWS, SAMPLE_BYTES)
-    for row in sorted(sample.collect(), key=lambda r: (r[key] is None, r[key])):
+    sample = bounded_sample(known, label, docs, key, text, SAMPLE_ROWS, SAMPLE_BYTES)
+    for row in sorted(sample.collect(), key=lambda r: r[key]):
         texts[row[label]].append(normal(row[text]))
     marks = typical_words(texts[1][::2], texts[0][::2])
     toxic = b"".join(b" " + word for word in reversed(marks))[-TOXIC_BYTES:]
