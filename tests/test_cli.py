@@ -25,4 +25,4 @@ def test_runs_a_job_into_a_new_folder(spark, sf0001, scratch):
 def test_report_goes_out_as_text(spark, sf0001, scratch):
     out = f"{scratch}/report"
     assert main(["report_markdown", sf0001, "--show", "0", "--out", out]) == 0
-    assert spark.read.text(out, wholetext=True).first().value.startswith("# Shop transaction report")
+    assert spark.read.text(out, wholetext=True).first().value.startswith("# Sales up to")

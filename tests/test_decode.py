@@ -122,3 +122,22 @@ def test_publish_to_a_folder_and_decode_back(spark, scratch):
     stream = decode_transactions(read_text_messages(spark, f"{scratch}/topic", stream=True), keep_position=False)
     run_until_drained([land_transactions(stream, f"{scratch}/landed", f"{scratch}/ckpt", available_now=True)])
     assert sorted(read_transactions(spark, f"{scratch}/landed").collect(), key=repr) == sorted(tx.collect(), key=repr)
+
+
+def test_only_one_complete_object_is_a_transaction(spark):
+    # Messages corrupted on purpose for the test.
+    broken = [
+        '{"city": "A"} trailing', '{"city": "A"}{"city": "B"}', '{"city": "A"}, {"city": "B"}',
+        "{'city': 'A'}", '{"city": "A", "amount": NaN}', '{"city": "A"}] [', '[{"city": "A"}]', '{"city": "A"',
+    ]
+    for row in decode_texts(spark, broken):
+        assert all(row[c] is None for c in row.asDict() if c not in ("offset", "partition")), row
+    padded, *infinite = decode_texts(
+        spark, [' {"city": "A"} ', '{"city": "A", "amount": "Infinity"}', '{"city": "A", "amount": "-INF"}']
+    )
+    assert padded.city == "A" and all(r.city == "A" and r.amount is None for r in infinite)
+
+
+def test_event_time_with_a_newline_is_rejected(spark):
+    (row,) = decode_texts(spark, [BASE % '"2026-01-04T10:00:05\\n"'])
+    assert row.city == "Rabat" and row.timestamp is None

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
+
+from pyspark.sql import functions as F
 
 from tests.rows import RULE_ROWS, at, frame
+from tillflow.functions import money
 from tillflow.operators import breakdowns as B
 from tillflow.operators import dashboard as D
 from tillflow.operators import insights as I
@@ -136,8 +140,37 @@ def test_dashboard_tables_shorten_ids_and_print_times(spark):
 def test_report_markdown_formats_and_marks_missing_values(spark):
     stamp = dt.datetime(2026, 1, 4, 23, 56)
     text = R.report_markdown(frame(spark, RULE_ROWS), stamp).first().report
-    assert text.startswith("# Shop transaction report - 04/01/2026 23:56")
-    assert "- Revenue: 1,040.25€" in text and "- Items sold: 12" in text
-    assert text.index("## Summary") < text.index("## Financial statistics") < text.index("## Performance")
+    assert text.startswith("# Sales up to 04/01/2026 23:56\n")
+    assert "| Revenue | 1,040.25€ |" in text and "| Articles sold | 12 |" in text
+    assert text.index("## Activity") < text.index("## Money") < text.index("## Leaders")
     empty = R.report_markdown(spark.createDataFrame([], TRANSACTION_SCHEMA), stamp).first().report
-    assert "- Mean amount: n/a" in empty and "- Best category: n/a (n/a)" in empty
+    assert "| Average sale | n/a |" in empty and "| Top category | n/a, n/a |" in empty
+
+
+def test_report_stamp_does_not_depend_on_the_local_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        report = R.report_markdown(frame(spark, RULE_ROWS), dt.datetime(2026, 1, 4, 10, 0)).first().report
+    finally:
+        monkeypatch.setenv("TZ", "UTC")
+        time.tzset()
+    assert report.startswith("# Sales up to 04/01/2026 10:00\n")
+
+
+def test_very_large_amounts_count(spark):
+    rows = spark.createDataFrame([("a", 1e12), ("a", 5.0)], "category string, amount double")
+    total, mean = rows.agg(money.to_double(money.exact_sum()), money.mean_half_up(
+        money.exact_sum(), money.exact_count())).first()
+    assert total == 1e12 + 5 and mean == 500000000002.5
+
+
+def test_means_round_the_exact_value(spark):
+    sides = [(10_000, 10_001, 10.12), (10_001, 10_000, 10.13)]
+    for high, low, mean in sides:
+        amounts = spark.range(high + low).select(F.when(F.col("id") < high, 10.13).otherwise(10.12).alias("amount"))
+        s, n = money.exact_sum(), money.exact_count()
+        assert tuple(amounts.agg(money.mean_half_up(s, n), money.mean_half_even(s, n)).first()) == (mean, mean)
+    ties = spark.createDataFrame([(1, 10.12), (1, 10.13), (2, -10.13), (2, -10.14), (3, None)], "k int, amount double")
+    found = ties.groupBy("k").agg(money.mean_half_up(s, n), money.mean_half_even(s, n)).orderBy("k").collect()
+    assert [tuple(r)[1:] for r in found] == [(10.13, 10.12), (-10.14, -10.14), (None, None)]

@@ -17,6 +17,7 @@ def test_kafka_options_subscribe_one_topic():
     opts = kafka_options("broker:9092", "shop", '{"shop": {"0": 5}}')
     assert opts["subscribe"] == "shop" and opts["startingOffsets"] == '{"shop": {"0": 5}}'
     assert opts["kafka.bootstrap.servers"] == "broker:9092" and "minPartitions" not in opts
+    assert "failOnDataLoss" not in opts
     scaled = kafka_options("broker:9092", "shop", "latest", min_partitions=512, max_offsets_per_trigger=10_000_000)
     assert scaled["minPartitions"] == "512" and scaled["maxOffsetsPerTrigger"] == "10000000"
 
@@ -49,7 +50,7 @@ def test_batch_report_writes_outputs_and_text(spark, scratch):
     frame(spark, RULE_ROWS).write.parquet(f"{scratch}/landed")
     out = R.batch_report(spark, f"{scratch}/landed", f"{scratch}/out", dt.datetime(2026, 1, 4, 23, 56))
     row = out.first()
-    assert row.total_transactions == 6 and row.report.startswith("# Shop transaction report - 04/01/2026 23:56")
+    assert row.total_transactions == 6 and row.report.startswith("# Sales up to 04/01/2026 23:56")
     for name in ("overview_counts", "category_breakdown", "top_users", "top_transactions", "report"):
         assert os.path.isdir(f"{scratch}/out/{name}")
     text = spark.read.text(f"{scratch}/out/report", wholetext=True).first().value

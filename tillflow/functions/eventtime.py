@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Shape of an accepted event time: date, T or space, time, optional fraction of
 # up to six digits, optional Z or +hh:mm offset.
-ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 # Text that ends in the time itself, i.e. carries no offset.
 _NO_OFFSET = r"(\d{2}:\d{2}:\d{2}(\.\d{1,6})?)$"
 

@@ -1,7 +1,7 @@
 """Exact money arithmetic on double amounts.
 
 Amounts arrive as doubles with up to a few decimals. Summing doubles depends on
-row order, so every money sum here is computed on ``decimal(18,6)`` (the
+row order, so every money sum here is computed on ``decimal(28,6)`` (the
 shortest decimal text of each double, which is what was sent) and converted to
 double once at the end. NaN and infinite amounts count as null.
 
@@ -16,7 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MONEY = DecimalType(18, 6)
+# Holds amounts below 1e22 to a millionth.
+MONEY = DecimalType(28, 6)
 _MICROS = 1_000_000
 
 
@@ -61,9 +62,29 @@ def mean_of(sum_dec: Column, count: Column) -> Column:
     return F.when(count > 0, num / den)
 
 
-def mean_decimal(sum_dec: Column, count: Column) -> Column:
-    """Exact mean kept as a decimal (16 fraction digits) for later rounding."""
-    return F.try_divide(sum_dec, count.cast("decimal(20,0)"))
+def _mean_cents(sum_dec: Column, count: Column, half_even: bool) -> Column:
+    """Size of the mean in whole cents by integer division on the exact sum.
+
+    The mean plus half a cent, over one cent, is ``top / step`` with both whole
+    numbers, so no intermediate quotient is rounded.
+    """
+    top = F.abs(sum_dec) * F.lit(2_000_000) + count * F.lit(10_000)
+    step = F.nullif(count, F.lit(0)).cast("decimal(20,0)") * F.lit(20_000)
+    cents = F.floor(F.try_divide(top - F.try_mod(top, step), step))
+    if half_even:
+        tie = (F.try_mod(top, step) == 0) & (cents % 2 == 1)
+        cents = F.when(tie, cents - 1).otherwise(cents)
+    return cents * F.when(sum_dec < 0, -1).otherwise(1)
+
+
+def mean_half_up(sum_dec: Column, count: Column) -> Column:
+    """Mean to two places, half away from zero, on the exact value; null without amounts."""
+    return _mean_cents(sum_dec, count, half_even=False).cast("double") / F.lit(100.0)
+
+
+def mean_half_even(sum_dec: Column, count: Column) -> Column:
+    """Mean to two places, half to even, on the exact value; null without amounts."""
+    return _mean_cents(sum_dec, count, half_even=True).cast("double") / F.lit(100.0)
 
 
 def round_half_up(dec: Column, places: int = 2) -> Column:

@@ -29,7 +29,7 @@ def user_activity(tx: DataFrame) -> DataFrame:
     return known.groupBy("user_id").agg(
         F.max("timestamp").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
-        F.coalesce(exact_sum(), F.lit(0).cast("decimal(28,6)")).alias("_spend"),
+        F.coalesce(exact_sum(), F.lit(0).cast("decimal(38,6)")).alias("_spend"),
     )
 
 
@@ -104,7 +104,7 @@ def customer_segments(tx: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("users"),
             F.sum("frequency").alias("transactions"),
-            to_double(F.sum(F.col("monetary").cast("decimal(28,6)"))).alias("revenue"),
+            to_double(F.sum(F.col("monetary").cast("decimal(38,6)"))).alias("revenue"),
             F.avg("recency_days").alias("avg_recency_days"),
             F.avg("frequency").alias("avg_frequency"),
         )
@@ -192,7 +192,7 @@ def daily_revenue(tx: DataFrame, key: str) -> DataFrame:
     """Exact revenue per (key, UTC event date)."""
     dated = tx.where(F.col("timestamp").isNotNull())
     return dated.groupBy(key, utc_date(F.col("timestamp")).alias("day")).agg(
-        F.coalesce(exact_sum(), F.lit(0).cast("decimal(28,6)")).alias("revenue")
+        F.coalesce(exact_sum(), F.lit(0).cast("decimal(38,6)")).alias("revenue")
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from tillflow.functions.eventtime import event_time_text
-from tillflow.functions.money import mean_decimal, money, round_half_even
+from tillflow.functions.money import mean_half_even, money, round_half_even
 from tillflow.functions.text import short_id
 from tillflow.operators.ordering import (
     asc,
@@ -67,7 +67,7 @@ def stats_panel(measures: DataFrame) -> DataFrame:
         F.count_distinct("city").alias("total_cities"),
         F.count_distinct("category").alias("total_categories"),
         round_half_even(_revenue(s)).alias("revenue_total"),
-        round_half_even(mean_decimal(s, n)).alias("avg_amount"),
+        mean_half_even(s, n).alias("avg_amount"),
         F.coalesce(F.sum("qty_sum"), F.lit(0)).cast("bigint").alias("total_quantity"),
     )
 
@@ -158,7 +158,7 @@ def stats_from_grouped(grouped: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("total_transactions"),
         F.count("category").alias("total_categories"),
         round_half_even(_revenue(s)).alias("revenue_total"),
-        round_half_even(mean_decimal(s, n)).alias("avg_amount"),
+        mean_half_even(s, n).alias("avg_amount"),
         F.coalesce(F.sum("qty_sum"), F.lit(0)).cast("bigint").alias("total_quantity"),
         F.lit(1).alias("_one"),
     )

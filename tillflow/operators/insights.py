@@ -9,7 +9,7 @@ from tillflow.functions.eventtime import utc_hour
 from tillflow.functions.money import (
     exact_count,
     exact_sum,
-    mean_decimal,
+    mean_half_up,
     money,
     round_half_up,
     to_double,
@@ -42,7 +42,7 @@ def city_top_category(tx: DataFrame) -> DataFrame:
         "city",
         round_half_up(F.col("_city_rev")).alias("total_revenue"),
         F.col("_city_rows").cast("bigint").alias("transaction_count"),
-        round_half_up(mean_decimal(F.col("_city_rev"), F.col("_city_cnt"))).alias("avg_basket"),
+        mean_half_up(F.col("_city_rev"), F.col("_city_cnt")).alias("avg_basket"),
         F.col("category").alias("top_category"),
     )
 
@@ -87,7 +87,7 @@ def city_share(tx: DataFrame) -> DataFrame:
     per_city = (
         tx.where(F.col("city").isNotNull())
         .groupBy("city")
-        .agg(F.coalesce(F.sum(money()), F.lit(0).cast("decimal(28,6)")).alias("_rev"))
+        .agg(F.coalesce(F.sum(money()), F.lit(0).cast("decimal(38,6)")).alias("_rev"))
     )
     total = to_double(F.sum("_rev").over(Window.partitionBy()))
     revenue = to_double(F.col("_rev"))

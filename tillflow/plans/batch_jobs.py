@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.operators import breakdowns as B
 from tillflow.operators import dashboard as D
@@ -16,6 +17,7 @@ from tillflow.operators import insights as I
 from tillflow.operators import windows as W
 from tillflow.plans import report as R
 from tillflow.plans.tables import landed
+from tillflow.session import new_work_dir
 
 
 def overview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,11 @@ def daily_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_markdown(
     spark: SparkSession, data_dir: str, generated_at: dt.datetime | None = None
 ) -> DataFrame:
-    return R.report_markdown(landed(spark, data_dir), generated_at)
+    """The Markdown report, also written as a text file under the checkpoint folder."""
+    path = new_work_dir(spark, "report")
+    R.write_report(R.report_markdown(landed(spark, data_dir), generated_at), path)
+    written = spark.read.text(path, wholetext=True)
+    return written.select(F.regexp_replace("value", r"\n\z", "").alias("report"))
 
 
 def dashboard_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,43 +136,44 @@ def _text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit("n/a"))
 
 
+def _table(heading: str, rows: dict[str, Column]) -> list[Column]:
+    """A section: its heading and one table row per named value."""
+    lines = [F.lit(""), F.lit(f"## {heading}"), F.lit(""), F.lit("| Measure | Value |"), F.lit("|---|---:|")]
+    return lines + [F.concat(F.lit(f"| {name} | "), value, F.lit(" |")) for name, value in rows.items()]
+
+
 def markdown_column(generated_at: dt.datetime) -> Column:
-    """Markdown text of a summary row: title with the stamp, then three sections."""
+    """Markdown text of a summary row: a stamped title, then one table per section.
+
+    A stamp without a time zone is UTC.
+    """
     c = F.col
-    lines = [
-        F.concat(F.lit("# Shop transaction report - "), report_time(F.lit(generated_at))),
-        F.lit(""),
-        F.lit("## Summary"),
-        F.concat(F.lit("- **Transactions**: "), thousands(c("total_transactions"))),
-        F.concat(F.lit("- **Users**: "), _text(c("total_users"))),
-        F.concat(F.lit("- **Cities**: "), _text(c("total_cities"))),
-        F.concat(F.lit("- **Categories**: "), _text(c("total_categories"))),
-        F.lit(""),
-        F.lit("## Financial statistics"),
-        F.concat(F.lit("- Revenue: "), euros(thousands(c("revenue_total"), 2))),
-        F.concat(F.lit("- Mean amount: "), euros(plain(c("avg_amount")))),
-        F.concat(F.lit("- Largest amount: "), euros(plain(c("max_amount")))),
-        F.concat(F.lit("- Smallest amount: "), euros(plain(c("min_amount")))),
-        F.lit(""),
-        F.lit("## Performance"),
-        F.concat(
-            F.lit("- Best category: "),
-            _text(c("best_category")),
-            F.lit(" ("),
-            euros(thousands(c("best_category_revenue"), 2)),
-            F.lit(")"),
-        ),
-        F.concat(
-            F.lit("- Best city: "),
-            _text(c("best_city")),
-            F.lit(" ("),
-            euros(thousands(c("best_city_revenue"), 2)),
-            F.lit(")"),
-        ),
-        F.concat(F.lit("- Items sold: "), thousands(c("items_sold"))),
-        F.lit(""),
+    stamp = generated_at if generated_at.tzinfo else generated_at.replace(tzinfo=dt.timezone.utc)
+
+    def leader(name: str) -> Column:
+        return F.concat(_text(c(name)), F.lit(", "), euros(thousands(c(f"{name}_revenue"), 2)))
+
+    sections = [
+        *_table("Activity", {
+            "Transactions": thousands(c("total_transactions")),
+            "Customers": _text(c("total_users")),
+            "Cities": _text(c("total_cities")),
+            "Product categories": _text(c("total_categories")),
+        }),
+        *_table("Money", {
+            "Revenue": euros(thousands(c("revenue_total"), 2)),
+            "Average sale": euros(plain(c("avg_amount"))),
+            "Highest sale": euros(plain(c("max_amount"))),
+            "Lowest sale": euros(plain(c("min_amount"))),
+        }),
+        *_table("Leaders", {
+            "Top category": leader("best_category"),
+            "Top city": leader("best_city"),
+            "Articles sold": thousands(c("items_sold")),
+        }),
     ]
-    return F.concat_ws("\n", *lines)
+    title = F.concat(F.lit("# Sales up to "), report_time(F.lit(stamp)))
+    return F.concat_ws("\n", title, *sections, F.lit(""))
 
 
 def markdown_from_summary(summary: DataFrame, generated_at: dt.datetime) -> DataFrame:

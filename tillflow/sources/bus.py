@@ -9,29 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillflow.functions.eventtime import parse_event_time
 from tillflow.schema import BUS_SCHEMA, TRANSACTION_FIELDS, WIRE_SCHEMA
 
 
-def read_bus(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """Bus records stored as Parquet in the bus's own record layout.
-
-    With ``spread``, a scan that yields fewer partitions than the cluster has
-    cores (a few large row groups) is hash-split by record position first,
-    so JSON decoding uses every core. Large inputs already scan in many
-    splits and are left as they are.
-    """
-    records = spark.read.schema(BUS_SCHEMA).parquet(path)
-    return spread_records(records) if spread else records
-
-
-def spread_records(records: DataFrame) -> DataFrame:
-    """Hash-split records by (partition, offset) when the scan is under-parallel."""
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= cores:
-        return records
-    return records.repartition(cores, "partition", "offset")
+def read_bus(spark: SparkSession, path: str) -> DataFrame:
+    """Bus records stored as Parquet in the bus's own record layout."""
+    return spark.read.schema(BUS_SCHEMA).parquet(path)
 
 
 def read_bus_stream(
@@ -83,13 +69,13 @@ def kafka_options(
     ``starting_offsets`` is ``latest``, ``earliest`` or per-partition JSON.
     ``min_partitions`` splits large offset ranges over more tasks than the
     topic has partitions; ``max_offsets_per_trigger`` caps one micro-batch so
-    a backlog drains in bounded steps.
+    a backlog drains in bounded steps. Offsets that expired unread fail the
+    stream, as Spark does by default, instead of being skipped.
     """
     opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
     }
     if min_partitions:
         opts["minPartitions"] = str(min_partitions)
@@ -115,9 +101,20 @@ def read_kafka(
     return spark.readStream.format("kafka").options(**opts).load()
 
 
-def decode_value(value: Column) -> Column:
-    """Struct of the eight typed fields decoded from a JSON value (binary or text)."""
-    return F.from_json(value.cast("string"), WIRE_SCHEMA)
+# Strict JSON: no single quotes, no bare NaN or infinity.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_value(value: Column) -> Column:
+    """The typed records in a JSON value, read as the items of a list.
+
+    One complete object gives one record. Joined objects give several, and text
+    after an object breaks the list, so neither passes for a transaction.
+    """
+    text = F.trim(value.cast("string"))
+    is_object = text.startswith("{") & text.endswith("}")
+    listed = F.concat(F.lit("["), F.when(is_object, text), F.lit("]"))
+    return F.from_json(listed, ArrayType(WIRE_SCHEMA), _STRICT)
 
 
 def decode_transactions(
@@ -133,12 +130,18 @@ def decode_transactions(
     decoded = messages.select(
         *[F.col(c) for c in ("partition", "offset") if keep_position],
         *[F.col(c).alias(f"bus_{c}") for c in carry],
-        decode_value(F.col("value")).alias("data"),
-    )
-    fields = [F.col(f"data.{c}").alias(c) for c in TRANSACTION_FIELDS if c != "timestamp"]
-    return decoded.select(
-        *kept, *fields, parse_event_time(F.col("data.timestamp")).alias("timestamp")
+        F.col("value").cast("string").alias("text"),
+        parse_value(F.col("value")).alias("records"),
     )
+    data = F.when(F.size("records") == 1, F.get("records", F.lit(0))).alias("data")
+    decoded = decoded.select(*kept, "text", data)
+    fields = {c: F.col(f"data.{c}") for c in TRANSACTION_FIELDS}
+    # The text "NaN" is an amount. Only messages that hold it are searched again.
+    is_nan = F.col("text").contains('"NaN"') & (F.get_json_object("text", "$.amount") == "NaN")
+    no_number = F.col("data").isNotNull() & fields["amount"].isNull()
+    fields["amount"] = F.when(no_number & is_nan, F.lit(float("nan"))).otherwise(fields["amount"])
+    fields["timestamp"] = parse_event_time(fields["timestamp"])
+    return decoded.select(*kept, *[c.alias(name) for name, c in fields.items()])
 
 
 def encode_transactions(tx: DataFrame) -> DataFrame:
