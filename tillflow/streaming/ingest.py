@@ -54,7 +54,7 @@ def start_pipeline(messages: DataFrame, config: PipelineConfig) -> list[Streamin
     """Start the consumer's queries over a bus stream; returns them, landing first.
 
     The aggregate goes to epoch snapshots under ``aggregate_path`` when given,
-    else to the console.
+    and is printed from there, else only to the console.
     """
     decoded = decode_transactions(messages, keep_position=False)
     ckpt = config.checkpoint_root.rstrip("/")
@@ -78,6 +78,7 @@ def start_pipeline(messages: DataFrame, config: PipelineConfig) -> list[Streamin
                 config.mode,
                 config.aggregate_trigger,
                 config.available_now,
+                show_rows=20 if config.console else 0,
             )
         )
     if config.console:
@@ -90,6 +91,7 @@ def start_pipeline(messages: DataFrame, config: PipelineConfig) -> list[Streamin
                 checkpoint=f"{ckpt}/console_rows",
             )
         )
+    if config.console and not config.aggregate_path:
         queries.append(
             sinks.console(
                 agg,

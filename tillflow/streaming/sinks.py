@@ -62,18 +62,25 @@ def console(
     num_rows: int = 20,
     checkpoint: str | None = None,
 ) -> StreamingQuery:
-    """Print each trigger's rows (the first ``num_rows``) without truncating cells."""
-    writer = (
-        stream.writeStream.format("console")
-        .outputMode(mode)
-        .option("truncate", False)
-        .option("numRows", num_rows)
+    """Print each trigger's row count and a look at its first ``num_rows`` rows.
+
+    ``num_rows`` only sets how much is displayed: just these rows reach the
+    driver, however large the trigger.
+    """
+    writer = stream.writeStream.outputMode(mode).foreachBatch(
+        lambda batch, epoch_id: show_batch(batch, epoch_id, num_rows)
     )
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger, available_now).start()
 
 
+def show_batch(batch: DataFrame, epoch_id: int, num_rows: int) -> None:
+    """Print the size of a trigger's output and its first rows, untruncated."""
+    print(f"Trigger {epoch_id}: {batch.count()} rows")
+    batch.show(num_rows, truncate=False)
+
+
 def snapshot_per_epoch(
     stream: DataFrame,
     out_dir: str,
@@ -81,8 +88,9 @@ def snapshot_per_epoch(
     mode: str = "complete",
     trigger: str | None = "30 seconds",
     available_now: bool = False,
+    show_rows: int = 0,
 ) -> StreamingQuery:
-    """Write each trigger's output to ``out_dir/epoch=<id>``.
+    """Write each trigger's output to ``out_dir/epoch=<id>``, and print ``show_rows`` of it.
 
     Rewriting an epoch replaces its folder, so a replayed trigger overwrites
     itself. In complete mode the newest epoch is the whole result; in update
@@ -90,7 +98,10 @@ def snapshot_per_epoch(
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch_id}")
+        path = f"{out_dir}/epoch={epoch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        if show_rows:
+            show_batch(batch.sparkSession.read.schema(batch.schema).parquet(path), epoch_id, show_rows)
 
     writer = (
         stream.writeStream.outputMode(mode)
