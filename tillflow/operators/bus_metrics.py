@@ -55,12 +55,14 @@ def duplicate_transactions(decoded: DataFrame) -> DataFrame:
     comparisons, so the check is one partial-then-final aggregation.
     """
     a = F.col("amount")
+    # A fixed-size stand-in for the message keeps the shuffle and its buffers small.
+    message = F.xxhash64("bus_value")
     per_id = decoded.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("bus_timestamp").alias("first_seen"),
         F.max("bus_timestamp").alias("last_seen"),
-        F.min("bus_value").alias("_vmin"),
-        F.max("bus_value").alias("_vmax"),
+        F.min(message).alias("_vmin"),
+        F.max(message).alias("_vmax"),
         F.min(a).alias("_amin"),
         F.max(a).alias("_amax"),
         F.count(a).alias("_acount"),

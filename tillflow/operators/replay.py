@@ -24,8 +24,6 @@ from tillflow.session import materialize
 
 # Batch ids per block when the watermark prefix is computed in two levels.
 _BATCH_BLOCK = 1024
-# Broadcast the offset ranges when there are at most this many block rows.
-BROADCAST_RANGE_ROWS = 2_000_000
 
 
 def _block_size(mean_span: float | None) -> int:
@@ -45,11 +43,8 @@ def assign_batches(messages: DataFrame, log: DataFrame) -> DataFrame:
     ranges = log.where(F.col("end_offset") > F.col("start_offset")).select(
         "batch_id", "topic", "partition", "start_offset", "end_offset"
     )
-    shape = ranges.agg(
-        F.avg(F.col("end_offset") - F.col("start_offset")).alias("span"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    block = _block_size(shape["span"])
+    span = ranges.agg(F.avg(F.col("end_offset") - F.col("start_offset"))).first()[0]
+    block = _block_size(span)
     blocks = ranges.withColumn(
         "_blk",
         F.explode(
@@ -59,10 +54,6 @@ def assign_batches(messages: DataFrame, log: DataFrame) -> DataFrame:
             )
         ),
     )
-    # The block size is at least half the mean span, so the blocks of all
-    # ranges number at most total_span / block + 2 n <= 4 n.
-    if (shape["n"] or 0) * 4 <= BROADCAST_RANGE_ROWS:
-        blocks = F.broadcast(blocks)
     keyed = messages.withColumn("_blk", F.floor(F.col("offset") / block).cast("long"))
     joined = keyed.join(blocks, ["topic", "partition", "_blk"]).where(
         (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset"))
@@ -106,14 +97,11 @@ def mark_late(
     placed: DataFrame,
     watermarks: DataFrame,
     size_micros: int = MINUTE_MICROS,
-    broadcast_batches: bool = False,
 ) -> DataFrame:
     """Rows with event time, their window and the watermark; ``late`` when the window
     ends at or before that watermark."""
     start = floor_time(F.col("timestamp"), size_micros)
     marks = watermarks.select("batch_id", "watermark")
-    if broadcast_batches:
-        marks = F.broadcast(marks)
     rows = placed.where(F.col("timestamp").isNotNull()).join(marks, "batch_id", "left")
     end = start + F.expr(f"INTERVAL {size_micros // 1_000_000} SECONDS")
     return rows.select(
@@ -186,15 +174,12 @@ class Replay:
         placed = decode(assign_batches(messages, log)).select(*self.COLUMNS)
         self.placed = materialize(placed, "replay-placed")
         self.watermarks = materialize(batch_watermarks(self.placed, log, delay), "replay-watermarks")
-        n_batches = self.watermarks.count()
         late_marks = self.watermarks
         if late_lag:
             late_marks = self.watermarks.select(
                 (F.col("batch_id") + late_lag).alias("batch_id"), "batch_max", "watermark"
             )
-        self.marked = mark_late(
-            self.placed, late_marks, broadcast_batches=n_batches <= BROADCAST_RANGE_ROWS
-        )
+        self.marked = mark_late(self.placed, late_marks)
         self.delay = delay
 
     def append(self, size: str = "1 minute") -> DataFrame:

@@ -15,19 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.sources.bus import decode_transactions
 from tillflow.streaming import sinks
 
-# One resume point per bus partition; above this many, join without broadcasting.
-MAX_BROADCAST_POINTS = 100_000
 
-
-def records_to_resume(messages: DataFrame, points: DataFrame, n_points: int | None = None) -> DataFrame:
+def records_to_resume(messages: DataFrame, points: DataFrame) -> DataFrame:
     """Bus records at or after the resume point of their partition.
 
     Works on streams (a stream-static join). Partitions missing from the log
     were never planned, so all their records are read.
     """
-    small = n_points is not None and n_points <= MAX_BROADCAST_POINTS
-    pts = F.broadcast(points) if small else points
-    joined = messages.join(pts, ["topic", "partition"], "left")
+    joined = messages.join(points, ["topic", "partition"], "left")
     return joined.where(
         F.col("redo_start").isNull() | (F.col("offset") >= F.col("redo_start"))
     ).drop("redo_start", "redo_end")
@@ -42,6 +37,6 @@ def resume_ingest(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Land the records the committed batches had not landed, then keep going."""
-    todo = records_to_resume(messages, points, points.count())
+    todo = records_to_resume(messages, points)
     decoded = decode_transactions(todo, keep_position=False)
     return sinks.append_parquet(decoded, landed_path, checkpoint, trigger, available_now)
