@@ -7,6 +7,7 @@ import glob
 import os
 import shutil
 
+import pytest
 
 from tests.streams import LATE_SCRIPT, TOPIC, at, write_batches
 from tillflow.operators import dashboard as D
@@ -74,9 +75,6 @@ def test_replay_matches_the_real_stream(spark, scratch):
     assert summary(replay.update()) == [("10:00", 30.0, 2), ("10:05", 6.0, 2)]
     late = replay.late_rows().collect()
     assert [(r.offset, r.batch_id, r.watermark) for r in late] == [(4, 3, at(4, 10))]
-    like_spark = RP.Replay(bus, log, decode, late_lag=1)
-    assert summary(like_spark.append()) == [("10:00", 30.0, 2)]
-    assert [(r.offset, r.watermark) for r in like_spark.late_rows().collect()] == [(4, at(4, 0))]
 
 
 def test_landing_survives_rerun_and_stray_files(spark, scratch):
@@ -125,14 +123,12 @@ def test_live_dashboard_equals_batch_after_restart(spark, scratch):
     assert live.live_payments(spark, state).collect() == D.dashboard_payments(batch).collect()
 
 
-def test_late_filter_lags_one_batch_in_spark_but_not_in_the_replay(spark, scratch):
-    """Without a spacer batch Spark still counts the late row (its late-event
-    watermark is the previous batch's); the replay applies the watermark of
-    all earlier batches at once, as its definition states."""
+@pytest.mark.parametrize("mode", ["append", "update"])
+def test_stream_drops_a_late_row_right_after_the_watermark_moved(spark, scratch, mode):
+    """The late row comes in the very trigger that follows the watermark's advance."""
     script = [LATE_SCRIPT[0], LATE_SCRIPT[1], LATE_SCRIPT[3]]
     ranges = write_batches(spark, f"{scratch}/bus", script)
-    drained(spark, f"{scratch}/bus", scratch, "append")
-    assert summary(spark.read.parquet(f"{scratch}/out")) == [("10:00", 130.0, 3)]
+    drained(spark, f"{scratch}/bus", scratch, mode)
     log = spark.createDataFrame(
         [(b, TOPIC, 0, s, e, dt.datetime(2026, 1, 4, 12), True) for b, s, e in ranges],
         "batch_id long, topic string, partition int, start_offset long, end_offset long, "
@@ -143,10 +139,15 @@ def test_late_filter_lags_one_batch_in_spark_but_not_in_the_replay(spark, scratc
         return decode_transactions(df, True, ("batch_id",)).withColumnRenamed("bus_batch_id", "batch_id")
 
     replay = RP.Replay(read_bus(spark, f"{scratch}/bus"), log, decode)
-    assert summary(replay.append()) == [("10:00", 30.0, 2)]
-    like_spark = RP.Replay(read_bus(spark, f"{scratch}/bus"), log, decode, late_lag=1)
-    assert summary(like_spark.append()) == [("10:00", 130.0, 3)]
-    assert like_spark.late_rows().count() == 0
+    if mode == "append":
+        live_rows, expected = spark.read.parquet(f"{scratch}/out"), replay.append()
+        assert summary(expected) == [("10:00", 30.0, 2)]
+    else:
+        live_rows = sinks.latest_per_key(spark, f"{scratch}/out", ["window_start", "category"])
+        expected = replay.update()
+        assert summary(expected) == [("10:00", 30.0, 2), ("10:05", 5.0, 1)]
+    assert summary(live_rows) == summary(expected)
+    assert spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple") == "true"
 
 
 def test_alert_sink_without_rows_reads_empty(spark, scratch):

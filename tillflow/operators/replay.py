@@ -157,29 +157,15 @@ class Replay:
     amount, id) are written once as a table under the checkpoint folder, which
     cuts the lineage: the later passes read that narrow table instead of parsing the
     bus again, and a lost executor recomputes nothing upstream of it.
-
-    ``late_lag`` chooses the watermark that decides lateness. 0 (the
-    default) takes the watermark of all earlier batches. 1 takes the one a
-    batch earlier, which is what Spark's own streaming aggregation does
-    (its late-event watermark trails the eviction watermark by one batch), so
-    the replay can also explain what a live consumer dropped. Batch ids are
-    consecutive, so lagging is a shift of the batch id.
     """
 
     COLUMNS = ["partition", "offset", "batch_id", "timestamp", "category", "amount", "transaction_id"]
 
-    def __init__(
-        self, messages: DataFrame, log: DataFrame, decode, delay: str = "1 minute", late_lag: int = 0
-    ):
+    def __init__(self, messages: DataFrame, log: DataFrame, decode, delay: str = "1 minute"):
         placed = decode(assign_batches(messages, log)).select(*self.COLUMNS)
         self.placed = materialize(placed, "replay-placed")
         self.watermarks = materialize(batch_watermarks(self.placed, log, delay), "replay-watermarks")
-        late_marks = self.watermarks
-        if late_lag:
-            late_marks = self.watermarks.select(
-                (F.col("batch_id") + late_lag).alias("batch_id"), "batch_max", "watermark"
-            )
-        self.marked = mark_late(self.placed, late_marks)
+        self.marked = mark_late(self.placed, self.watermarks)
         self.delay = delay
 
     def append(self, size: str = "1 minute") -> DataFrame:

@@ -6,6 +6,9 @@ the last committed micro-batch ended and lands no record twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,27 @@ def with_trigger(
     return writer
 
 
+@contextmanager
+def current_watermark(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside drop late rows by the watermark of all earlier triggers.
+
+    By default Spark prepares for chained stateful operators and filters late
+    rows with the watermark of the trigger before, so a row can still join a
+    window that the watermark has closed. A query keeps the setting it started
+    with, also after a restart; the session gets its own value back.
+    """
+    setting = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def append_parquet(
     stream: DataFrame,
     path: str,
@@ -72,7 +96,8 @@ def console(
     )
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger, available_now).start()
+    with current_watermark(stream.sparkSession):
+        return with_trigger(writer, trigger, available_now).start()
 
 
 def show_batch(batch: DataFrame, epoch_id: int, num_rows: int) -> None:
@@ -108,7 +133,8 @@ def snapshot_per_epoch(
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
-    return with_trigger(writer, trigger, available_now).start()
+    with current_watermark(stream.sparkSession):
+        return with_trigger(writer, trigger, available_now).start()
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame:
@@ -118,13 +144,12 @@ def latest_snapshot(spark: SparkSession, out_dir: str, schema: StructType | None
     gives an empty frame.
     """
     try:
-        snaps = spark.read.parquet(out_dir)
+        newest = spark.read.parquet(out_dir).agg(F.max("epoch")).first()[0]
     except AnalysisException as err:
         if schema is not None and ("PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)):
             return spark.createDataFrame([], schema)
         raise
-    newest = snaps.agg(F.max("epoch").alias("epoch"))
-    return snaps.join(F.broadcast(newest), "epoch").drop("epoch")
+    return spark.read.parquet(f"{out_dir}/epoch={newest or 0}")
 
 
 def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
