@@ -93,34 +93,34 @@ def test_landing_survives_rerun_and_stray_files(spark, scratch):
 
 
 def test_live_dashboard_equals_batch_after_restart(spark, scratch):
-    write_batches(spark, f"{scratch}/bus", LATE_SCRIPT[:3])
+    """Five triggers over two runs, merged after every second one."""
     state, ckpt = f"{scratch}/state", f"{scratch}/ckpt"
+    assert live.live_stats(spark, state).first().total_transactions == 0
+    assert live.live_categories(spark, state).count() == live.live_top_transactions(spark, state).count() == 0
 
     def run():
         stream = decode_transactions(read_bus_stream(spark, f"{scratch}/bus", "bus-*.parquet", 1), False)
-        run_until_drained([live.live_dashboard(stream, state, ckpt, available_now=True, top_n=3)])
+        query = live.live_dashboard(stream, state, ckpt, available_now=True, top_n=3, block=2)
+        run_until_drained([query])
 
+    write_batches(spark, f"{scratch}/bus", LATE_SCRIPT[:3])
     run()
-    run()
-    assert live.merge_partials(spark, state, top_n=3) == 1
     assert live.live_stats(spark, state).first().total_transactions == 4
-    more = write_batches(spark, f"{scratch}/more", LATE_SCRIPT[3:], start_offset=4)
-    assert more
-    for name in os.listdir(f"{scratch}/more"):
+    write_batches(spark, f"{scratch}/more", LATE_SCRIPT[3:], start_offset=4)
+    for name in sorted(n for n in os.listdir(f"{scratch}/more") if n.startswith("bus-")):
         if name.endswith(".parquet"):
-            target = f"{scratch}/bus/{name.replace('bus-0000', 'bus-0003').replace('bus-0001', 'bus-0004')}"
+            target = f"{scratch}/bus/{name.replace('bus-', 'bus-1')}"
             shutil.copy(f"{scratch}/more/{name}", target)
             os.utime(target, (1_800_000_000, 1_800_000_000))
     run()
     batch = decode_transactions(read_bus(spark, f"{scratch}/bus"), False)
-    assert batch.count() == 6
+    assert sorted(os.listdir(f"{scratch}/state/total/measures")) == ["block=0", "block=1"]
     assert live.live_stats(spark, state).collect() == D.dashboard_stats(batch).collect()
     assert live.live_categories(spark, state).collect() == D.dashboard_categories(batch).collect()
-    assert live.live_top_transactions(spark, state, 3).collect() == D.dashboard_top_transactions(batch, 3).collect()
-    assert live.merge_partials(spark, state, top_n=3) == 3
-    assert live.merge_partials(spark, state, top_n=3, upto=4) == 4
-    assert live.live_stats(spark, state).collect() == D.dashboard_stats(batch).collect()
+    assert live.live_cities(spark, state).collect() == D.dashboard_cities(batch).collect()
     assert live.live_payments(spark, state).collect() == D.dashboard_payments(batch).collect()
+    assert live.live_chart_series(spark, state).collect() == D.chart_series(batch).collect()
+    assert live.live_top_transactions(spark, state, 3).collect() == D.dashboard_top_transactions(batch, 3).collect()
 
 
 @pytest.mark.parametrize("mode", ["append", "update"])
@@ -159,7 +159,3 @@ def test_alert_sink_without_rows_reads_empty(spark, scratch):
     run_until_drained([q])
     got = sinks.read_sink(spark, f"{scratch}/alerts", decoded.schema)
     assert got.count() == 0 and got.columns == decoded.columns
-
-
-def test_merging_before_any_trigger_does_nothing(spark, scratch):
-    assert live.merge_partials(spark, f"{scratch}/state") is None

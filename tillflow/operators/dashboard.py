@@ -4,11 +4,11 @@ Dashboard rules differ from the batch report on purpose: rows with a null key
 are dropped, distinct counts ignore null, empty money sums are 0, counts per
 group take only rows with a transaction id, and money is rounded half to even.
 
-Panels are computed from *measures*: per-row or pre-aggregated additive
-columns keyed by (user_id, city, category, payment_method). A batch refresh
-feeds per-row measures straight from the table; the live dashboard feeds
-per-trigger partial aggregates of the same columns. Both give the same answer
-because every measure is an exact sum.
+Panels are computed from *measures*: additive columns, per row or summed per
+single key (one row per category, per city, per payment method and per user).
+A batch panel takes per-row measures straight from the table; the refresh and
+the live dashboard take the summed ones. Both give the same answer because
+every measure is an exact sum.
 """
 
 from __future__ import annotations
@@ -49,9 +49,9 @@ def row_measures(tx: DataFrame) -> DataFrame:
     )
 
 
-def partial_measures(measures: DataFrame) -> DataFrame:
-    """Measures summed per key combination; partials of partials merge the same way."""
-    return measures.groupBy(*MEASURE_KEYS).agg(*[F.sum(c).alias(c) for c in MEASURES])
+def merge_grouped(grouped: DataFrame) -> DataFrame:
+    """Several ``grouped_measures`` of disjoint rows merged into one."""
+    return grouped.groupBy(*MEASURE_KEYS, "_gid").agg(*[F.sum(c).alias(c) for c in MEASURES])
 
 
 def _revenue(s: Column) -> Column:
@@ -129,8 +129,8 @@ def payments_panel(measures: DataFrame) -> DataFrame:
     )
 
 
-def grouped_measures(tx: DataFrame) -> DataFrame:
-    """Measures per category, per city, per payment method and per user, in one pass.
+def grouped_measures(tx: DataFrame, keys: list[str] = MEASURE_KEYS) -> DataFrame:
+    """Measures per single key (category, city, payment method, user), in one pass.
 
     One scan and one shuffle (grouping sets) feed every summary panel: the
     per-key rows give the charts, and counting the non-null keys of a set
@@ -138,46 +138,35 @@ def grouped_measures(tx: DataFrame) -> DataFrame:
     """
     return (
         row_measures(tx)
-        .groupingSets([["category"], ["city"], ["payment_method"], ["user_id"]], *MEASURE_KEYS)
+        .groupingSets([[key] for key in keys], *keys)
         .agg(*[F.sum(c).alias(c) for c in MEASURES], F.grouping_id().alias("_gid"))
     )
 
 
-def _grouping_set(grouped: DataFrame, key: str) -> DataFrame:
-    """Rows of the grouping set that groups by ``key`` alone."""
-    bit = {k: 1 << (len(MEASURE_KEYS) - 1 - i) for i, k in enumerate(MEASURE_KEYS)}
-    gid = sum(bit.values()) - bit[key]
-    return grouped.where(F.col("_gid") == gid)
+def _set_id(key: str) -> int:
+    """Grouping id of the set that groups by ``key`` alone: a bit for every other key."""
+    return sum(1 << i for i, k in enumerate(reversed(MEASURE_KEYS)) if k != key)
 
 
 def stats_from_grouped(grouped: DataFrame) -> DataFrame:
-    """The KPI row from ``grouped_measures``: one pass, no distinct aggregation."""
-    by_cat = _grouping_set(grouped, "category")
-    s, n = F.sum("amt_sum"), F.sum("amt_cnt")
-    totals = by_cat.agg(
-        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("total_transactions"),
+    """The KPI row from ``grouped_measures``: one pass, no distinct aggregation.
+
+    A key is null outside its own grouping set, so counting it counts its
+    distinct values. Totals add up the rows of the category set.
+    """
+
+    def total(measure: str) -> Column:
+        return F.sum(F.when(F.col("_gid") == _set_id("category"), F.col(measure)))
+
+    s, n = total("amt_sum"), total("amt_cnt")
+    return grouped.agg(
+        F.coalesce(total("n_rows"), F.lit(0)).cast("bigint").alias("total_transactions"),
+        F.count("user_id").alias("total_users"),
+        F.count("city").alias("total_cities"),
         F.count("category").alias("total_categories"),
         round_half_even(_revenue(s)).alias("revenue_total"),
         mean_half_even(s, n).alias("avg_amount"),
-        F.coalesce(F.sum("qty_sum"), F.lit(0)).cast("bigint").alias("total_quantity"),
-        F.lit(1).alias("_one"),
-    )
-    users = _grouping_set(grouped, "user_id").agg(
-        F.count("user_id").alias("total_users"), F.lit(1).alias("_one")
-    )
-    cities = _grouping_set(grouped, "city").agg(
-        F.count("city").alias("total_cities"), F.lit(1).alias("_one")
-    )
-    # Three global aggregates, one row each.
-    joined = totals.join(F.broadcast(users), "_one").join(F.broadcast(cities), "_one")
-    return joined.select(
-        "total_transactions",
-        "total_users",
-        "total_cities",
-        "total_categories",
-        "revenue_total",
-        "avg_amount",
-        "total_quantity",
+        F.coalesce(total("qty_sum"), F.lit(0)).cast("bigint").alias("total_quantity"),
     )
 
 
@@ -212,16 +201,12 @@ def dashboard_refresh(tx: DataFrame, top_n: int = 10) -> DataFrame:
     that small table; the top table is a separate top-k over the snapshot.
     """
     grouped = materialize(grouped_measures(tx), "refresh-measures")
-
-    def by(key: str) -> DataFrame:
-        return _grouping_set(grouped, key)
-
     top = format_top_transactions(largest_rows(tx, top_n, "position"), keep=["position"])
     return panel_records(
         stats_from_grouped(grouped),
-        numbered_categories(by("category")),
-        numbered_cities(by("city")),
-        numbered_payments(by("payment_method")),
+        numbered_categories(grouped),
+        numbered_cities(grouped),
+        numbered_payments(grouped),
         top,
     )
 
@@ -295,50 +280,53 @@ def recent_transactions(tx: DataFrame, n: int = 20) -> DataFrame:
     return format_recent(recent_rows(tx, n))
 
 
-def _series(panel: DataFrame, chart: str, label: str, sort_key: Column, with_tx: bool) -> DataFrame:
+def _chart(label: str, first: Column, exact: Column) -> Column:
+    """Aggregate: a chart's (label, revenue, transactions) elements, smallest ``first`` on top."""
     item = F.struct(
-        sort_key.alias("k"),
+        first.alias("first"),
         F.col(label).alias("label"),
-        F.col("revenue").alias("revenue"),
-        (F.col("transactions") if with_tx else F.lit(None).cast(LongType())).alias("transactions"),
-    )
-    items = panel.agg(F.sort_array(F.collect_list(item)).alias("items"))
-    transactions = (
-        F.col("items.transactions") if with_tx else F.lit(None).cast(ArrayType(LongType()))
-    )
-    return items.select(
-        F.lit(chart).alias("chart"),
-        F.col("items.label").alias("labels"),
-        F.col("items.revenue").alias("revenue"),
-        transactions.alias("transactions"),
+        round_half_even(exact).alias("revenue"),
+        F.col("n_ids").alias("transactions"),
     )
+    return F.sort_array(F.collect_list(F.when(F.col(label).isNotNull(), item))).alias(label)
 
 
-def chart_series_from(measures: DataFrame) -> DataFrame:
-    """The three charts as one row each of aligned, ordered arrays.
+def chart_series_from(grouped: DataFrame) -> DataFrame:
+    """The three charts as one row each of aligned, ordered arrays, in one pass.
 
-    Arrays hold one element per group of the panel (a handful of labels), in
-    the panel's order.
+    ``grouped`` has one row per label and chart (``grouped_measures``), so the
+    arrays hold a handful of elements. Null labels are left out.
     """
-    cat = _key_panel(measures, "category")
-    city = _key_panel(measures, "city")
-    pay = _key_panel(measures, "payment_method")
-    parts = [
-        _series(cat, "categories", "category", F.struct(-F.col("_exact"), F.col("category")), True),
-        _series(city, "cities", "city", F.struct(-F.col("_exact"), F.col("city")), False),
-        _series(
-            pay,
-            "payments",
-            "payment_method",
-            F.struct(-F.col("transactions"), F.col("payment_method")),
-            True,
-        ),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    exact = _revenue(F.col("amt_sum"))
+    charts = grouped.agg(
+        _chart("category", -exact, exact),
+        _chart("city", -exact, exact),
+        _chart("payment_method", -F.col("n_ids"), exact),
+    )
+    none = F.lit(None).cast(ArrayType(LongType()))
+
+    def row(chart: str, label: str, transactions: Column) -> Column:
+        return F.struct(
+            F.lit(chart).alias("chart"),
+            F.col(f"{label}.label").alias("labels"),
+            F.col(f"{label}.revenue").alias("revenue"),
+            transactions.alias("transactions"),
+        )
+
+    return charts.select(
+        F.inline(
+            F.array(
+                row("categories", "category", F.col("category.transactions")),
+                row("cities", "city", none),
+                row("payments", "payment_method", F.col("payment_method.transactions")),
+            )
+        )
+    )
 
 
 def chart_series(tx: DataFrame) -> DataFrame:
-    return chart_series_from(row_measures(tx))
+    """The three dashboard charts of a transaction table, from one scan."""
+    return chart_series_from(grouped_measures(tx, ["category", "city", "payment_method"]))
 
 
 def _json(cols: list[Column]) -> Column:

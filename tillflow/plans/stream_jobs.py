@@ -132,7 +132,7 @@ def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         D.largest_rows(live.live_top_rows(spark, state), 10, "position"), keep=["position"]
     )
     return D.panel_records(
-        D.stats_panel(measures),
+        D.stats_from_grouped(measures),
         D.numbered_categories(measures),
         D.numbered_cities(measures),
         D.numbered_payments(measures),

@@ -3,26 +3,30 @@
 Instead of recomputing all history on every refresh, each trigger writes
 mergeable partial results for the records it read:
 
-* ``measures/batch=<id>``: additive measures summed per (user, city,
-  category, payment method), exact decimal money;
-* ``top/batch=<id>``: that trigger's largest rows, enough to rebuild any
-  top-n up to ``top_n``.
-
-A trigger rewrites only its own folder, so a replayed trigger replaces its
-earlier output and nothing is counted twice. Readers merge all folders with
-the very panel functions the batch dashboard uses.
+* ``measures``: additive measures summed per category, per city, per payment
+  method and per user, exact decimal money;
+* ``top``: that trigger's largest rows, enough to rebuild any top-n up to
+  ``top_n``.
+
+Triggers are numbered in blocks. The first trigger of a block folds the block
+before it into a new total, so a refresh reads one total and the triggers of
+one block, however long the stream has run. A trigger rewrites only its own
+folder, so a replayed trigger replaces its earlier output and nothing is
+counted twice. Before the first trigger all panels are empty.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.operators import dashboard as D
 from tillflow.schema import TRANSACTION_SCHEMA
-from tillflow.streaming.sinks import with_trigger
+from tillflow.streaming.sinks import read_sink, with_trigger
+
+# Triggers between two merges.
+BLOCK = 100
 
 
 def live_dashboard(
@@ -32,18 +36,24 @@ def live_dashboard(
     trigger: str | None = "10 seconds",
     available_now: bool = False,
     top_n: int = 10,
+    block: int = BLOCK,
 ) -> StreamingQuery:
-    """Start the query that keeps the dashboard's partial results current."""
+    """Start the query that keeps the dashboard's partial results current.
+
+    ``block`` is the number of triggers between two merges.
+    """
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
+        number, place = divmod(batch_id, block)
+        if number and not place:
+            merge_block(batch.sparkSession, state_dir, number - 1, top_n)
         batch = batch.persist()
-        D.partial_measures(D.row_measures(batch)).write.mode("overwrite").parquet(
-            f"{state_dir}/measures/batch={batch_id}"
-        )
-        D.largest_rows(batch, top_n).write.mode("overwrite").parquet(
-            f"{state_dir}/top/batch={batch_id}"
-        )
-        batch.unpersist()
+        try:
+            folder = f"block={number}/batch={batch_id}"
+            D.largest_rows(batch, top_n).write.mode("overwrite").parquet(f"{state_dir}/top/{folder}")
+            D.grouped_measures(batch).write.mode("overwrite").parquet(f"{state_dir}/measures/{folder}")
+        finally:
+            batch.unpersist()
 
     writer = decoded.writeStream.foreachBatch(write_partials).option(
         "checkpointLocation", checkpoint
@@ -51,75 +61,49 @@ def live_dashboard(
     return with_trigger(writer, trigger, available_now).start()
 
 
-def _latest_base(spark: SparkSession, state_dir: str) -> int | None:
-    """Highest trigger id folded into a merged snapshot, or None before any merge."""
-    try:
-        bases = spark.read.parquet(f"{state_dir}/base/measures")
-    except AnalysisException:
-        return None
-    return bases.agg(F.max("upto")).first()[0]
-
-
-def _merged(
-    spark: SparkSession, state_dir: str, kind: str, schema=None, upto: int | None = None
-) -> DataFrame:
-    """The newest merged snapshot of ``kind`` plus the triggers after it (up to ``upto``)."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    done = _latest_base(spark, state_dir)
-    recent = spark.read.parquet(f"{state_dir}/{kind}")
-    cols = [c for c in recent.columns if c != "batch"]
-    keep = F.lit(True) if done is None else F.col("batch") > done
-    if upto is not None:
-        keep = keep & (F.col("batch") <= upto)
-    rows = recent.where(keep).select(*cols)
-    if done is None:
-        return rows
-    return reader.parquet(f"{state_dir}/base/{kind}/upto={done}").select(*cols).unionByName(rows)
-
-
-def merge_partials(
-    spark: SparkSession, state_dir: str, top_n: int = 10, upto: int | None = None
-) -> int | None:
-    """Fold triggers up to ``upto`` into one merged snapshot; returns the id folded to.
-
-    By default every trigger but the newest is folded: triggers run one after
-    another, so all folders below the newest are complete even while the
-    stream writes. Pass ``upto`` to fold more once the stream has stopped.
-    The snapshot goes to a new ``base/*/upto=<id>`` folder and becomes visible
-    only when complete (the measures snapshot is written last), so readers
-    see the old or the new state, never a mix. Trigger folders are kept;
-    readers skip those at or below the newest snapshot.
+def _last_merged(spark: SparkSession, state_dir: str) -> int:
+    """Number of the newest block folded into a total, -1 before any merge."""
+    merged = read_sink(spark, f"{state_dir}/merged", "block long")
+    return merged.agg(F.coalesce(F.max("block"), F.lit(-1))).first()[0]
+
+
+def merge_block(spark: SparkSession, state_dir: str, block: int, top_n: int) -> None:
+    """Fold a finished block and the total before it into the next total.
+
+    The total counts once its number is logged, after it is written, so
+    readers see the old or the new state, never a mix.
     """
-    try:
-        recent = spark.read.parquet(f"{state_dir}/measures")
-    except AnalysisException:
-        return None
-    newest = recent.agg(F.max("batch")).first()[0]
-    if newest is None:
-        return None
-    upto = newest - 1 if upto is None else min(upto, newest)
-    done = _latest_base(spark, state_dir)
-    if upto < 0 or (done is not None and upto <= done):
-        return done
-    measures = D.partial_measures(_merged(spark, state_dir, "measures", upto=upto))
-    top = D.largest_rows(_merged(spark, state_dir, "top", TRANSACTION_SCHEMA, upto), top_n)
-    top.write.mode("overwrite").parquet(f"{state_dir}/base/top/upto={upto}")
-    measures.write.mode("overwrite").parquet(f"{state_dir}/base/measures/upto={upto}")
-    return upto
+    if _last_merged(spark, state_dir) >= block:
+        return
+    top = D.largest_rows(live_top_rows(spark, state_dir), top_n)
+    top.write.mode("overwrite").parquet(f"{state_dir}/total/top/block={block}")
+    measures = live_measures(spark, state_dir)
+    measures.write.mode("overwrite").parquet(f"{state_dir}/total/measures/block={block}")
+    done = spark.range(1).select(F.lit(block).cast("long").alias("block"))
+    done.coalesce(1).write.mode("append").parquet(f"{state_dir}/merged")
+
+
+def _current(spark: SparkSession, state_dir: str, kind: str, like: DataFrame) -> DataFrame:
+    """The newest total of ``kind`` and the triggers since, with the columns of ``like``."""
+    done = _last_merged(spark, state_dir)
+    total = read_sink(spark, f"{state_dir}/total/{kind}/block={done}", like.schema)
+    recent = read_sink(spark, f"{state_dir}/{kind}/block={done + 1}", like.schema)
+    return total.unionByName(recent.select(*like.columns))
 
 
 def live_measures(spark: SparkSession, state_dir: str) -> DataFrame:
-    """All partial measures: the newest merged snapshot and later triggers."""
-    return _merged(spark, state_dir, "measures")
+    """Measures per single key over everything the stream has read."""
+    nothing = D.grouped_measures(spark.createDataFrame([], TRANSACTION_SCHEMA))
+    return D.merge_grouped(_current(spark, state_dir, "measures", nothing))
 
 
 def live_top_rows(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Candidate rows for the top table: merged snapshot and later triggers' largest rows."""
-    return _merged(spark, state_dir, "top", TRANSACTION_SCHEMA)
+    """Candidate rows for the top table."""
+    return _current(spark, state_dir, "top", spark.createDataFrame([], TRANSACTION_SCHEMA))
 
 
 def live_stats(spark: SparkSession, state_dir: str) -> DataFrame:
-    return D.stats_panel(live_measures(spark, state_dir))
+    return D.stats_from_grouped(live_measures(spark, state_dir))
 
 
 def live_categories(spark: SparkSession, state_dir: str) -> DataFrame:

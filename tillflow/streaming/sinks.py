@@ -162,7 +162,7 @@ def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFr
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_sink(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """What an append sink holds, read with the stream's schema.
 
     The sink's commit log decides which files count; a sink that never
