@@ -144,18 +144,24 @@ def cohort_retention(tx: DataFrame, period: str = "week") -> DataFrame:
     ).orderBy("cohort_start", "periods_after")
 
 
-def period_kpis(tx: DataFrame, periods: DataFrame) -> DataFrame:
-    """KPIs of each named period ``[start, end)``; ``periods`` is a small table.
+def newest_day(tx: DataFrame) -> int | None:
+    """UTC date of the latest event, in days since 1970; null without events."""
+    return tx.agg(F.unix_date(utc_date(F.max("timestamp")))).first()[0]
 
-    Columns of ``periods``: period, start, end (timestamps).
+
+def within_days(tx: DataFrame, first: int, last: int) -> DataFrame:
+    """Rows of the UTC dates ``first`` to ``last`` (days since 1970).
+
+    The bounds are literals, so the scan skips row groups outside them.
     """
-    # A handful of period rows, broadcast for the range test.
-    rows = tx.join(
-        F.broadcast(periods),
-        (F.col("timestamp") >= F.col("start")) & (F.col("timestamp") < F.col("end")),
-    )
+    start, end = (F.timestamp_seconds(F.lit(day * 86_400)) for day in (first, last + 1))
+    return tx.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+
+
+def period_kpis(period: str, rows: DataFrame) -> DataFrame:
+    """KPIs of one period's ``rows``, named ``period``; no row without rows."""
     s, n = exact_sum(), exact_count()
-    return rows.groupBy("period", "start", "end").agg(
+    return rows.groupBy(F.lit(period).alias("period")).agg(
         F.count(F.lit(1)).alias("transactions"),
         to_double(s).alias("revenue"),
         mean_of(s, n).alias("avg_amount"),
@@ -203,12 +209,11 @@ def revenue_forecast(tx: DataFrame, key: str = "category", history_days: int = 2
     by least squares. Days without sales count as zero revenue; their terms
     are added in closed form, so no key x day grid is materialized.
     """
-    daily = daily_revenue(tx, key)
-    last = daily.agg(F.max("day").alias("_last"), F.lit(1).alias("_one"))
-    # ``last`` is a global aggregate: one row.
-    windowed = daily.withColumn("_one", F.lit(1)).join(F.broadcast(last), "_one")
-    x = F.datediff("day", "_last") + F.lit(history_days - 1)
-    recent = windowed.where(x >= 0).select(key, x.alias("x"), F.col("revenue").alias("y"), "_last")
+    last = newest_day(tx) or 0
+    first = last - history_days + 1
+    daily = daily_revenue(within_days(tx, first, last), key)
+    x = F.unix_date("day") - F.lit(first)
+    recent = daily.select(key, x.alias("x"), F.col("revenue").alias("y"))
     n = float(history_days)
     sx = n * (n - 1) / 2
     sxx = (n - 1) * n * (2 * n - 1) / 6
@@ -216,15 +221,14 @@ def revenue_forecast(tx: DataFrame, key: str = "category", history_days: int = 2
     fit = recent.groupBy(key).agg(
         to_double(F.sum("y")).alias("sy"),
         to_double(F.sum(F.col("x").cast("decimal(10,0)") * F.col("y"))).alias("sxy"),
-        F.max("_last").alias("_last"),
     )
     slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
     intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)
-    fit = fit.select(key, "_last", slope.alias("slope"), intercept.alias("intercept"))
+    fit = fit.select(key, slope.alias("slope"), intercept.alias("intercept"))
     ahead = fit.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     return ahead.select(
         key,
-        F.date_add("_last", F.col("h")).alias("forecast_date"),
+        F.date_from_unix_date(F.lit(last) + F.col("h")).alias("forecast_date"),
         (F.col("intercept") + F.col("slope") * (F.lit(history_days - 1) + F.col("h"))).alias(
             "forecast_revenue"
         ),

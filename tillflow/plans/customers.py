@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow.operators import customers as C
 from tillflow.plans.tables import landed
@@ -26,36 +25,21 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_comparison(
     spark: SparkSession,
     data_dir: str,
-    base: tuple[dt.datetime, dt.datetime] | None = None,
-    other: tuple[dt.datetime, dt.datetime] | None = None,
+    base: tuple[dt.date, dt.date] | None = None,
+    other: tuple[dt.date, dt.date] | None = None,
 ) -> DataFrame:
-    """KPIs of two periods side by side; by default the table's last 7 days
-    against the 7 days before them."""
+    """KPIs of two periods side by side, each from its first to its last UTC date.
+
+    By default the table's last 7 days against the 7 days before them.
+    """
     tx = landed(spark, data_dir)
     if base and other:
-        periods = spark.createDataFrame(
-            [("base", *base), ("other", *other)], "period string, start timestamp, `end` timestamp"
-        )
+        days = [[(day - dt.date(1970, 1, 1)).days for day in period] for period in (base, other)]
     else:
-        last = tx.agg(F.date_trunc("day", F.max("timestamp")).alias("d"))
-        day = F.expr("INTERVAL 1 DAY")
-        periods = last.select(
-            F.explode(
-                F.array(
-                    F.struct(
-                        F.lit("base").alias("period"),
-                        (F.col("d") - 13 * day).alias("start"),
-                        (F.col("d") - 6 * day).alias("end"),
-                    ),
-                    F.struct(
-                        F.lit("other").alias("period"),
-                        (F.col("d") - 6 * day).alias("start"),
-                        (F.col("d") + day).alias("end"),
-                    ),
-                )
-            ).alias("p")
-        ).select("p.*")
-    return C.compare_periods(C.period_kpis(tx, periods), "base", "other")
+        last = C.newest_day(tx) or 0
+        days = [(last - 13, last - 7), (last - 6, last)]
+    kpis = [C.period_kpis(name, C.within_days(tx, *period)) for name, period in zip(("base", "other"), days)]
+    return C.compare_periods(kpis[0].unionByName(kpis[1]), "base", "other")
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

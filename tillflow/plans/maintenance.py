@@ -2,21 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow.plans.tables import LANDED, landed, table_path
-from tillflow.session import configure_session, new_work_dir
-from tillflow.schema import TRANSACTION_SCHEMA
-from tillflow.sources.landed import read_transactions
-
-# Aim for files of about this many bytes after compaction.
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+from tillflow.sources import compacted
 
 
 def read_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,72 +13,7 @@ def read_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed(spark, data_dir)
 
 
-def _folder_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes of the Parquet files under ``path`` (file contents are not read)."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-    )
-    return int(files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
-
-
-def compact(
-    spark: SparkSession, source: str, target: str, target_file_bytes: int = TARGET_FILE_BYTES
-) -> DataFrame:
-    """Rewrite the landed rows of ``source`` into few large files under ``target``.
-
-    Rows are copied unchanged (duplicates and nulls kept); ``target`` must not
-    exist yet.
-    """
-    configure_session(spark)
-    rows = read_transactions(spark, source)
-    size = _folder_bytes(spark, source)
-    files = max(1, math.ceil(size / target_file_bytes))
-    rows.repartition(files).write.mode("errorifexists").parquet(target)
-    return read_transactions(spark, target)
-
-
-def publish_version(spark: SparkSession, root: str, source: str, target_file_bytes: int = TARGET_FILE_BYTES) -> str:
-    """Compact ``source`` into a new version under ``root`` and make it current.
-
-    The version folder is written completely first; only then is one row
-    appended to ``root/_versions``. Readers follow the newest logged version,
-    so they see the previous file set or the new one, never a mix, and the
-    landing stream keeps appending to ``source`` meanwhile.
-    """
-    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    path = f"{root.rstrip('/')}/v={version}"
-    compact(spark, source, path, target_file_bytes)
-    entry = spark.createDataFrame(
-        [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        "version string, path string, created timestamp",
-    )
-    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_versions")
-    return path
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest published version under ``root`` (None before the first)."""
-    try:
-        log = spark.read.parquet(f"{root.rstrip('/')}/_versions")
-    except AnalysisException:
-        return None
-    newest = log.orderBy(F.col("version").desc()).limit(1).collect()
-    return newest[0].path if newest else None
-
-
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The landed rows of the current compacted version (no rows before the first)."""
-    path = current_version(spark, root)
-    if path is None:
-        return spark.createDataFrame([], TRANSACTION_SCHEMA)
-    return read_transactions(spark, path)
-
-
 def compact_landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the landed table of a data folder into a new current version."""
-    root = new_work_dir(spark, "compacted")
-    publish_version(spark, root, table_path(data_dir, LANDED))
-    return read_current(spark, root)
+    """Compact what landed since the last time; return the table as all batch jobs now read it."""
+    compacted.compact_landed(spark, table_path(data_dir, LANDED))
+    return landed(spark, data_dir)

@@ -195,8 +195,8 @@ def write_report(report: DataFrame, path: str) -> None:
     report.coalesce(1).write.mode("errorifexists").text(path)
 
 
-def run_analysis(tx: DataFrame, generated_at: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """Every batch-report output of one table, in report order."""
+def run_analysis(tx: DataFrame) -> dict[str, DataFrame]:
+    """Breakdowns and top lists of one table, in report order."""
     return {
         "overview_counts": B.overview_counts(tx),
         "global_stats": B.global_stats(tx),
@@ -205,7 +205,6 @@ def run_analysis(tx: DataFrame, generated_at: dt.datetime | None = None) -> dict
         "payment_breakdown": B.payment_breakdown(tx),
         "top_users": B.top_users(tx),
         "top_transactions": B.top_transactions(tx),
-        "report": report_markdown(tx, generated_at),
     }
 
 
@@ -223,21 +222,19 @@ def batch_report(
     hold earlier outputs; nothing existing is replaced. An absent or empty
     folder is reported as no data and returns no row.
     """
-    from tillflow.sources.landed import has_data, read_transactions
+    from tillflow.sources.compacted import read_landed
+    from tillflow.sources.landed import has_data
 
     stamp = generated_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if not has_data(spark, landed_path):
-        empty = report_summary(spark.createDataFrame([], read_transactions(spark, landed_path).schema))
+        empty = report_summary(spark.createDataFrame([], read_landed(spark, landed_path).schema))
         return empty.withColumn("report", F.lit(None).cast("string")).limit(0)
-    tx = read_transactions(spark, landed_path).persist()
-    outputs = run_analysis(tx, stamp)
-    for name, df in outputs.items():
-        if name == "report":
-            write_report(df, f"{out_dir}/report")
-        else:
-            df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-    summary = report_summary(tx)
-    with_text = summary.select("*", markdown_column(stamp).alias("report"))
+    # One listing of the files serves all outputs; each reads only its columns.
+    tx = read_landed(spark, landed_path)
+    for name, df in run_analysis(tx).items():
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    with_text = report_summary(tx).select("*", markdown_column(stamp).alias("report"))
     with_text.write.mode("errorifexists").parquet(f"{out_dir}/summary")
-    tx.unpersist()
-    return spark.read.parquet(f"{out_dir}/summary")
+    summary = spark.read.parquet(f"{out_dir}/summary")
+    write_report(summary.select("report"), f"{out_dir}/report")
+    return summary

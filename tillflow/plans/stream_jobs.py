@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import dashboard as D
-from tillflow.plans.tables import BUS, offset_log, table_path
+from tillflow.plans.tables import BUS, bus, offset_log, table_path
 from tillflow.schema import TRANSACTION_SCHEMA
 from tillflow.session import configure_session, new_work_dir
 from tillflow.sources.bus import decode_transactions, read_bus_stream
 from tillflow.sources.landed import read_transactions
-from tillflow.sources.offset_log import resume_points
 from tillflow.streaming import alerts, live, resume, sinks
 from tillflow.streaming.ingest import PipelineConfig, run_until_drained, start_pipeline
 from tillflow.streaming.users import distinct_users_per_hour
@@ -87,12 +86,12 @@ def stream_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFram
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart from the offset log; return what the restarted consumer landed."""
     work = new_work_dir(spark, "resume_ingest")
-    points = resume_points(offset_log(spark, data_dir))
+    log = offset_log(spark, data_dir)
     q = resume.resume_ingest(
-        _bus_stream(spark, data_dir), points, f"{work}/landed", f"{work}/checkpoint", available_now=True
+        bus(spark, data_dir), _bus_stream(spark, data_dir), log, work, f"{work}/checkpoint", available_now=True
     )
     run_until_drained([q])
-    return read_transactions(spark, f"{work}/landed")
+    return resume.committed_rows(spark, work, resume.first_open_batch(log))
 
 
 def _live_state(spark: SparkSession, data_dir: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.session import configure_session
 from tillflow.sources.bus import decode_transactions, read_bus
-from tillflow.sources.landed import read_transactions
+from tillflow.sources.compacted import read_landed
 from tillflow.sources.offset_log import read_offset_log
 
 LANDED = "transactions.parquet"
@@ -19,9 +19,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed transaction table of a data folder, in a UTC session."""
+    """The landed transaction table of a data folder, compacted files included, in a UTC session."""
     configure_session(spark)
-    return read_transactions(spark, table_path(data_dir, LANDED))
+    return read_landed(spark, table_path(data_dir, LANDED))
 
 
 def bus(spark: SparkSession, data_dir: str) -> DataFrame:

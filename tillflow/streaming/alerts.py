@@ -34,11 +34,16 @@ def land_by_event_date(
     checkpoint: str,
     trigger: str | None = "30 seconds",
     available_now: bool = False,
+    files_per_date: int = 4,
 ) -> StreamingQuery:
     """Land decoded records in one sub-folder per event date, null dates in their own.
 
-    Daily jobs then read only their days through partition pruning.
+    Daily jobs then read only their days through partition pruning. Each trigger
+    writes at most ``files_per_date`` files a date, so a busy date is split over
+    as many tasks.
     """
+    dated = with_event_date(decoded)
+    part = F.pmod(F.xxhash64("transaction_id", "user_id", "timestamp"), F.lit(files_per_date))
     return sinks.append_parquet(
-        with_event_date(decoded), path, checkpoint, trigger, available_now, ["event_date"]
+        dated.repartition("event_date", part), path, checkpoint, trigger, available_now, ["event_date"]
     )
