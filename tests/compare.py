@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("transactions", "tx_messages", "offset_log")
+TABLES = ("transactions", "tx_messages", "offset_log", "events")
 
 
 def duck(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

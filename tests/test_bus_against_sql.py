@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import diff, duck
+from tillflow.plans import batch_jobs
 from tillflow.plans import batch_sql as BS
 from tillflow.plans import bus_jobs as BJ
 from tillflow.plans import bus_sql as S
@@ -19,6 +20,9 @@ CASES = [
     (BJ.stream_windowed_revenue_append, S.STREAM_WINDOWED_REVENUE_APPEND_SQL),
     (BJ.stream_windowed_revenue_update, S.STREAM_WINDOWED_REVENUE_UPDATE_SQL),
     (BJ.late_row_audit, S.LATE_ROW_AUDIT_SQL),
+    (BJ.ingest_audit, S.INGEST_AUDIT_SQL),
+    (SJ.curated_ingest, S.CURATED_INGEST_SQL),
+    (batch_jobs.conversion_funnel, BS.CONVERSION_FUNNEL_SQL),
     (SJ.stream_ingest, S.STREAM_INGEST_SQL),
     (SJ.stream_windowed_revenue, S.STREAM_WINDOWED_REVENUE_SQL),
     (SJ.high_ticket_alerts, S.HIGH_TICKET_ALERTS_SQL),

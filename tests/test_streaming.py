@@ -9,12 +9,12 @@ import shutil
 
 import pytest
 
-from tests.streams import LATE_SCRIPT, TOPIC, at, write_batches
+from tests.streams import LATE_SCRIPT, TOPIC, at, record, write_batches
 from tillflow.operators import dashboard as D
 from tillflow.operators import replay as RP
 from tillflow.sources.bus import decode_transactions, read_bus, read_bus_stream
 from tillflow.sources.landed import read_transactions
-from tillflow.streaming import live, sinks
+from tillflow.streaming import curated, live, sinks
 from tillflow.streaming.ingest import land_transactions, run_until_drained
 from tillflow.streaming.windowed import windowed_revenue_stream
 
@@ -159,3 +159,18 @@ def test_alert_sink_without_rows_reads_empty(spark, scratch):
     run_until_drained([q])
     got = sinks.read_sink(spark, f"{scratch}/alerts", decoded.schema)
     assert got.count() == 0 and got.columns == decoded.columns
+
+
+def test_curated_table_and_quarantine_hold_every_record(spark, scratch):
+    """A retry with another amount replaces the row, also after a restart."""
+    first, later, broken = record("a", at(0, 1), 10), record("a", at(0, 1), 12), "heartbeat"
+    write_batches(spark, f"{scratch}/bus", [[first, record("b", at(0, 2), 5), broken], [later, record("c", None, 1)]])
+    for _ in range(2):
+        stream = read_bus_stream(spark, f"{scratch}/bus", "bus-*.parquet", 1)
+        run_until_drained(curated.curated_ingest(stream, scratch, f"{scratch}/ckpt", available_now=True))
+        rows = sinks.latest_per_key(spark, f"{scratch}/curated", ["transaction_id"]).collect()
+        assert sorted((r.transaction_id, r.amount, r.versions, r.offset) for r in rows) == [
+            ("a", 12.0, 2, 3), ("b", 5.0, 1, 1)
+        ]
+        aside = spark.read.parquet(f"{scratch}/quarantine").collect()
+        assert sorted((r.offset, r.reason) for r in aside) == [(2, "no transaction id"), (4, "no event time")]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.eventtime import HOUR_MICROS, MINUTE_MICROS, floor_time
+from tillflow.schema import TRANSACTION_FIELDS
 
 
 def ingest_rate(messages: DataFrame) -> DataFrame:
@@ -45,6 +46,37 @@ def ingest_latency_quantiles(decoded: DataFrame, accuracy: int = 1_000) -> DataF
     )
 
 
+def ingest_audit(read: DataFrame, log: DataFrame) -> DataFrame:
+    """Per logged batch: records planned, found, lost and broken, and their waiting time.
+
+    ``read`` holds the decoded records with ``bus_batch_id``, ``bus_trigger_time``
+    and ``bus_timestamp``; ``log`` the planned offsets. Waits are in seconds.
+    """
+    wait = F.unix_micros("bus_trigger_time") - F.unix_micros("bus_timestamp")
+    broken = F.coalesce(*[F.col(c).cast("string") for c in TRANSACTION_FIELDS]).isNull()
+    found = read.groupBy(F.col("bus_batch_id").alias("batch_id")).agg(
+        F.count(F.lit(1)).alias("found"),
+        F.count_if(broken).alias("broken"),
+        (F.sum(wait) / (F.count(F.lit(1)) * F.lit(1e6))).alias("mean_wait_s"),
+        (F.max(wait) / F.lit(1e6)).alias("max_wait_s"),
+    )
+    planned = log.groupBy("batch_id").agg(
+        F.min("committed").alias("committed"),
+        F.sum(F.col("end_offset") - F.col("start_offset")).alias("planned_records"),
+    )
+    records = F.coalesce("found", F.lit(0))
+    return planned.join(found, "batch_id", "left").select(
+        "batch_id",
+        "committed",
+        "planned_records",
+        records.alias("records"),
+        (F.col("planned_records") - records).alias("lost_records"),
+        F.coalesce("broken", F.lit(0)).alias("broken_records"),
+        "mean_wait_s",
+        "max_wait_s",
+    )
+
+
 def duplicate_transactions(decoded: DataFrame) -> DataFrame:
     """Transaction ids carried by more than one bus record: producer retries.
 

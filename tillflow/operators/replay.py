@@ -36,12 +36,12 @@ def _block_size(mean_span: float | None) -> int:
 
 
 def assign_batches(messages: DataFrame, log: DataFrame) -> DataFrame:
-    """Messages read by a logged batch, each with that batch's ``batch_id``.
+    """Messages read by a logged batch, each with its ``batch_id`` and ``trigger_time``.
 
     Records outside every logged range are dropped; repeated rows stay.
     """
     ranges = log.where(F.col("end_offset") > F.col("start_offset")).select(
-        "batch_id", "topic", "partition", "start_offset", "end_offset"
+        "batch_id", "topic", "partition", "start_offset", "end_offset", "trigger_time"
     )
     span = ranges.agg(F.avg(F.col("end_offset") - F.col("start_offset"))).first()[0]
     block = _block_size(span)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import breakdowns as B
 from tillflow.operators import dashboard as D
+from tillflow.operators import funnel
 from tillflow.operators import insights as I
 from tillflow.operators import windows as W
 from tillflow.plans import report as R
-from tillflow.plans.tables import landed
-from tillflow.session import new_work_dir
+from tillflow.plans.tables import LANDED, landed, table_path
+from tillflow.session import configure_session, new_work_dir
 
 
 def overview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,10 +154,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_report(spark: SparkSession, data_dir: str, generated_at: dt.datetime | None = None) -> DataFrame:
     """The full batch analysis: writes every output and the report, returns summary + text."""
-    from tillflow.plans.tables import LANDED, table_path
-    from tillflow.session import new_work_dir
-
-    landed(spark, data_dir)
+    configure_session(spark)
     out = new_work_dir(spark, "batch_report")
     return R.batch_report(spark, table_path(data_dir, LANDED), out, generated_at)
 
@@ -166,3 +164,10 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillflow.operators.quality import label_variants as variants
 
     return variants(landed(spark, data_dir))
+
+
+def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: visitors who viewed, went on to click and went on to buy."""
+    configure_session(spark)
+    events = spark.read.parquet(table_path(data_dir, "events.parquet"))
+    return funnel.conversion_funnel(events)

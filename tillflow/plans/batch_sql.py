@@ -452,3 +452,21 @@ ranked AS (
   FROM keyed)
 SELECT "column", canonical, spelling, rows, spellings FROM ranked WHERE spellings > 1
 """
+
+CONVERSION_FUNNEL_SQL = """
+WITH known AS (
+  SELECT CAST(ts AS DATE) AS event_date, user_id, event_type, ts FROM events
+  WHERE ts IS NOT NULL AND user_id IS NOT NULL),
+steps AS (
+  SELECT v.event_date, v.user_id, c.user_id AS clicked, p.user_id AS bought
+  FROM (SELECT * FROM known WHERE event_type = 'view') v
+  LEFT JOIN (SELECT * FROM known WHERE event_type = 'click') c
+    ON c.event_date = v.event_date AND c.user_id = v.user_id AND c.ts > v.ts
+  LEFT JOIN (SELECT * FROM known WHERE event_type = 'purchase') p
+    ON p.event_date = c.event_date AND p.user_id = c.user_id AND p.ts > c.ts),
+counted AS (
+  SELECT event_date, COUNT(DISTINCT user_id) AS viewers, COUNT(DISTINCT clicked) AS clickers,
+         COUNT(DISTINCT bought) AS buyers
+  FROM steps GROUP BY event_date)
+SELECT *, clickers / viewers AS click_rate, buyers / viewers AS conversion_rate FROM counted
+"""

@@ -68,6 +68,14 @@ def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir).late_rows()
 
 
+def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every logged micro-batch read, lost and found broken, and how long records waited."""
+    log = offset_log(spark, data_dir)
+    read = RP.assign_batches(bus(spark, data_dir), log)
+    decoded = decode_transactions(read, keep_position=False, carry=("batch_id", "trigger_time", "timestamp"))
+    return M.ingest_audit(decoded, log)
+
+
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids sent more than once on the bus, with how the copies differ."""
     decoded = decode_transactions(bus(spark, data_dir), keep_position=False, carry=("timestamp", "value"))

@@ -207,3 +207,34 @@ flagged AS (
   FROM decoded)
 SELECT * FROM flagged WHERE len(reasons) > 0
 """
+
+INGEST_AUDIT_SQL = f"""WITH {_DECODED},
+found AS (
+  SELECT l.batch_id, COUNT(*) AS records,
+         COUNT(CASE WHEN COALESCE(transaction_id, user_id, city, category, CAST(amount AS VARCHAR),
+                                  CAST(quantity AS VARCHAR), payment_method, CAST("timestamp" AS VARCHAR))
+                         IS NULL THEN 1 END) AS broken,
+         SUM(epoch_us(l.trigger_time) - epoch_us(d.bus_time)) AS waited,
+         MAX(epoch_us(l.trigger_time) - epoch_us(d.bus_time)) AS longest
+  FROM decoded d JOIN offset_log l ON d.topic = l.topic AND d.partition = l.partition
+   AND d."offset" >= l.start_offset AND d."offset" < l.end_offset
+  GROUP BY l.batch_id),
+planned AS (
+  SELECT batch_id, BOOL_AND(committed) AS committed,
+         CAST(SUM(end_offset - start_offset) AS BIGINT) AS planned_records
+  FROM offset_log GROUP BY batch_id)
+SELECT p.batch_id, p.committed, p.planned_records, COALESCE(records, 0) AS records,
+       p.planned_records - COALESCE(records, 0) AS lost_records, COALESCE(broken, 0) AS broken_records,
+       CAST(waited AS DOUBLE) / (records * 1e6) AS mean_wait_s, longest / 1e6 AS max_wait_s
+FROM planned p LEFT JOIN found f ON p.batch_id = f.batch_id
+"""
+
+CURATED_INGEST_SQL = f"""WITH {_DECODED},
+ranked AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY transaction_id) AS versions,
+         ROW_NUMBER() OVER (PARTITION BY transaction_id
+                            ORDER BY bus_time DESC, partition DESC, "offset" DESC) AS place
+  FROM decoded
+  WHERE transaction_id IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount) AND "timestamp" IS NOT NULL)
+SELECT partition, "offset", {_FIELDS}, versions FROM ranked WHERE place = 1
+"""

@@ -16,7 +16,7 @@ from tillflow.schema import TRANSACTION_SCHEMA
 from tillflow.session import configure_session, new_work_dir
 from tillflow.sources.bus import decode_transactions, read_bus_stream
 from tillflow.sources.landed import read_transactions
-from tillflow.streaming import alerts, live, resume, sinks
+from tillflow.streaming import alerts, curated, live, resume, sinks
 from tillflow.streaming.ingest import PipelineConfig, run_until_drained, start_pipeline
 from tillflow.streaming.users import distinct_users_per_hour
 from tillflow.streaming.windowed import windowed_revenue_stream
@@ -94,6 +94,15 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return resume.committed_rows(spark, work, resume.first_open_batch(log))
 
 
+def curated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per transaction on the bus, after draining it; the rest is quarantined."""
+    work = new_work_dir(spark, "curated_ingest")
+    messages = _bus_stream(spark, data_dir)
+    run_until_drained(curated.curated_ingest(messages, work, f"{work}/checkpoint", available_now=True))
+    columns = ["partition", "offset", *TRANSACTION_SCHEMA.fieldNames(), "versions"]
+    return sinks.latest_per_key(spark, f"{work}/curated", ["transaction_id"]).select(*columns)
+
+
 def _live_state(spark: SparkSession, data_dir: str) -> str:
     work = new_work_dir(spark, "live_dashboard")
     q = live.live_dashboard(
