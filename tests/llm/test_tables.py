@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,6 +141,27 @@ def test_linked_vectors_equal_all_pairs(spark):
     assert vector_links.link_vectors(rows.limit(0), "vec_id", "embedding", 0.9).count() == 0
 
 
+def test_rare_pairs_of_a_large_table_are_linked(spark):
+    rng = np.random.default_rng(3)
+    units = rng.normal(size=(20_000, 64))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    turn = rng.normal(size=(100, 64))
+    turn -= (turn * units[:100]).sum(1)[:, None] * units[:100]
+    turn /= np.linalg.norm(turn, axis=1)[:, None]
+    units[-100:] = 0.92 * units[:100] + math.sqrt(1 - 0.92**2) * turn
+    rows = spark.createDataFrame(pd.DataFrame({"k": range(len(units)), "v": units.tolist()}))
+    found = vector_links.link_vectors(rows, "k", "v", 0.9).where("n_links > 0").toPandas()
+    assert len(found) >= 2 * 99 and (found.n_links == 1).all()
+    assert (found.component == found.k % (len(units) - 100)).all()
+
+
+def test_members_of_a_large_meeting_all_meet():
+    units = np.eye(700, dtype=np.float32)
+    units[699] = units[0]
+    a, b, _ = vector_links.introduce(np.arange(700), units, np.full(700, 2.0), np.zeros(700), 0.4, 8)
+    assert sorted(zip(a, b)) == [(0, 699), (699, 0)]
+
+
 def test_rotation_keeps_lengths():
     units = np.random.default_rng(1).normal(size=(10, 20))
     turned = vectors.rotate(units, 3)

@@ -3,10 +3,11 @@
 Vectors so close that any two of them must be linked are first condensed into
 one class, by the triangle inequality for angles, so groups of copies cost one
 row each instead of all their pairs. The class leaders start with neighbours from
-common hash cells. Then every leader introduces its neighbours to each other,
-round by round, until an audit against all leaders finds the links complete. A
-neighbour list keeps its nearest few and grows by every neighbour close enough
-to matter, so it never fills up.
+common hash cells, in so many tables that even a pair without other neighbours
+shares a cell. Then every leader introduces its neighbours to each other, round by
+round, until an audit against all leaders finds the links complete. A neighbour
+list keeps its nearest few and every neighbour close enough to matter; when a
+round finds nothing new too early, lists get longer and more tables are compared.
 """
 
 from __future__ import annotations
@@ -24,17 +25,20 @@ from tillflow.llm.components import connected_components
 from tillflow.llm.vectors import axes, unit_vectors, unpack
 from tillflow.session import materialize
 
-# Nearest neighbours every list keeps, however far they are.
+# Nearest neighbours every list keeps at first, however far they are.
 NEIGHBOURS = 8
-# Hash tables that supply the first neighbours, and leaders per cell aimed at.
-TABLES = 4
-CELL_ROWS = 64
+# Hash tables that supply those, and leaders per cell aimed at.
+TABLES = 2
+CELL_ROWS = 1024
 # Neighbours one leader introduces to each other at a time.
 MEETING = 256
 # Rows handled by one task.
 BLOCK_ROWS = 50_000
-# Leaders whose links are audited against all leaders, and the share to be found.
+# Leaders whose links are first audited against all leaders, the links an audit
+# must see, the comparisons it may take for that, and the share to be found.
 AUDITED = 256
+AUDIT_LINKS = 200
+AUDIT_PAIRS = 4_000_000_000
 RECALL = 0.99
 # Slack for angles computed from rounded numbers.
 _SLACK = 1e-5
@@ -64,18 +68,24 @@ def introduce(
     Keeps for each vector its ``count`` nearest if they beat its present list,
     and every other vector within ``limit`` plus both class radii.
     """
-    cosine = units @ units.T
-    matter = cosine >= np.cos(np.minimum(limit + radius[:, None] + radius + _SLACK, math.pi))
-    np.fill_diagonal(cosine, -2.0)
-    np.fill_diagonal(matter, False)
-    least = floor
-    if len(ids) > count:
-        least = np.maximum(floor, np.partition(cosine, -count, 1)[:, -count] - 1e-7)
-    a, b = np.nonzero(matter | (cosine > least[:, None]) & (cosine > -2.0))
-    return ids[a], ids[b], cosine[a, b]
-
-
-def _meet(members: DataFrame, nodes: DataFrame, limit: float, rows: int) -> DataFrame:
+    found = []
+    widest = math.cos(min(limit + 2 * radius.max(initial=0.0) + _SLACK, math.pi))
+    for start in range(0, len(ids), MEETING):
+        cosine = units[start : start + MEETING] @ units.T
+        own = np.arange(len(cosine))
+        cosine[own, start + own] = -2.0
+        least = floor[start : start + MEETING]
+        if len(ids) > count and least.min() < 1:
+            least = np.maximum(least, np.partition(cosine, -count, 1)[:, -count] - 1e-7)
+        a, b = np.nonzero(cosine >= np.minimum(least, widest)[:, None])
+        score, a_row = cosine[a, b], start + a
+        matter = score >= np.cos(np.minimum(limit + radius[a_row] + radius[b] + _SLACK, math.pi))
+        kept = (matter | (score > least[a])) & (score > -2.0)
+        found.append((ids[a_row[kept]], ids[b[kept]], score[kept]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _meet(members: DataFrame, nodes: DataFrame, limit: float, rows: int, count: int) -> DataFrame:
     """Neighbours found when the members of every meeting compare themselves."""
     blocks = max(1, -(-rows // BLOCK_ROWS))
     guests = members.join(nodes, "id").withColumn("block", F.pmod(F.xxhash64("meeting"), F.lit(blocks)))
@@ -85,12 +95,10 @@ def _meet(members: DataFrame, nodes: DataFrame, limit: float, rows: int) -> Data
         ids, radius = block["id"].to_numpy(), block["radius"].to_numpy()
         floor, units = block["floor"].to_numpy(), _single(block["unit"])
         ends = np.flatnonzero(np.diff(block["meeting"].to_numpy())) + 1
-        found = []
-        for at in np.split(np.arange(len(ids)), ends):
-            for part in np.array_split(at, -(-len(at) // MEETING)):
-                found.append(
-                    introduce(ids[part], units[part], floor[part], radius[part], limit, NEIGHBOURS)
-                )
+        found = [
+            introduce(ids[at], units[at], floor[at], radius[at], limit, count)
+            for at in np.split(np.arange(len(ids)), ends)
+        ]
         a, b, score = map(np.concatenate, zip(*found))
         return pd.DataFrame({"id": a, "other": b, "score": score}).drop_duplicates(["id", "other"])
 
@@ -106,8 +114,8 @@ def _bound(limit: float, *radii: Column) -> Column:
     return F.cos(F.least(sum(radii, F.lit(limit + _SLACK)), F.lit(math.pi)))
 
 
-def _shorten(found: DataFrame, nodes: DataFrame, limit: float) -> DataFrame:
-    """Neighbour lists: the nearest few, and all that may hold links."""
+def _shorten(found: DataFrame, nodes: DataFrame, limit: float, count: int) -> DataFrame:
+    """Neighbour lists: the ``count`` nearest, and all that may hold links."""
     radii = nodes.select("id", "radius")
     links = found.groupBy("id", "other").agg(F.max("score").alias("score"))
     links = links.join(radii, "id").join(
@@ -117,29 +125,58 @@ def _shorten(found: DataFrame, nodes: DataFrame, limit: float) -> DataFrame:
     order = Window.partitionBy("id").orderBy(F.desc("score"), "other")
     links = links.select("id", "other", "score", matter.alias("matter"))
     links = links.withColumn("rank", F.row_number().over(order))
-    return materialize(links.where(F.col("matter") | (F.col("rank") <= NEIGHBOURS)), "neighbours")
+    return materialize(links.where(F.col("matter") | (F.col("rank") <= count)), "neighbours")
+
+
+def hash_cells(units: np.ndarray, table: int, cells: int) -> np.ndarray:
+    """The cell of each vector in one of many hash tables of ``cells`` cells."""
+    found, room, turn = np.zeros(len(units), np.int64), 1, 0
+    while room < cells:
+        # Three rotations a table are enough for more cells than a table can need.
+        axis = axes(units, 3 * table + turn)[:, 0]
+        wide = 2 << (units.shape[1] - 1).bit_length()
+        found, room, turn = found * wide + axis, room * wide, turn + 1
+        if turn == 3:
+            break
+    return found % cells
+
 
+def tables_needed(width: int, limit: float, cells: int) -> int:
+    """Tables in which vectors ``limit`` apart share a cell at least once, with chance ``RECALL``."""
+    rng = np.random.default_rng(width)
+    one, turn = rng.normal(size=(2, 2000, width))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    turn -= (turn * one).sum(1)[:, None] * one
+    turn /= np.maximum(np.linalg.norm(turn, axis=1), 1e-300)[:, None]
+    two = math.cos(limit) * one + math.sin(limit) * turn
+    shared = np.mean([hash_cells(one, t, cells) == hash_cells(two, t, cells) for t in range(4)])
+    return 1 if shared == 1 else math.ceil(math.log(1 - RECALL) / math.log1p(-max(shared, 1e-3)))
 
-def _first_lists(nodes: DataFrame, limit: float, rows: int) -> DataFrame:
-    """Neighbours from common hash cells of about ``CELL_ROWS`` leaders."""
+
+def _cell_mates(
+    members: DataFrame, nodes: DataFrame, limit: float, cells: int, tables: range, count: int
+) -> DataFrame:
+    """Neighbours among the leaders whose classes share a cell in one of the tables.
+
+    Cells hold every member, so classes meet wherever two of their members do. The
+    first ``TABLES`` tables also give each leader its nearest few, all others only
+    neighbours that may hold links.
+    """
 
     @F.pandas_udf("array<long>")
-    def cells(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def places(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for packed in batches:
-            units, found = _single(packed), []
-            for table in range(TABLES):
-                one, two, three = (axes(units, 3 * table + k)[:, 0].astype("int64") for k in range(3))
-                wide = 4 * units.shape[1]
-                split = max(1, -(-rows // (2 * units.shape[1] * CELL_ROWS)))
-                found.append((table * wide + one) * split + (two * wide + three) % split)
+            units = unpack(packed)
+            found = [hash_cells(units, t, cells) + t * cells for t in tables]
             yield pd.Series(list(np.stack(found, 1)))
 
-    # Cells of different tables may share a number; they then meet together.
-    members = nodes.select("id", F.explode(cells("unit")).alias("meeting"))
-    return _shorten(_meet(members, nodes.withColumn("floor", F.lit(-1.0)), limit, rows * TABLES), nodes, limit)
+    guests = members.select(F.col("leader").alias("id"), F.explode(places("unit")).alias("meeting")).distinct()
+    floor = F.when(F.col("meeting") < (tables.start + TABLES) * cells, -1.0).otherwise(2.0)
+    rows = nodes.count() * len(tables)
+    return _meet(guests.withColumn("floor", floor), nodes, limit, rows, count)
 
 
-def _next_lists(lists: DataFrame, nodes: DataFrame, limit: float) -> DataFrame:
+def _next_lists(lists: DataFrame, nodes: DataFrame, limit: float, count: int) -> DataFrame:
     """One round: every leader introduces its neighbours, and those who list it."""
     both = lists.select(F.col("id").alias("meeting"), F.col("other").alias("id")).union(
         lists.select(F.col("other").alias("meeting"), "id")
@@ -150,30 +187,51 @@ def _next_lists(lists: DataFrame, nodes: DataFrame, limit: float) -> DataFrame:
     members = both.withColumn("seat", F.floor(seat / MEETING)).select(
         "id", F.xxhash64("meeting", "seat").alias("meeting")
     )
-    floors = lists.where(F.col("rank") == NEIGHBOURS).select("id", F.col("score").alias("floor"))
+    floors = lists.where(F.col("rank") == count).select("id", F.col("score").alias("floor"))
     nodes_now = nodes.join(floors, "id", "left").fillna(-1.0, ["floor"])
-    found = _meet(members, nodes_now, limit, 2 * lists.count())
-    return _shorten(lists.select("id", "other", "score").union(found), nodes, limit)
+    found = _meet(members, nodes_now, limit, 2 * lists.count(), count)
+    return _shorten(lists.select("id", "other", "score").union(found), nodes, limit, count)
+
 
+def audit(lists: DataFrame, nodes: DataFrame, limit: float) -> float | None:
+    """Share of a sample's possible links, found by comparing it with all leaders, that are listed.
 
-def audit(lists: DataFrame, nodes: DataFrame, limit: float) -> float:
-    """Share of a sample's possible links, found by comparing it with all leaders, that are listed."""
-    sample = nodes.orderBy(F.xxhash64("id"), "id").limit(AUDITED).toPandas()
+    The sample grows until it has ``AUDIT_LINKS`` links, holds all leaders or takes
+    ``AUDIT_PAIRS`` comparisons. None if it has no link and does not hold all leaders.
+    """
+    leaders, size = nodes.count(), AUDITED
+    most = min(leaders, max(AUDITED, AUDIT_PAIRS // max(1, leaders)))
+    while True:
+        links, found = _audited(lists, nodes, limit, size)
+        if links >= AUDIT_LINKS or size >= most:
+            break
+        size = min(8 * size, most)
+    if links:
+        return found / links
+    return 1.0 if size >= leaders else None
+
+
+def _audited(lists: DataFrame, nodes: DataFrame, limit: float, size: int) -> tuple[int, int]:
+    """Possible links of ``size`` leaders, and how many of them are listed."""
+    sample = nodes.orderBy(F.xxhash64("id"), "id").limit(size).toPandas()
     if sample.empty:
-        return 1.0
+        return 0, 0
     ids, radius, units = sample["id"].to_numpy(), sample["radius"].to_numpy(), _single(sample["unit"])
 
     def against(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            others, wide = batch["id"].to_numpy(), batch["radius"].to_numpy()
-            bound = np.cos(np.minimum(limit + radius[:, None] + wide, math.pi))
-            a, b = np.nonzero((units @ _single(batch["unit"]).T >= bound) & (ids[:, None] != others))
-            yield pd.DataFrame({"id": ids[a], "other": others[b]})
+            others, wide, theirs = batch["id"].to_numpy(), batch["radius"].to_numpy(), _single(batch["unit"])
+            for start in range(0, len(ids), 4096):
+                cosine = units[start : start + 4096] @ theirs.T
+                reach = limit + radius[start : start + 4096].max() + wide.max()
+                a, b = np.nonzero(cosine >= math.cos(min(reach, math.pi)) - 1e-6)
+                bound = np.cos(np.minimum(limit + radius[start + a] + wide[b], math.pi))
+                true = (cosine[a, b] >= bound) & (ids[start + a] != others[b])
+                yield pd.DataFrame({"id": ids[start + a[true]], "other": others[b[true]]})
 
     true = nodes.select("id", "unit", "radius").mapInPandas(against, "id long, other long")
-    seen = true.join(lists.withColumn("seen", F.lit(1)), ["id", "other"], "left")
-    links, found = seen.agg(F.count("*"), F.count("seen")).first()
-    return found / links if links else 1.0
+    seen = true.join(lists.select("id", "other", F.lit(1).alias("seen")), ["id", "other"], "left")
+    return tuple(seen.agg(F.count("*"), F.count("seen")).first())
 
 
 def _compare_classes(pairs: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
@@ -239,13 +297,23 @@ def link_vectors(rows: DataFrame, key: str, vector: str, threshold: float) -> Da
     nodes = materialize(nodes.join(classes, "id"), "leaders")
     place = nodes.select("id", "unit", "radius")
 
-    lists = _first_lists(place, limit, nodes.count())
-    known = -1
-    while True:
-        lists = _next_lists(lists, place, limit)
-        links = lists.where("matter").count()
-        if links == known or audit(lists, place, limit) >= RECALL:
+    leaders = nodes.count()
+    cells = max(1, -(-leaders // CELL_ROWS))
+    first = nodes.select(F.octet_length("unit")).first()
+    batch = tables_needed(first[0] // 4, limit, cells) if first else 1
+    count, tables, known = NEIGHBOURS, batch, -1
+    lists = _shorten(_cell_mates(members, place, limit, cells, range(batch), count), place, limit, count)
+    while leaders:
+        lists = _next_lists(lists, place, limit, count)
+        links, share = lists.where("matter").count(), audit(lists, place, limit)
+        # Links too rare for an audit are left to a second set of tables.
+        if share is not None and share >= RECALL or share is None and tables > batch:
             break
+        if links == known or share is None:
+            count *= 2
+            mates = _cell_mates(members, place, limit, cells, range(tables, tables + batch), count)
+            tables += batch
+            lists = _shorten(lists.select("id", "other", "score").union(mates), place, limit, count)
         known = links
 
     return _resolve(rows.select(F.col(key).alias("id")), lists, nodes, members, limit, threshold, key)
