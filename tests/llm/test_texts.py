@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillflow.llm import html_text, language, packing, tokens, toxicity
@@ -170,3 +171,15 @@ def test_sample_is_bounded_and_stable(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, label long")
     pick = [bounded_sample(d, "label", d, "doc_id", "text", 30, 205).collect() for d in (docs, docs.repartition(7))]
     assert sorted(pick[0]) == sorted(pick[1]) and len(pick[0]) == 40
+
+
+def test_sample_survives_huge_texts(spark):
+    small_batches(spark)
+    keys = spark.range(40).orderBy(F.xxhash64(F.col("id").cast("string"))).toPandas()["id"].tolist()
+    # The first text by hash is above the limit, and so is every text of label 1.
+    rows = [(k, "x" * (5000 if k == keys[0] else 10), 0) for k in keys]
+    rows += [(100 + k, "é" * 5000, 1) for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label long")
+    found = bounded_sample(docs, "label", docs, "doc_id", "text", 50, 1000).toPandas()
+    assert set(keys[1:]) <= set(found.doc_id) and (found.label == 1).sum() == 3
+    assert found.text.str.encode("utf-8").str.len().groupby(found.label).sum().max() <= 1000
