@@ -131,6 +131,15 @@ def test_language_on_held_out_texts(spark):
     assert all(r.lang_pred == r.want and 0 <= r.score <= 1 for r in found)
 
 
+def test_more_languages_than_one_mask_holds():
+    rng = random.Random(5)
+    # Invented languages of eight syllables each.
+    speech = {f"l{k:03}": " ".join("".join(rng.choices("abcdefghijklmnoprstuvz", k=3)) for _ in range(8))
+              for k in range(130)}
+    model = language.LanguageFilter.learn({x: [spoken(rng, s, 300)] for x, s in speech.items()})
+    assert all(model.predict(spoken(rng, s, 40))[0] == x for x, s in speech.items())
+
+
 def test_language_without_training_rows(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     model = language.learn_languages(docs, "doc_id", "text", "lang")

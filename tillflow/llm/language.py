@@ -46,7 +46,10 @@ def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """The filter's slots, its languages and their false-positive rates."""
+    """The filter's slots, its languages and their false-positive rates.
+
+    ``slots`` has one row of masks for every 64 languages.
+    """
 
     languages: list[str]
     slots: np.ndarray
@@ -54,24 +57,26 @@ class LanguageFilter:
 
     @classmethod
     def learn(cls, texts: dict[str, list[str]]) -> LanguageFilter:
-        """Build the filter from texts by language (up to 64 languages)."""
+        """Build the filter from texts by language."""
         languages = sorted(texts, key=lambda name: (-len(texts[name]), name))
-        if len(languages) > 64:
-            raise ValueError("the filter holds at most 64 languages")
-        width = next(w for w in (8, 16, 32, 64) if len(languages) <= w)
-        slots = np.zeros(1 << SLOT_BITS, f"u{width // 8}")
-        found = [np.unique(np.concatenate([ngrams(t) for t in texts[x]]), return_counts=True)
-                 for x in languages]
-        every = np.unique(np.concatenate([grams for grams, _ in found])) if found else []
-        rates = np.zeros((len(languages), len(every)))
-        for row, (grams, counts) in zip(rates, found):
-            row[np.searchsorted(every, grams)] = np.where(counts > 1, counts, 0) / counts.sum()
-        for bit, row in enumerate(rates):
-            own = every[(row > 0) & (row * OFTEN >= rates.max(0))]
-            for at in _slots(own):
-                np.bitwise_or.at(slots, at, slots.dtype.type(1 << bit))
-        fill = [np.count_nonzero(slots & slots.dtype.type(1 << k)) for k in range(len(languages))]
-        return cls(languages, slots, (np.array(fill) / len(slots)) ** len(HASHES))
+        width = next((w for w in (8, 16, 32) if len(languages) <= w), 64)
+        slots = np.zeros((max(1, -(-len(languages) // width)), 1 << SLOT_BITS), f"u{width // 8}")
+        rates = []
+        for name in languages:
+            grams, counts = np.unique(np.concatenate([ngrams(t) for t in texts[name]]), return_counts=True)
+            rates.append((grams[counts > 1], counts[counts > 1] / max(1, counts.sum())))
+        every = np.unique(np.concatenate([grams for grams, _ in rates])) if rates else np.zeros(0)
+        most = np.zeros(len(every))
+        for grams, rate in rates:
+            at = np.searchsorted(every, grams)
+            most[at] = np.maximum(most[at], rate)
+        fill = []
+        for k, (grams, rate) in enumerate(rates):
+            masks, bit = slots[k // width], slots.dtype.type(1 << k % width)
+            for at in _slots(grams[rate * OFTEN >= most[np.searchsorted(every, grams)]]):
+                np.bitwise_or.at(masks, at, bit)
+            fill.append(np.count_nonzero(masks & bit))
+        return cls(languages, slots, (np.array(fill) / slots.shape[1]) ** len(HASHES))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its corrected share of the n-grams, 0 to 1."""
@@ -79,11 +84,13 @@ class LanguageFilter:
             return UNKNOWN, 0.0
         grams = ngrams(text)
         first, *others = _slots(grams)
-        masks = self.slots[first]
+        masks = self.slots[:, first]
         for at in others:
-            masks &= self.slots[at]
-        kind = self.slots.dtype.type
-        hits = [np.count_nonzero(masks & kind(1 << k)) for k in range(len(self.languages))]
+            masks &= self.slots[:, at]
+        kind, width = self.slots.dtype.type, 8 * self.slots.itemsize
+        hits = [
+            np.count_nonzero(masks[k // width] & kind(1 << k % width)) for k in range(len(self.languages))
+        ]
         share = (np.array(hits) / max(1, len(grams)) - self.false_rate) / (1 - self.false_rate)
         best = int(share.argmax())
         return self.languages[best], float(min(1.0, max(0.0, share[best])))
