@@ -109,6 +109,29 @@ def test_plain_page_keeps_its_long_paragraphs():
     assert kept == [text.strip(), text.strip()]
 
 
+# Invented pages whose article stands in, or holds, elements named like boilerplate.
+STORY = "The old harbour was rebuilt by its own fishermen over many long winters. " * 4
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<form id=aspnetForm><article>", "</article></form>"),
+    ("<form id=aspnetForm><div>", "</div></form>"),
+    ("<div class=has-sidebar><main>", "</main><div class=sidebar>Weather today</div></div>"),
+    ("<div class=has-sidebar><div>", "</div><div class=sidebar>Weather today</div></div>"),
+    ("<article><section id=search>", "</section></article>"),
+])
+def test_wrappers_named_like_boilerplate_keep_the_article(start, end):
+    page = f"<body><nav><a href=/>Home</a></nav>{start}<p>{STORY}</p><p>{STORY}</p>{end}<footer>Imprint</footer>"
+    assert html_text.main_text(page, html_text.train_tree()).split("\n\n") == [STORY.strip()] * 2
+
+
+def test_headings_and_comments_of_an_article():
+    page = (f"<article><p>{STORY}</p><h2 id=related-work>Related work</h2><p>{STORY}</p>"
+            f"<div id=comments><p>{STORY}</p></div></article><div class=related><article>{STORY}</article></div>")
+    kept = html_text.main_text(page, html_text.train_tree()).split("\n\n")
+    assert kept == [STORY.strip(), "Related work", STORY.strip()]
+
+
 def spoken(rng: random.Random, syllables: str, words: int) -> str:
     parts = syllables.split()
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(words))

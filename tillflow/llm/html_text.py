@@ -1,8 +1,9 @@
 """Main text of web pages from flat text blocks and a small decision tree.
 
 A page is read as a flat list of text blocks. Each block is described by its
-word count and link density, those of the blocks before and after it, and
-whether the markup around it announces an article or boilerplate. A decision
+word count and link density, those of the blocks before and after it, whether
+the markup around it announces an article or boilerplate, and the size of the
+article's part it stands in if only that part's name suggests boilerplate. A decision
 tree trained on ``blocks.csv``, a small table of labelled blocks, decides which
 blocks belong to the article.
 """
@@ -46,6 +47,13 @@ BOILERPLATE_WORDS = frozenset(
     "related reply search share sharing sidebar signup social sponsor sponsored subscribe "
     "subscription toolbar widget".split()
 )
+# Those that name sections which may hold articles of their own: comments and teasers.
+COMMENT_WORDS = frozenset("comment comments disqus reply".split())
+TEASER_WORDS = frozenset("promo promoted related sponsor sponsored".split())
+# An element with more than this share of a page's unlinked words wraps the page,
+# whatever its name; a comment or teaser section needs the larger share.
+WRAPPER_SHARE, SECTION_SHARE = 0.5, 0.9
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 # Depth and smallest leaf of the decision tree.
 MAX_DEPTH = 6
@@ -61,6 +69,28 @@ class Block:
     links: float
     article: bool
     boilerplate: bool
+    # Unlinked words of the element in the article whose name suggests boilerplate.
+    named: int = 0
+
+
+@dataclass
+class Mark:
+    """An element whose name suggests boilerplate, and the unlinked words in it."""
+
+    share: float
+    words: int = 0
+
+
+@dataclass
+class Element:
+    """An open element and what it passes on to its content."""
+
+    tag: str = ""
+    hidden: bool = False
+    article: bool = False
+    boilerplate: bool = False
+    marks: tuple[Mark, ...] = ()
+    named: Mark | None = None
 
 
 class BlockReader(HTMLParser):
@@ -69,8 +99,9 @@ class BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        # Open elements as (tag, hidden, article, boilerplate).
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        self.open = [Element()]
+        # The element that each block stands in.
+        self.places: list[Element] = []
         self.parts: list[str] = []
         self.linked = 0
         self.in_link = 0
@@ -85,17 +116,31 @@ class BlockReader(HTMLParser):
             self._end_block()
         if tag in VOID or tag in INLINE and not named & BOILERPLATE_WORDS:
             return
-        _, hidden, article, boilerplate = self.open[-1]
+        outer = self.open[-1]
+        article, boilerplate, marks, mark = outer.article, outer.boilerplate, outer.marks, outer.named
         if article:
             named.discard("header")
-        if tag in ARTICLE_TAGS or named & ARTICLE_WORDS and not named & BOILERPLATE_WORDS:
+        suspect = named & BOILERPLATE_WORDS
+        inside = article
+        if tag in ARTICLE_TAGS or named & ARTICLE_WORDS and not suspect:
             article = True
+        if tag in ARTICLE_TAGS and not suspect & (COMMENT_WORDS | TEASER_WORDS):
+            # What wraps an article says nothing about it.
+            marks = tuple(m for m in marks if m.share == SECTION_SHARE)
         # An article's own header holds its headline.
-        if tag in BOILERPLATE_TAGS and not (tag == "header" and article):
-            boilerplate = True
-        if named & BOILERPLATE_WORDS and tag not in ("html", "body", "article", "main"):
+        if tag == "form":
+            marks += (Mark(WRAPPER_SHARE),)
+        elif tag in BOILERPLATE_TAGS and not (tag == "header" and article):
             boilerplate = True
-        self.open.append((tag, hidden or tag in HIDDEN, article, boilerplate))
+        # Headings are named after their own text.
+        if suspect and tag not in ("html", "body", "article", "main", *HEADINGS):
+            if suspect & (COMMENT_WORDS if inside else COMMENT_WORDS | TEASER_WORDS):
+                marks += (Mark(SECTION_SHARE),)
+            elif inside:
+                mark = Mark(1.0)
+            else:
+                marks += (Mark(WRAPPER_SHARE),)
+        self.open.append(Element(tag, outer.hidden or tag in HIDDEN, article, boilerplate, marks, mark))
 
     def handle_startendtag(self, tag, attrs):
         if tag in VOID or tag not in INLINE:
@@ -106,14 +151,14 @@ class BlockReader(HTMLParser):
     def handle_endtag(self, tag):
         if tag == "a":
             self.in_link = 0
-        at = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k][0] == tag), 0)
+        at = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag == tag), 0)
         if tag not in INLINE or at:
             self._end_block()
         if at:
             del self.open[at:]
 
     def handle_data(self, data):
-        if self.open[-1][1]:
+        if self.open[-1].hidden:
             return
         self.parts.append(data)
         if self.in_link:
@@ -122,13 +167,26 @@ class BlockReader(HTMLParser):
     def close(self):
         super().close()
         self._end_block()
+        plain = [b.words - round(b.links * b.words) for b in self.blocks]
+        for words, place in zip(plain, self.places):
+            for mark in (*place.marks, *self._named(place)):
+                mark.words += words
+        total = sum(plain)
+        for block, place in zip(self.blocks, self.places):
+            block.boilerplate |= any(m.words <= m.share * total for m in place.marks)
+            block.named = sum(m.words for m in self._named(place))
+
+    @staticmethod
+    def _named(place: Element) -> tuple[Mark, ...]:
+        return (place.named,) if place.named else ()
 
     def _end_block(self):
         words = "".join(self.parts).split()
         if words:
-            _, _, article, boilerplate = self.open[-1]
+            place = self.open[-1]
             links = min(1.0, self.linked / len(words))
-            self.blocks.append(Block(" ".join(words), len(words), links, article, boilerplate))
+            self.blocks.append(Block(" ".join(words), len(words), links, place.article, place.boilerplate))
+            self.places.append(place)
         self.parts, self.linked = [], 0
 
 
@@ -145,11 +203,11 @@ def features(blocks: list[Block]) -> np.ndarray:
     around = [(0, 0.0), *((b.words, b.links) for b in blocks), (0, 0.0)]
     return np.array(
         [
-            (b.words, b.links, *around[k], *around[k + 2], b.article, b.boilerplate)
+            (b.words, b.links, *around[k], *around[k + 2], b.article, b.boilerplate, b.named)
             for k, b in enumerate(blocks)
         ],
         float,
-    ).reshape(len(blocks), 8)
+    ).reshape(len(blocks), 9)
 
 
 # A leaf is True or False; a branch is (column, threshold, below or equal, above).
