@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,18 @@ from tillflow.llm import (
     html_text,
     language,
     language_model,
+    merkle,
     mixing,
     nearest,
     packing,
     simhash,
+    token_files,
     tokens,
     toxicity,
     vector_links,
 )
 from tillflow.llm.common import fold, read_table
+from tillflow.session import new_work_dir
 
 
 # Tokens of one training sequence.
@@ -117,3 +121,37 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document, learned from nine tenths of them."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
     return language_model.score(docs, "doc_id", "text", fold(F.col("doc_id"), 10) == 0)
+
+
+def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to seekable files and read every document back."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    definition, folder = tokenizer_file("byte_bpe_50k.json"), new_work_dir(spark, "tokens")
+    files = token_files.write_documents(docs, "doc_id", "text", definition, end_id=2, folder=folder)
+    listed = token_files.list_documents(files, docs.schema["doc_id"].dataType.simpleString())
+    ids = F.col("ids")
+    return token_files.read_documents(listed).select(
+        F.col("key").alias("doc_id"),
+        "start",
+        (F.octet_length(ids) / 4).cast("long").alias("n_tokens"),
+        F.crc32(ids).alias("ids_crc32"),
+    )
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked after a third of the texts were put in lower case."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = read_table(spark, data_dir, "documents", *columns)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    claimed = F.when(fold(F.col("doc_id"), 3) == 0, merkle.leaf(*columns[:-1], lowered))
+    leaves = docs.select("doc_id", "lang", merkle.leaf(*columns).alias("leaf"), claimed.alias("claimed"))
+    proved = merkle.prove(leaves, "doc_id", "lang", "leaf", "claimed")
+    return proved.select(
+        F.col("key").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.col("proof").cast("binary"), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
