@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import (
+    conversations,
     html_text,
     language,
     language_model,
@@ -24,7 +25,7 @@ from tillflow.llm import (
     vector_links,
 )
 from tillflow.llm.common import fold, read_table
-from tillflow.session import new_work_dir
+from tillflow.session import materialize, new_work_dir
 
 
 # Tokens of one training sequence.
@@ -155,3 +156,21 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def conversation_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared openings of all conversations, after every fifth one lends its opening to the next four."""
+    turns = read_table(spark, data_dir, "conversations", "conv_id", "turn", "role", "text")
+    placed = materialize(conversations.place_turns(turns, "conv_id", "turn", "role", "text"), "placed")
+    opening = fold(F.col("conversation"), 9)
+    joined, lengths = conversations.share_openings(placed, 5, opening)
+    return conversations.prefix_tree(materialize(joined, "joined"), lengths).select(
+        F.col("first").alias("conv_id"),
+        "depth",
+        F.col("parent").alias("parent_conv_id"),
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved").alias("saved_tokens"),
+        "ends_sha256",
+    )
