@@ -129,6 +129,8 @@ def test_only_one_complete_object_is_a_transaction(spark):
     broken = [
         '{"city": "A"} trailing', '{"city": "A"}{"city": "B"}', '{"city": "A"}, {"city": "B"}',
         "{'city': 'A'}", '{"city": "A", "amount": NaN}', '{"city": "A"}] [', '[{"city": "A"}]', '{"city": "A"',
+        '{"city": "A"}] [{"city": "B"}', '{"city": "A"}, "x": {"city": "B"}', '{"city": "A"}}, {"v": {"city": "B"}',
+        '{"amount": "NaN"} {"amount": "NaN"}',
     ]
     for row in decode_texts(spark, broken):
         assert all(row[c] is None for c in row.asDict() if c not in ("offset", "partition")), row
@@ -141,3 +143,15 @@ def test_only_one_complete_object_is_a_transaction(spark):
 def test_event_time_with_a_newline_is_rejected(spark):
     (row,) = decode_texts(spark, [BASE % '"2026-01-04T10:00:05\\n"'])
     assert row.city == "Rabat" and row.timestamp is None
+
+
+def test_white_space_around_an_object_is_no_part_of_it(spark):
+    texts = ['{"city": "A"}\n', '\t{"city": "A"}', ' \r\n{"city": "A", "tags": [{"x": 1}]}\r\n', '{"city": "A\\n"}']
+    assert [r.city for r in decode_texts(spark, texts)] == ["A", "A", "A", "A\n"]
+
+
+def test_filters_do_not_parse_messages_again(spark):
+    messages = spark.createDataFrame([], "offset long, partition int, value binary")
+    recent = decode_transactions(messages).where("timestamp is not null and amount > 5")
+    plan = recent._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType") == 1

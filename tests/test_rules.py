@@ -174,3 +174,16 @@ def test_means_round_the_exact_value(spark):
     ties = spark.createDataFrame([(1, 10.12), (1, 10.13), (2, -10.13), (2, -10.14), (3, None)], "k int, amount double")
     found = ties.groupBy("k").agg(money.mean_half_up(s, n), money.mean_half_even(s, n)).orderBy("k").collect()
     assert [tuple(r)[1:] for r in found] == [(10.13, 10.12), (-10.14, -10.14), (None, None)]
+
+
+def test_large_amounts_and_small_digits_count(spark):
+    def revenue(*amounts):
+        rows = [(str(i), "u", "c", "k", a, 1, "p", None) for i, a in enumerate(amounts)]
+        tx = frame(spark, rows)
+        return B.global_stats(tx).first(), D.dashboard_stats(tx).first()
+
+    exact, shown = revenue(1e22, 5.0)
+    assert exact.revenue_total == shown.revenue_total == 1e22 and exact.avg_amount == 5e21
+    exact, _ = revenue(4e-7, 4e-7, 1.0000004)
+    assert exact.revenue_total == 1.0000012
+    assert revenue(1e-7, 2e-7)[0].avg_amount == 1.5e-7

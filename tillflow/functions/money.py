@@ -1,9 +1,9 @@
 """Exact money arithmetic on double amounts.
 
 Amounts arrive as doubles with up to a few decimals. Summing doubles depends on
-row order, so every money sum here is computed on ``decimal(28,6)`` (the
-shortest decimal text of each double, which is what was sent) and converted to
-double once at the end. NaN and infinite amounts count as null.
+row order, so every money sum here is computed on decimals (the shortest
+decimal text of each double, which is what was sent) and converted to double
+once at the end. NaN and infinite amounts count as null.
 
 Rounding comes in the two flavours the reports use: half away from zero
 (``round``) for the batch report and half to even (``bround``) for the
@@ -16,8 +16,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Holds amounts below 1e22 to a millionth.
-MONEY = DecimalType(28, 6)
+# Holds amounts below 1e24, to twelve places. Their sums may reach 1e26.
+MONEY = DecimalType(36, 12)
+_TOTAL = DecimalType(38, 12)
+# Sums to the place down to which a double holds whole numbers of ordinary size.
+_IN_MICROS = DecimalType(38, 6)
 _MICROS = 1_000_000
 
 
@@ -32,13 +35,18 @@ def amount_or_null(c: str | Column = "amount") -> Column:
 
 
 def money(c: str | Column = "amount") -> Column:
-    """Amount as an exact decimal; NaN, infinity and overflow become null."""
+    """Amount as an exact decimal; NaN, infinity and amounts of 1e24 or more become null."""
     return _col(c).try_cast(MONEY)
 
 
 def exact_sum(c: str | Column = "amount") -> Column:
     """Aggregate: exact decimal sum of the amounts, null when none is present."""
-    return F.sum(money(c))
+    return F.try_sum(money(c))
+
+
+def or_zero(total: Column) -> Column:
+    """An exact sum with null, the sum of no amounts, as zero."""
+    return F.coalesce(total, F.lit(0).cast(_TOTAL))
 
 
 def exact_count(c: str | Column = "amount") -> Column:
@@ -52,14 +60,16 @@ def to_double(dec: Column) -> Column:
 
 
 def mean_of(sum_dec: Column, count: Column) -> Column:
-    """Exact mean as a double: the micro-unit sum over the micro-unit count.
+    """Mean as a double: the micro-unit sum over the micro-unit count.
 
     Both operands are integers held exactly in a double, so the one division
-    rounds the exact quotient correctly. Null when the count is zero.
+    rounds the exact quotient correctly. A sum with digits below a millionth is
+    divided as it is. Null when the count is zero.
     """
-    num = (sum_dec * F.lit(_MICROS)).cast("double")
+    micros = sum_dec.try_cast(_IN_MICROS)
+    num = F.try_multiply(micros, F.lit(_MICROS)).cast("double")
     den = (count * F.lit(_MICROS)).cast("double")
-    return F.when(count > 0, num / den)
+    return F.when(count > 0, F.when(micros.try_cast(_TOTAL) == sum_dec, num / den).otherwise(sum_dec.cast("double") / count))
 
 
 def _mean_cents(sum_dec: Column, count: Column, half_even: bool) -> Column:
@@ -68,7 +78,7 @@ def _mean_cents(sum_dec: Column, count: Column, half_even: bool) -> Column:
     The mean plus half a cent, over one cent, is ``top / step`` with both whole
     numbers, so no intermediate quotient is rounded.
     """
-    top = F.abs(sum_dec) * F.lit(2_000_000) + count * F.lit(10_000)
+    top = F.try_multiply(F.abs(sum_dec), F.lit(2_000_000)) + count * F.lit(10_000)
     step = F.nullif(count, F.lit(0)).cast("decimal(20,0)") * F.lit(20_000)
     cents = F.floor(F.try_divide(top - F.try_mod(top, step), step))
     if half_even:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.eventtime import utc_date
-from tillflow.functions.money import exact_count, exact_sum, mean_of, to_double
+from tillflow.functions.money import exact_count, exact_sum, mean_of, or_zero, to_double
 from tillflow.operators.ordering import asc, desc
 from tillflow.session import materialize
 
@@ -29,7 +29,7 @@ def user_activity(tx: DataFrame) -> DataFrame:
     return known.groupBy("user_id").agg(
         F.max("timestamp").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
-        F.coalesce(exact_sum(), F.lit(0).cast("decimal(38,6)")).alias("_spend"),
+        or_zero(exact_sum()).alias("_spend"),
     )
 
 
@@ -104,7 +104,7 @@ def customer_segments(tx: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("users"),
             F.sum("frequency").alias("transactions"),
-            to_double(F.sum(F.col("monetary").cast("decimal(38,6)"))).alias("revenue"),
+            to_double(exact_sum("monetary")).alias("revenue"),
             F.avg("recency_days").alias("avg_recency_days"),
             F.avg("frequency").alias("avg_frequency"),
         )
@@ -198,7 +198,7 @@ def daily_revenue(tx: DataFrame, key: str) -> DataFrame:
     """Exact revenue per (key, UTC event date)."""
     dated = tx.where(F.col("timestamp").isNotNull())
     return dated.groupBy(key, utc_date(F.col("timestamp")).alias("day")).agg(
-        F.coalesce(exact_sum(), F.lit(0).cast("decimal(38,6)")).alias("revenue")
+        or_zero(exact_sum()).alias("revenue")
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from tillflow.functions.eventtime import event_time_text
-from tillflow.functions.money import mean_half_even, money, round_half_even
+from tillflow.functions.money import mean_half_even, money, or_zero, round_half_even
 from tillflow.functions.text import short_id
 from tillflow.operators.ordering import (
     asc,
@@ -54,10 +54,6 @@ def merge_grouped(grouped: DataFrame) -> DataFrame:
     return grouped.groupBy(*MEASURE_KEYS, "_gid").agg(*[F.sum(c).alias(c) for c in MEASURES])
 
 
-def _revenue(s: Column) -> Column:
-    return F.coalesce(s, F.lit(0).cast("decimal(38,6)"))
-
-
 def stats_panel(measures: DataFrame) -> DataFrame:
     """KPI row: counts, distinct non-null users/cities/categories, revenue, mean, quantity."""
     s, n = F.sum("amt_sum"), F.sum("amt_cnt")
@@ -66,7 +62,7 @@ def stats_panel(measures: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("total_users"),
         F.count_distinct("city").alias("total_cities"),
         F.count_distinct("category").alias("total_categories"),
-        round_half_even(_revenue(s)).alias("revenue_total"),
+        round_half_even(or_zero(s)).alias("revenue_total"),
         mean_half_even(s, n).alias("avg_amount"),
         F.coalesce(F.sum("qty_sum"), F.lit(0)).cast("bigint").alias("total_quantity"),
     )
@@ -75,7 +71,7 @@ def stats_panel(measures: DataFrame) -> DataFrame:
 def _key_panel(measures: DataFrame, key: str) -> DataFrame:
     grouped = measures.where(F.col(key).isNotNull()).groupBy(key)
     return grouped.agg(
-        _revenue(F.sum("amt_sum")).alias("_exact"),
+        or_zero(F.sum("amt_sum")).alias("_exact"),
         F.coalesce(F.sum("n_ids"), F.lit(0)).cast("bigint").alias("transactions"),
     ).withColumn("revenue", round_half_even(F.col("_exact")))
 
@@ -164,7 +160,7 @@ def stats_from_grouped(grouped: DataFrame) -> DataFrame:
         F.count("user_id").alias("total_users"),
         F.count("city").alias("total_cities"),
         F.count("category").alias("total_categories"),
-        round_half_even(_revenue(s)).alias("revenue_total"),
+        round_half_even(or_zero(s)).alias("revenue_total"),
         mean_half_even(s, n).alias("avg_amount"),
         F.coalesce(total("qty_sum"), F.lit(0)).cast("bigint").alias("total_quantity"),
     )
@@ -297,7 +293,7 @@ def chart_series_from(grouped: DataFrame) -> DataFrame:
     ``grouped`` has one row per label and chart (``grouped_measures``), so the
     arrays hold a handful of elements. Null labels are left out.
     """
-    exact = _revenue(F.col("amt_sum"))
+    exact = or_zero(F.col("amt_sum"))
     charts = grouped.agg(
         _chart("category", -exact, exact),
         _chart("city", -exact, exact),

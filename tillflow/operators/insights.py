@@ -10,7 +10,7 @@ from tillflow.functions.money import (
     exact_count,
     exact_sum,
     mean_half_up,
-    money,
+    or_zero,
     round_half_up,
     to_double,
 )
@@ -87,7 +87,7 @@ def city_share(tx: DataFrame) -> DataFrame:
     per_city = (
         tx.where(F.col("city").isNotNull())
         .groupBy("city")
-        .agg(F.coalesce(F.sum(money()), F.lit(0).cast("decimal(38,6)")).alias("_rev"))
+        .agg(or_zero(exact_sum()).alias("_rev"))
     )
     total = to_double(F.sum("_rev").over(Window.partitionBy()))
     revenue = to_double(F.col("_rev"))

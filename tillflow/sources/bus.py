@@ -103,18 +103,19 @@ def read_kafka(
 
 # Strict JSON: no single quotes, no bare NaN or infinity.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SPACE = " \t\r\n"
 
 
-def parse_value(value: Column) -> Column:
-    """The typed records in a JSON value, read as the items of a list.
+def is_object(text: Column, listed: Column) -> Column:
+    """Whether a trimmed text is one complete JSON object.
 
-    One complete object gives one record. Joined objects give several, and text
-    after an object breaks the list, so neither passes for a transaction.
+    ``listed`` are the records found in the text as a list. Joined objects give several, and
+    text after an object breaks the list. A text with a bracket that might close the list
+    early must also hold as the value of a field, where that does not work.
     """
-    text = F.trim(value.cast("string"))
-    is_object = text.startswith("{") & text.endswith("}")
-    listed = F.concat(F.lit("["), F.when(is_object, text), F.lit("]"))
-    return F.from_json(listed, ArrayType(WIRE_SCHEMA), _STRICT)
+    alone = text.startswith("{") & text.endswith("}") & (F.size(listed) == 1)
+    as_field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v struct<transaction_id: string>", _STRICT)
+    return alone & (~text.contains("]") | as_field["v"].isNotNull())
 
 
 def decode_transactions(
@@ -127,14 +128,16 @@ def decode_transactions(
     further record columns to keep, renamed with a ``bus_`` prefix.
     """
     kept = (["partition", "offset"] if keep_position else []) + [f"bus_{c}" for c in carry]
-    decoded = messages.select(
+    texts = messages.select(
         *[F.col(c) for c in ("partition", "offset") if keep_position],
         *[F.col(c).alias(f"bus_{c}") for c in carry],
-        F.col("value").cast("string").alias("text"),
-        parse_value(F.col("value")).alias("records"),
+        F.trim(F.col("value").cast("string"), F.lit(_SPACE)).alias("text"),
     )
-    data = F.when(F.size("records") == 1, F.get("records", F.lit(0))).alias("data")
-    decoded = decoded.select(*kept, "text", data)
+    # Filters do not move below an unfolded list, so each message is parsed only once.
+    records = F.from_json(F.concat(F.lit("["), "text", F.lit("]")), ArrayType(WIRE_SCHEMA), _STRICT)
+    listed = texts.select("*", F.explode_outer(F.array(records)).alias("listed"))
+    complete = F.when(is_object(F.col("text"), F.col("listed")), F.get("listed", F.lit(0)))
+    decoded = listed.select(*kept, "text", complete.alias("data"))
     fields = {c: F.col(f"data.{c}") for c in TRANSACTION_FIELDS}
     # The text "NaN" is an amount. Only messages that hold it are searched again.
     is_nan = F.col("text").contains('"NaN"') & (F.get_json_object("text", "$.amount") == "NaN")
