@@ -23,6 +23,8 @@ CASES = [
     (BJ.ingest_audit, S.INGEST_AUDIT_SQL),
     (SJ.curated_ingest, S.CURATED_INGEST_SQL),
     (batch_jobs.conversion_funnel, BS.CONVERSION_FUNNEL_SQL),
+    (BJ.warehouse_load, S.WAREHOUSE_LOAD_SQL),
+    (SJ.visit_log, S.VISIT_LOG_SQL),
     (SJ.stream_ingest, S.STREAM_INGEST_SQL),
     (SJ.stream_windowed_revenue, S.STREAM_WINDOWED_REVENUE_SQL),
     (SJ.high_ticket_alerts, S.HIGH_TICKET_ALERTS_SQL),

@@ -43,3 +43,13 @@ def test_revenue_forecast_matches_sql(spark, folder):
     assert df.columns == cols
     only_spark, only_duck = diff(df.collect(), expected)
     assert not only_spark and not only_duck, (list(only_spark)[:3], list(only_duck)[:3])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_category_recommendations_match_sql(spark, folder):
+    from tests.conftest import data_root
+
+    data_dir = f"{data_root()}/{folder}"
+    got = {(r.user_id, r.category): r.score for r in customers.category_recommendations(spark, data_dir).collect()}
+    _, expected = duck(S.CATEGORY_RECOMMENDATIONS_SQL, data_dir)
+    assert got == pytest.approx({(user, category): score for user, category, score in expected}, abs=1e-12)

@@ -13,6 +13,7 @@ from tillflow.operators import replay as RP
 from tillflow.plans.tables import bus, decoded_bus, landed, offset_log
 from tillflow.session import checkpoint_root, new_work_dir
 from tillflow.sources.bus import decode_transactions, encode_transactions, publish_folder
+from tillflow.sources import warehouse
 from tillflow.sources.landed import union_batches as union_frames
 
 
@@ -80,3 +81,11 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids sent more than once on the bus, with how the copies differ."""
     decoded = decode_transactions(bus(spark, data_dir), keep_position=False, carry=("timestamp", "value"))
     return M.duplicate_transactions(decoded)
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed history and the bus into a star schema; return the facts with their labels."""
+    folder = new_work_dir(spark, "warehouse")
+    warehouse.load(landed(spark, data_dir), folder, "history")
+    warehouse.load(decoded_bus(spark, data_dir, keep_position=False), folder, "bus")
+    return warehouse.read_sales(spark, folder)

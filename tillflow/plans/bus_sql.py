@@ -238,3 +238,41 @@ ranked AS (
   WHERE transaction_id IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount) AND "timestamp" IS NOT NULL)
 SELECT partition, "offset", {_FIELDS}, versions FROM ranked WHERE place = 1
 """
+
+
+def one_spelling_sql(rows: str, column: str) -> str:
+    """Query of ``spelling, label``: each spelling in a column and the most frequent one of its label."""
+    shared = f"nfc_normalize(lower(nfc_normalize(trim({column}, E' \\t\\n\\r'))))"
+    return f"""
+  SELECT spelling, first_value(spelling) OVER (PARTITION BY shared ORDER BY n DESC, spelling) AS label
+  FROM (SELECT {column} AS spelling, {shared} AS shared, COUNT(*) AS n
+        FROM {rows} WHERE {column} IS NOT NULL GROUP BY ALL)"""
+
+
+WAREHOUSE_LOAD_SQL = f"""WITH {_DECODED},
+sales AS (SELECT {_FIELDS} FROM transactions UNION ALL SELECT {_FIELDS} FROM decoded),
+cities AS ({one_spelling_sql('sales', 'city')}),
+categories AS ({one_spelling_sql('sales', 'category')}),
+methods AS ({one_spelling_sql('sales', 'payment_method')})
+SELECT transaction_id, user_id, c.label AS city, k.label AS category, amount, quantity,
+       m.label AS payment_method, "timestamp", CAST(timezone('UTC', "timestamp") AS DATE) AS event_date
+FROM sales
+LEFT JOIN cities c ON c.spelling = city
+LEFT JOIN categories k ON k.spelling = category
+LEFT JOIN methods m ON m.spelling = payment_method
+"""
+
+VISIT_LOG_SQL = """
+WITH known AS (
+  SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS pause
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+numbered AS (
+  SELECT *, COUNT(*) FILTER (pause > INTERVAL 30 MINUTE)
+            OVER (PARTITION BY user_id ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit
+  FROM known)
+SELECT user_id, MIN(ts) AS visit_start, MAX(ts) AS visit_end, COUNT(*) AS events,
+       COUNT(*) FILTER (event_type = 'view') AS views,
+       COUNT(*) FILTER (event_type = 'click') AS clicks,
+       COUNT(*) FILTER (event_type = 'purchase') AS purchases
+FROM numbered GROUP BY user_id, visit
+"""

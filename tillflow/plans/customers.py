@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import customers as C
+from tillflow.operators import recommend
 from tillflow.plans.tables import landed
 
 
@@ -44,3 +45,8 @@ def period_comparison(
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.revenue_forecast(landed(spark, data_dir), "category")
+
+
+def category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories that each user has not bought, scored by what similar users bought."""
+    return recommend.category_recommendations(landed(spark, data_dir))

@@ -1,5 +1,7 @@
 """DuckDB SQL stating what the exact customer jobs return, over a view ``transactions``."""
 
+from tillflow.plans.bus_sql import one_spelling_sql
+
 # Weekly cohorts (weeks start on Monday, UTC) from distinct (user, week) pairs.
 COHORT_RETENTION_SQL = """
 WITH pairs AS (
@@ -83,3 +85,27 @@ SELECT category, CAST(last_day + CAST(h AS INTEGER) AS DATE) AS forecast_date,
        slope
 FROM coef CROSS JOIN range(1, 8) AS t(h)
 """
+
+# Scores are sums of doubles, so they match to about 14 digits.
+CATEGORY_RECOMMENDATIONS_SQL = f"""
+WITH kept AS (
+  SELECT DISTINCT user_id, category FROM transactions
+  WHERE user_id IS NOT NULL AND trim(category, E' \\t\\n\\r') != ''),
+counted AS (
+  SELECT category FROM transactions
+  WHERE user_id IS NOT NULL AND trim(category, E' \\t\\n\\r') != ''),
+spelled AS ({one_spelling_sql('counted', 'category')}),
+bought AS (SELECT DISTINCT user_id, label FROM kept JOIN spelled ON spelling = category),
+buyers AS (SELECT label, COUNT(*) AS n FROM bought GROUP BY 1),
+alike AS (
+  SELECT a.label AS one, b.label AS other, COUNT(*) / sqrt(any_value(x.n) * any_value(y.n)) AS similarity
+  FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.label != b.label
+  JOIN buyers x ON x.label = a.label JOIN buyers y ON y.label = b.label GROUP BY 1, 2),
+missing AS (
+  SELECT u.user_id, c.label FROM (SELECT DISTINCT user_id FROM bought) u, buyers c
+  WHERE NOT EXISTS (FROM bought b WHERE b.user_id = u.user_id AND b.label = c.label))
+SELECT m.user_id, m.label AS category, COALESCE(SUM(similarity), 0) AS score
+FROM missing m JOIN bought b ON b.user_id = m.user_id
+LEFT JOIN alike ON one = b.label AND other = m.label
+GROUP BY 1, 2
+"""

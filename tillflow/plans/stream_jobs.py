@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import dashboard as D
-from tillflow.plans.tables import BUS, bus, offset_log, table_path
+from tillflow.operators import periods, visits
+from tillflow.plans.tables import BUS, EVENTS, bus, landed, offset_log, table_path
 from tillflow.schema import TRANSACTION_SCHEMA
 from tillflow.session import configure_session, new_work_dir
-from tillflow.sources.bus import decode_transactions, read_bus_stream
+from tillflow.sources.bus import decode_transactions, read_bus_stream, read_file_stream
 from tillflow.sources.landed import read_transactions
-from tillflow.streaming import alerts, curated, live, resume, sinks
+from tillflow.streaming import alerts, curated, live, partials, resume, sinks
 from tillflow.streaming.ingest import PipelineConfig, run_until_drained, start_pipeline
 from tillflow.streaming.users import distinct_users_per_hour
 from tillflow.streaming.windowed import windowed_revenue_stream
@@ -158,3 +159,44 @@ def fraud_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     q = sinks.append_parquet(flags, f"{work}/flags", f"{work}/checkpoint", available_now=True)
     run_until_drained([q])
     return sinks.read_sink(spark, f"{work}/flags", flags.schema)
+
+
+def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's visitor events as a stream."""
+    configure_session(spark)
+    path = table_path(data_dir, EVENTS)
+    return read_file_stream(spark, path, spark.read.parquet(path).schema)
+
+
+def visit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visitors' visits, kept current while events stream by, late ones included."""
+    work = new_work_dir(spark, "visit_log")
+    events = _event_stream(spark, data_dir)
+    q = partials.keep_current(
+        events, visits.visits, visits.join_visits, f"{work}/visits", f"{work}/checkpoint", available_now=True
+    )
+    run_until_drained([q])
+    schema = visits.visits(spark.createDataFrame([], events.schema)).schema
+    return partials.current(spark, visits.join_visits, f"{work}/visits", schema)
+
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored totals per day: those of the landed history, then kept current from the bus."""
+    work = new_work_dir(spark, "daily_sales")
+    history = periods.daily_totals(landed(spark, data_dir))
+    partials.start_from(history, f"{work}/days")
+    q = partials.keep_current(
+        _decoded_stream(spark, data_dir),
+        periods.daily_totals,
+        periods.merge_totals,
+        f"{work}/days",
+        f"{work}/checkpoint",
+        available_now=True,
+    )
+    run_until_drained([q])
+    return partials.current(spark, periods.merge_totals, f"{work}/days", history.schema)
+
+
+def sales_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day, week and month totals per category, city and payment method from stored days."""
+    return periods.sales_by_period(daily_sales(spark, data_dir))

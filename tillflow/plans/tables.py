@@ -12,6 +12,7 @@ from tillflow.sources.offset_log import read_offset_log
 LANDED = "transactions.parquet"
 BUS = "tx_messages.parquet"
 OFFSET_LOG = "offset_log.parquet"
+EVENTS = "events.parquet"
 
 
 def table_path(data_dir: str, name: str) -> str:

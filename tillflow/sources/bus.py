@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillflow.functions.eventtime import parse_event_time
 from tillflow.schema import BUS_SCHEMA, TRANSACTION_FIELDS, WIRE_SCHEMA
@@ -20,25 +20,25 @@ def read_bus(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BUS_SCHEMA).parquet(path)
 
 
-def read_bus_stream(
+def read_file_stream(
     spark: SparkSession,
     path: str,
+    schema: StructType,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Bus records as a stream from Parquet: a folder that files are dropped into,
-    or one Parquet file (streamed through its folder, picked by name).
+    """A Parquet table as a stream: a folder that files are dropped into, or one
+    Parquet file (streamed through its folder, picked by name).
 
-    ``file_glob`` picks files by name inside the folder ``path``. Offline
-    stand-in for ``read_kafka``.
+    ``file_glob`` picks files by name inside the folder ``path``.
     """
     folder = path.rstrip("/")
     if file_glob is None:
-        listed = spark.read.schema(BUS_SCHEMA).parquet(folder).inputFiles()
+        listed = spark.read.schema(schema).parquet(folder).inputFiles()
         name = folder.rsplit("/", 1)[-1]
         if len(listed) == 1 and listed[0].rstrip("/").endswith("/" + name):
             folder, file_glob = folder.rsplit("/", 1)[0], name
-    reader = spark.readStream.schema(BUS_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -46,6 +46,16 @@ def read_bus_stream(
     return reader.parquet(folder)
 
 
+def read_bus_stream(
+    spark: SparkSession,
+    path: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Bus records as a stream from Parquet, the offline stand-in for ``read_kafka``."""
+    return read_file_stream(spark, path, BUS_SCHEMA, file_glob, max_files_per_trigger)
+
+
 def read_text_messages(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
     """Messages published to a folder as JSON lines, one ``value`` per line.
 
