@@ -25,6 +25,9 @@ CASES = [
     (batch_jobs.conversion_funnel, BS.CONVERSION_FUNNEL_SQL),
     (BJ.warehouse_load, S.WAREHOUSE_LOAD_SQL),
     (SJ.visit_log, S.VISIT_LOG_SQL),
+    (SJ.retry_free_ingest, S.RETRY_FREE_INGEST_SQL),
+    (SJ.purchase_bursts, S.PURCHASE_BURSTS_SQL),
+    (SJ.purchase_attribution, S.PURCHASE_ATTRIBUTION_SQL),
     (SJ.stream_ingest, S.STREAM_INGEST_SQL),
     (SJ.stream_windowed_revenue, S.STREAM_WINDOWED_REVENUE_SQL),
     (SJ.high_ticket_alerts, S.HIGH_TICKET_ALERTS_SQL),

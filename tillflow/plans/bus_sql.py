@@ -276,3 +276,29 @@ SELECT user_id, MIN(ts) AS visit_start, MAX(ts) AS visit_end, COUNT(*) AS events
        COUNT(*) FILTER (event_type = 'purchase') AS purchases
 FROM numbered GROUP BY user_id, visit
 """
+
+RETRY_FREE_INGEST_SQL = f"""WITH {_DECODED}
+SELECT {', '.join(f'd.{f.strip()}' for f in _FIELDS.split(','))}
+FROM decoded d JOIN tx_messages m USING (topic, partition, "offset")
+QUALIFY transaction_id IS NULL OR row_number() OVER (PARTITION BY m.value ORDER BY "offset") = 1
+"""
+
+PURCHASE_BURSTS_SQL = f"""WITH {_DECODED},
+sent AS (
+  SELECT user_id, transaction_id, MIN(bus_time) AS sent_at FROM decoded
+  WHERE user_id IS NOT NULL AND transaction_id IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM sent
+QUALIFY COUNT(*) OVER (PARTITION BY user_id ORDER BY sent_at
+                       RANGE BETWEEN INTERVAL 10 MINUTE PRECEDING AND CURRENT ROW) >= 5
+"""
+
+PURCHASE_ATTRIBUTION_SQL = """
+SELECT p.event_id, p.user_id, p.ts AS purchase_ts, p.value,
+       t.event_id AS touch_id, t.event_type AS touch_type, t.ts AS touch_ts
+FROM events p LEFT JOIN LATERAL (
+  SELECT event_id, event_type, ts FROM events e
+  WHERE e.user_id = p.user_id AND e.event_type IN ('view', 'click')
+    AND e.ts < p.ts AND e.ts >= p.ts - INTERVAL 24 HOUR
+  ORDER BY ts DESC, event_id DESC, event_type LIMIT 1) t ON true
+WHERE p.event_type = 'purchase' AND p.user_id IS NOT NULL AND p.ts IS NOT NULL
+"""

@@ -17,8 +17,14 @@ from tillflow.schema import TRANSACTION_SCHEMA
 from tillflow.session import configure_session, new_work_dir
 from tillflow.sources.bus import decode_transactions, read_bus_stream, read_file_stream
 from tillflow.sources.landed import read_transactions
-from tillflow.streaming import alerts, curated, live, partials, resume, sinks
-from tillflow.streaming.ingest import PipelineConfig, run_until_drained, start_pipeline
+from tillflow.streaming import alerts, attributed, bursts, curated, live, partials, resume, sinks
+from tillflow.streaming.ingest import (
+    PipelineConfig,
+    land_transactions,
+    run_until_drained,
+    start_pipeline,
+    without_retries,
+)
 from tillflow.streaming.users import distinct_users_per_hour
 from tillflow.streaming.windowed import windowed_revenue_stream
 
@@ -200,3 +206,28 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day, week and month totals per category, city and payment method from stored days."""
     return periods.sales_by_period(daily_sales(spark, data_dir))
+
+
+def retry_free_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the bus without the messages that producers sent again; return the folder read back."""
+    work = new_work_dir(spark, "retry_free_ingest")
+    sent_once = without_retries(_bus_stream(spark, data_dir))
+    run_until_drained([land_transactions(sent_once, f"{work}/landed", f"{work}/checkpoint", available_now=True)])
+    return read_transactions(spark, f"{work}/landed")
+
+
+def purchase_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases that are at least the user's fifth within ten minutes, flagged on the stream."""
+    work = new_work_dir(spark, "purchase_bursts")
+    decoded = decode_transactions(_bus_stream(spark, data_dir), carry=("timestamp",))
+    flags = bursts.purchase_bursts(decoded)
+    run_until_drained([sinks.append_parquet(flags, f"{work}/flags", f"{work}/checkpoint", available_now=True)])
+    return sinks.read_sink(spark, f"{work}/flags", flags.schema)
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase of the visitors with the view or click before it, kept current on the stream."""
+    work = new_work_dir(spark, "purchase_attribution")
+    q = attributed.keep_attributed(_event_stream(spark, data_dir), work, f"{work}/checkpoint", available_now=True)
+    run_until_drained([q])
+    return attributed.credited_purchases(spark, work)

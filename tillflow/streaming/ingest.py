@@ -11,8 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.schema import TRANSACTION_FIELDS
 from tillflow.sources.bus import decode_transactions
 from tillflow.streaming import sinks
 from tillflow.streaming.windowed import windowed_revenue_stream
@@ -32,6 +34,21 @@ def land_transactions(
     )
 
 
+def without_retries(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Decoded transactions of a bus stream, each once however often its message was sent.
+
+    A retry repeats an earlier message byte by byte, at most ``delay`` later. The state
+    forgets a message when the watermark on the send time has passed it by that much.
+    A transaction sent again with other values is a correction and stays, and so does
+    every message without a transaction id.
+    """
+    decoded = decode_transactions(messages, carry=("timestamp", "value"))
+    place = F.concat_ws(":", "partition", "offset")
+    message = F.when(F.col("transaction_id").isNotNull(), F.md5("bus_value")).otherwise(place)
+    sent = decoded.withColumn("message", message).withWatermark("bus_timestamp", delay)
+    return sent.dropDuplicatesWithinWatermark(["message"]).select(*TRANSACTION_FIELDS)
+
+
 @dataclass
 class PipelineConfig:
     """Where and how often the consumer's queries write."""
