@@ -25,6 +25,8 @@ CASES = [
     (batch_jobs.conversion_funnel, BS.CONVERSION_FUNNEL_SQL),
     (BJ.warehouse_load, S.WAREHOUSE_LOAD_SQL),
     (SJ.visit_log, S.VISIT_LOG_SQL),
+    (BJ.message_fields, S.MESSAGE_FIELDS_SQL),
+    (SJ.revenue_watch, S.REVENUE_WATCH_SQL),
     (SJ.retry_free_ingest, S.RETRY_FREE_INGEST_SQL),
     (SJ.purchase_bursts, S.PURCHASE_BURSTS_SQL),
     (SJ.purchase_attribution, S.PURCHASE_ATTRIBUTION_SQL),

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import bus_metrics as M
+from tillflow.operators import fields
 from tillflow.operators import replay as RP
 from tillflow.plans.tables import bus, decoded_bus, landed, offset_log
 from tillflow.session import checkpoint_root, new_work_dir
-from tillflow.sources.bus import decode_transactions, encode_transactions, publish_folder
+from tillflow.sources.bus import complete_objects, decode_transactions, encode_transactions, publish_folder
 from tillflow.sources import warehouse
 from tillflow.sources.landed import union_batches as union_frames
 
@@ -89,3 +90,8 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.load(landed(spark, data_dir), folder, "history")
     warehouse.load(decoded_bus(spark, data_dir, keep_position=False), folder, "bus")
     return warehouse.read_sales(spark, folder)
+
+
+def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that the messages on the bus hold, by JSON type, with how often and when."""
+    return fields.message_fields(complete_objects(bus(spark, data_dir), "timestamp"))

@@ -302,3 +302,41 @@ FROM events p LEFT JOIN LATERAL (
   ORDER BY ts DESC, event_id DESC, event_type LIMIT 1) t ON true
 WHERE p.event_type = 'purchase' AND p.user_id IS NOT NULL AND p.ts IS NOT NULL
 """
+
+REVENUE_WATCH_SQL = f"""WITH {_DECODED},
+sent AS (
+  SELECT bus_time, amount, nfc_normalize(lower(nfc_normalize(trim(category, E' \\t\\n\\r')))) AS category,
+         transaction_id IS NOT NULL AND COALESCE(bus_time - lag(bus_time) OVER (
+           PARTITION BY transaction_id ORDER BY bus_time, partition, "offset") <= INTERVAL 10 MINUTE, false) AS retry
+  FROM decoded WHERE amount IS NOT NULL AND NOT isnan(amount)),
+minutes AS (
+  SELECT category, epoch_us(bus_time) // 60000000 AS sold_in, SUM(TRY_CAST(amount AS DECIMAL(18,6))) AS revenue,
+         COUNT(*) AS sales
+  FROM sent WHERE NOT retry GROUP BY ALL),
+hours AS (
+  SELECT category, sold_in + wait + back AS minute, back > 0 AS earlier, SUM(revenue) AS revenue, SUM(sales) AS sales
+  FROM minutes, range(1, 61) w(wait), (VALUES (0), (1440)) b(back) GROUP BY ALL)
+SELECT to_timestamp(minute * 60) AS minute, category,
+       CAST(COALESCE(SUM(revenue) FILTER (NOT earlier), 0) AS DOUBLE) AS revenue,
+       CAST(COALESCE(SUM(sales) FILTER (NOT earlier), 0) AS BIGINT) AS sales,
+       CAST(COALESCE(SUM(revenue) FILTER (earlier), 0) AS DOUBLE) AS revenue_day_before,
+       CAST(COALESCE(SUM(sales) FILTER (earlier), 0) AS BIGINT) AS sales_day_before
+FROM hours WHERE minute <= (SELECT epoch_us(MAX(bus_time)) // 60000000 + 1 FROM decoded)
+GROUP BY hours.minute, category
+"""
+
+MESSAGE_FIELDS_SQL = f"""WITH RECURSIVE {_DECODED},
+found AS (
+  SELECT partition, "offset", bus_time, CAST(NULL AS VARCHAR) AS field, j FROM obj WHERE j IS NOT NULL
+  UNION ALL
+  SELECT partition, "offset", bus_time, concat_ws('.', field, entry.key), entry.value
+  FROM (SELECT *, unnest(map_entries(CAST(j AS MAP(VARCHAR, JSON)))) AS entry FROM found
+        WHERE json_type(j) = 'OBJECT')),
+typed AS (
+  SELECT DISTINCT partition, "offset", bus_time, field, CASE COALESCE(json_type(j), 'NULL')
+         WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+         WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+  FROM found WHERE field IS NOT NULL)
+SELECT field, json_type, COUNT(*) AS records, MIN(bus_time) AS first_seen, MAX(bus_time) AS last_seen
+FROM typed GROUP BY 1, 2
+"""

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import dashboard as D
-from tillflow.operators import periods, visits
+from tillflow.operators import periods, visits, watch
 from tillflow.plans.tables import BUS, EVENTS, bus, landed, offset_log, table_path
 from tillflow.schema import TRANSACTION_SCHEMA
-from tillflow.session import configure_session, new_work_dir
+from tillflow.session import configure_session, materialize, new_work_dir
 from tillflow.sources.bus import decode_transactions, read_bus_stream, read_file_stream
 from tillflow.sources.landed import read_transactions
 from tillflow.streaming import alerts, attributed, bursts, curated, live, partials, resume, sinks
@@ -231,3 +231,16 @@ def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     q = attributed.keep_attributed(_event_stream(spark, data_dir), work, f"{work}/checkpoint", available_now=True)
     run_until_drained([q])
     return attributed.credited_purchases(spark, work)
+
+
+def revenue_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each minute's revenue of the past hour beside the same hour a day earlier, from the stream."""
+    work = new_work_dir(spark, "revenue_watch")
+    decoded = decode_transactions(_bus_stream(spark, data_dir), carry=("timestamp",))
+    q = partials.keep_current(
+        decoded, watch.sales, watch.merge_sales, f"{work}/sales", f"{work}/checkpoint", available_now=True
+    )
+    run_until_drained([q])
+    schema = watch.sales(spark.createDataFrame([], decoded.schema)).schema
+    merged = partials.current(spark, watch.merge_sales, f"{work}/sales", schema)
+    return watch.revenue_watch(materialize(merged, "sales"))

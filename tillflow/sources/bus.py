@@ -128,6 +128,22 @@ def is_object(text: Column, listed: Column) -> Column:
     return alone & (~text.contains("]") | as_field["v"].isNotNull())
 
 
+def _listed(text: str, schema: StructType) -> Column:
+    """The records in a text, read as the items of a list; once, whatever is asked of the result.
+
+    Filters do not move below an unfolded list, so no message is parsed again for them.
+    """
+    records = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), _STRICT)
+    return F.explode_outer(F.array(records)).alias("listed")
+
+
+def complete_objects(messages: DataFrame, *carry: str) -> DataFrame:
+    """``text`` and the columns ``carry`` of each record whose value is one complete JSON object."""
+    texts = messages.select(*carry, F.trim(F.col("value").cast("string"), F.lit(_SPACE)).alias("text"))
+    listed = texts.select("*", _listed("text", StructType(WIRE_SCHEMA.fields[:1])))
+    return listed.where(is_object(F.col("text"), F.col("listed"))).drop("listed")
+
+
 def decode_transactions(
     messages: DataFrame, keep_position: bool = True, carry: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -143,9 +159,7 @@ def decode_transactions(
         *[F.col(c).alias(f"bus_{c}") for c in carry],
         F.trim(F.col("value").cast("string"), F.lit(_SPACE)).alias("text"),
     )
-    # Filters do not move below an unfolded list, so each message is parsed only once.
-    records = F.from_json(F.concat(F.lit("["), "text", F.lit("]")), ArrayType(WIRE_SCHEMA), _STRICT)
-    listed = texts.select("*", F.explode_outer(F.array(records)).alias("listed"))
+    listed = texts.select("*", _listed("text", WIRE_SCHEMA))
     complete = F.when(is_object(F.col("text"), F.col("listed")), F.get("listed", F.lit(0)))
     decoded = listed.select(*kept, "text", complete.alias("data"))
     fields = {c: F.col(f"data.{c}") for c in TRANSACTION_FIELDS}
