@@ -224,3 +224,14 @@ def test_class_gradient_equals_differences():
 def test_language_model_of_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string").limit(0)
     assert language_model.score(docs, "doc_id", "text", F.lit(False)).count() == 0
+
+
+@pytest.mark.parametrize("rows", [1, 2, 4, 6, 10])
+def test_small_tables_return_every_candidate(spark, rows):
+    rng = np.random.default_rng(rows)
+    vectors = [(k, rng.normal(size=16).tolist()) for k in range(rows)]
+    table = spark.createDataFrame(vectors * 2, "id long, v array<double>")
+    found = nearest.nearest(table, "id", "v", every=3, count=5).collect()
+    asked = len(range(0, rows, 3))
+    assert len(found) == asked * min(5, rows - 1)
+    assert len({(r.query_id, r.id) for r in found}) == len(found)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -132,6 +133,39 @@ def test_headings_and_comments_of_an_article():
     assert kept == [STORY.strip(), "Related work", STORY.strip()]
 
 
+@pytest.mark.parametrize("notice", [
+    "<div class=ad>Sponsored by</div>", "<div class=ad>Advertisement</div>", "<div class=share>Share</div>",
+    "<div class=subscribe>Subscribe now</div>", "<div class=notice>Members only</div>", "<p class=ad>Buy shoes",
+])
+def test_short_notices_inside_an_article_go(notice):
+    page = f"<article><p>{STORY}</p>{notice}<p>{STORY}</p></article>"
+    assert html_text.main_text(page, html_text.train_tree()).split("\n\n") == [STORY.strip()] * 2
+
+
+def test_items_left_open_end_where_the_next_begins():
+    page = (f"<article><p>{STORY}</p><ul><li class=ad>An offer<li>The first item of the list<ul><li>Inner</ul>"
+            f"<li>The last</ul><dl><dt>Term<dd class=ad>Buy<dt>Other</dl>"
+            f"<table><tr><td class=ad>Buy<td>Cell<tr><td>Row</table><p>{STORY}</p></article>")
+    kept = html_text.main_text(page, html_text.train_tree()).split("\n\n")
+    assert kept[1:-1] == ["The first item of the list", "Inner", "The last", "Term", "Other", "Cell", "Row"]
+
+
+def test_open_markup_takes_time_in_proportion():
+    def seconds(paragraphs: int) -> float:
+        page, start = "<p>Some <b>bold</b> words" * paragraphs, time.process_time()
+        html_text.main_text(page, tree)
+        return time.process_time() - start
+
+    tree = html_text.train_tree()
+    assert seconds(40_000) < 12 * seconds(8_000)
+
+
+def test_page_columns_and_repeated_pages(spark):
+    pages = spark.createDataFrame([(1, PAGE, "mine")] * 2, "id long, html string, tree string")
+    assert [r.tree for r in html_text.extract(pages, "html").collect()] == ["mine"] * 2
+    assert html_text.extract(pages.limit(0), "html").count() == 0
+
+
 def spoken(rng: random.Random, syllables: str, words: int) -> str:
     parts = syllables.split()
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(words))

@@ -34,6 +34,20 @@ VOID = frozenset(
 HIDDEN = frozenset(
     "title script style noscript template iframe object svg math audio video canvas".split()
 )
+# Start tags that end a paragraph left open.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul".split()
+)
+# Start tags that end such items left open, and the elements that hold items of their own.
+_CELL, _TERM = ("td", "th"), ("dt", "dd")
+ENDS_ITEM = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    **dict.fromkeys(_TERM, (_TERM, ("dl",))),
+    **dict.fromkeys(_CELL, (_CELL, ("tr", "table"))),
+    "tr": (("tr",), ("table",)),
+    "option": (("option",), ("select", "datalist")),
+}
 ARTICLE_TAGS = frozenset("article main".split())
 BOILERPLATE_TAGS = frozenset(
     "nav header footer aside form button select option textarea input label menu dialog".split()
@@ -100,6 +114,8 @@ class BlockReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open = [Element()]
+        # Where the open elements of each tag lie, so that none is searched for.
+        self.at: dict[str, list[int]] = {}
         # The element that each block stands in.
         self.places: list[Element] = []
         self.parts: list[str] = []
@@ -114,6 +130,7 @@ class BlockReader(HTMLParser):
         named = _announced(attrs)
         if tag not in INLINE or named & BOILERPLATE_WORDS:
             self._end_block()
+        self._end_left_open(tag)
         if tag in VOID or tag in INLINE and not named & BOILERPLATE_WORDS:
             return
         outer = self.open[-1]
@@ -140,8 +157,27 @@ class BlockReader(HTMLParser):
                 mark = Mark(1.0)
             else:
                 marks += (Mark(WRAPPER_SHARE),)
+        self.at.setdefault(tag, []).append(len(self.open))
         self.open.append(Element(tag, outer.hidden or tag in HIDDEN, article, boilerplate, marks, mark))
 
+    def _last(self, *tags: str) -> int:
+        """Place of the innermost open element with one of these tags, 0 if there is none."""
+        return max((self.at[tag][-1] for tag in tags if self.at.get(tag)), default=0)
+
+    def _end_left_open(self, tag: str) -> None:
+        """End the paragraph and the item that this start tag cannot stand in."""
+        if tag in ENDS_PARAGRAPH and self._last("p") > self._last("td", "th", "button", "caption"):
+            self._close(self._last("p"))
+        items, holders = ENDS_ITEM.get(tag, ((), ()))
+        if self._last(*items) > self._last(*holders):
+            self._close(self._last(*items))
+
+    def _close(self, at: int) -> None:
+        """End an open element and all in it."""
+        for element in self.open[at:]:
+            self.at[element.tag].pop()
+        del self.open[at:]
+
     def handle_startendtag(self, tag, attrs):
         if tag in VOID or tag not in INLINE:
             self.handle_starttag(tag, attrs)
@@ -151,11 +187,11 @@ class BlockReader(HTMLParser):
     def handle_endtag(self, tag):
         if tag == "a":
             self.in_link = 0
-        at = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag == tag), 0)
+        at = self._last(tag)
         if tag not in INLINE or at:
             self._end_block()
         if at:
-            del self.open[at:]
+            self._close(at)
 
     def handle_data(self, data):
         if self.open[-1].hidden:
@@ -264,7 +300,8 @@ def extract(pages: DataFrame, html: str, into: str = "text") -> DataFrame:
     """``pages`` with the main text of each whole page in column ``into``.
 
     Null and empty pages give an empty text. White space inside a block becomes
-    one space. An existing column named ``into`` is replaced.
+    one space. An existing column named ``into`` is replaced. The time for a page grows
+    with its length, whatever its markup leaves open. Repeated rows are read one by one.
     """
     tree = train_tree()
 

@@ -80,11 +80,32 @@ def nearest(
     all other rows are their candidates. Ranks start at 1,
     ties go to the smaller key. Unusable vectors take no part. Repeated keys
     count as one row if their vectors agree. Both sides of a large bucket are
-    split, so no task holds more than one block of each.
+    split, so no task holds more than one block of each. A query whose buckets hold
+    fewer than ``count`` vectors, as in small tables, is compared with all.
     """
     units = materialize(unit_vectors(rows, key, vector), "units")
-    base = filed(units, tables, 1)
-    queries = filed(units.where(F.col("id") % every == 0), tables, probes)
+    asked = units.where(F.col("id") % every == 0)
+    found = _compared(filed(asked, tables, probes), filed(units, tables, 1), count, block_rows)
+    best = materialize(_best(found, count), "nearest")
+    served = best.where(F.col("rank") == count).select(F.col("query_id").alias("id"))
+    short = materialize(asked.join(served, "id", "left_anti"), "short")
+    if not short.isEmpty():
+        one = F.lit(0).alias("bucket")
+        rest = _compared(short.select("id", "unit", one), units.select("id", "unit", one), count, block_rows)
+        full = best.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti")
+        best = full.unionByName(_best(rest, count))
+    return best.select("query_id", "rank", F.col("id").alias(key), "score")
+
+
+def _best(found: DataFrame, count: int) -> DataFrame:
+    """The ``count`` nearest vectors of each query among those found, ranked from 1."""
+    best = found.where("score > -2").groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+
+
+def _compared(queries: DataFrame, base: DataFrame, count: int, block_rows: int) -> DataFrame:
+    """``query_id, id, score``: the nearest vectors of each query in every bucket it looks into."""
     base_parts, query_parts = _parts(base, block_rows), _parts(queries, block_rows)
 
     def blocks(side: DataFrame, own: Column, other: Column, names: tuple[str, str]) -> DataFrame:
@@ -102,8 +123,4 @@ def nearest(
             base["id"].to_numpy(), unpack(base["unit"]), count,
         )
 
-    found = left.cogroup(right).applyInPandas(compare, "query_id long, id long, score double")
-    best = found.where("score > -2").groupBy("query_id", "id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-    return best.select("query_id", "rank", F.col("id").alias(key), "score")
+    return left.cogroup(right).applyInPandas(compare, "query_id long, id long, score double")
