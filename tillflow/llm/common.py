@@ -11,6 +11,8 @@ BATCH = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
+# Texts that a sample has of each label, however long they are.
+LEAST_TEXTS = 4
 # Characters that separate words: space and the ASCII controls tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -40,9 +42,9 @@ def bounded_sample(
     ``labels`` holds keys with their labels, ``docs`` keys with their texts. The
     pick goes by key hash and depends on the rows alone, so reruns agree. Only
     keys are ranked, after a cut by hash that leaves a few times ``size`` rows of
-    a frequent label, and only the picked texts move. A text above a sixteenth of
-    ``max_bytes`` comes after all shorter ones and gives only its beginning, so no
-    text keeps others out and a label of long texts has a sample too.
+    a frequent label, and only the picked texts move. Texts are taken whole. Those above
+    a sixteenth of ``max_bytes`` come after all shorter ones, so none keeps others out.
+    The first ``LEAST_TEXTS`` of a label are taken whatever their length.
     """
     place = F.xxhash64(F.col(key).cast("string"))
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, label)
@@ -53,10 +55,8 @@ def bounded_sample(
     ids = ids.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= size)
     picked = docs.where(F.col(text).isNotNull()).select(key, text)
     picked = picked.join(F.broadcast(ids.select(key, label)), key)
-    # A character takes up to four bytes.
-    long = F.octet_length(text) > max_bytes // 16
-    start = F.substring(text, 1, max(1, max_bytes // 64))
-    picked = picked.withColumns({"_long": long, text: F.when(long, start).otherwise(F.col(text))})
+    picked = picked.withColumn("_long", F.octet_length(text) > max_bytes // 16)
     order = Window.partitionBy(label).orderBy("_long", place, key)
     total = F.sum(F.octet_length(text)).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    return picked.withColumn("_bytes", total).where(F.col("_bytes") <= max_bytes).drop("_bytes", "_long")
+    taken = (total <= max_bytes) | (F.row_number().over(order) <= LEAST_TEXTS)
+    return picked.withColumn("_taken", taken).where("_taken").drop("_taken", "_long")

@@ -1,7 +1,7 @@
 """Toxicity by compression distance: which of two dictionaries explains a text better.
 
-Two zstandard dictionaries are trained, one on ordinary text and one on
-passages typical of toxic text. A text is cut into windows of whole words, and
+Two zstandard dictionaries are trained, one on ordinary text and one on the
+passages of toxic texts that hold words typical of them. A text is cut into windows of whole words, and
 each window is compressed once with the ordinary dictionary and once with the
 toxic one in front of it. The bytes saved by the toxic dictionary, counted at a
 few thresholds and calibrated on labelled texts, give the score.
@@ -33,6 +33,9 @@ _WINDOWS = re.compile(rb"(?s).{1,%d}(?=\s|$)|.{1,%d}" % (WINDOW, WINDOW))
 SAVED = (2, 4, 6, 8)
 ORDINARY_BYTES = 32_000
 TOXIC_BYTES = 8_000
+# A passage reaches so many bytes beyond its word; its dictionary is made of segments
+# of so many bytes, chosen by the shorter runs that they share with other passages.
+AROUND, SEGMENT, RUN = 2, 16, 8
 # A word is typical of toxic text if its use there carries this log-likelihood
 # evidence and is so many times more frequent than in ordinary text.
 EVIDENCE = 25.0
@@ -73,6 +76,22 @@ def typical_words(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
     return [word for _, word in sorted(found)]
 
 
+def passages(texts: list[bytes], words: list[bytes]) -> list[bytes]:
+    """Every place in the texts that holds one of the words, with the bytes around it."""
+    longest_first = b"|".join(re.escape(w) for w in sorted(words, key=len, reverse=True))
+    found = re.compile(rb"(?s).{0,%d}(?:%s).{0,%d}" % (AROUND, longest_first, AROUND))
+    return [p for t in texts for p in found.findall(t)] if words else []
+
+
+def toxic_dictionary(texts: list[bytes], words: list[bytes]) -> bytes:
+    """A dictionary trained on toxic passages; the words alone if there are too few to train."""
+    try:
+        trained = zstandard.train_dictionary(TOXIC_BYTES, passages(texts, words), k=SEGMENT, d=RUN)
+        return trained.as_bytes()[-TOXIC_BYTES:]
+    except (zstandard.ZstdError, ValueError):
+        return b"".join(b" " + word for word in reversed(words))[-TOXIC_BYTES:]
+
+
 def ordinary_dictionary(texts: list[bytes]) -> bytes:
     """A trained dictionary of ordinary text; the text itself if there is too little to train."""
     samples = [t[k : k + 200] for t in texts for k in range(0, len(t), max(200, len(t) // 3))]
@@ -156,8 +175,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, labe
     sample = bounded_sample(known, label, docs, key, text, SAMPLE_ROWS, SAMPLE_BYTES)
     for row in sorted(sample.collect(), key=lambda r: r[key]):
         texts[row[label]].append(normal(row[text]))
-    marks = typical_words(texts[1][::2], texts[0][::2])
-    toxic = b"".join(b" " + word for word in reversed(marks))[-TOXIC_BYTES:]
+    toxic = toxic_dictionary(texts[1][::2], typical_words(texts[1][::2], texts[0][::2]))
     model = ToxicityModel(ordinary_dictionary(texts[0][::2]), toxic, np.zeros(0))
     scorer = model.scorer()
     rest = [(t, x) for x in (0, 1) for t in texts[x][1::2]]
