@@ -11,6 +11,8 @@ BATCH = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
+# Passages that a sample takes of a very long text.
+PASSAGES = 16
 # Characters that separate words: space and the ASCII controls tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -41,8 +43,9 @@ def bounded_sample(
     pick goes by key hash and depends on the rows alone, so reruns agree. Only
     keys are ranked, after a cut by hash that leaves a few times ``size`` rows of
     a frequent label, and only the picked texts move. A text above a sixteenth of
-    ``max_bytes`` comes after all shorter ones and gives only its beginning, so no
-    text keeps others out and a label of long texts has a sample too.
+    ``max_bytes`` comes after all shorter ones and gives passages spread evenly over
+    its whole length, so no text keeps others out and a label of long texts has a
+    sample too.
     """
     place = F.xxhash64(F.col(key).cast("string"))
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, label)
@@ -53,10 +56,14 @@ def bounded_sample(
     ids = ids.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= size)
     picked = docs.where(F.col(text).isNotNull()).select(key, text)
     picked = picked.join(F.broadcast(ids.select(key, label)), key)
-    # A character takes up to four bytes.
+    # Characters of a passage; a character takes up to four bytes.
     long = F.octet_length(text) > max_bytes // 16
-    start = F.substring(text, 1, max(1, max_bytes // 64))
-    picked = picked.withColumns({"_long": long, text: F.when(long, start).otherwise(F.col(text))})
+    width = F.lit(max(1, max_bytes // (64 * PASSAGES) - 1))
+    passages = F.transform(
+        F.sequence(F.lit(0), F.lit(PASSAGES - 1)),
+        lambda k: F.substr(text, (k * F.length(text) / PASSAGES).cast("int") + 1, width),
+    )
+    picked = picked.withColumns({"_long": long, text: F.when(long, F.array_join(passages, " ")).otherwise(F.col(text))})
     order = Window.partitionBy(label).orderBy("_long", place, key)
     total = F.sum(F.octet_length(text)).over(order.rowsBetween(Window.unboundedPreceding, 0))
     return picked.withColumn("_bytes", total).where(F.col("_bytes") <= max_bytes).drop("_bytes", "_long")
