@@ -10,7 +10,8 @@ smoothed frequency.
 
 Texts are first turned into blocks: arrays of word numbers with the block's own
 word list. Corpus-wide counts reach a block by joining that list, so no task
-ever holds the whole vocabulary.
+ever holds the whole vocabulary. Words that occur in one block only need no
+join: the block's own count is the whole one.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import TaskContext
+import zstandard
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tillflow.session import materialize
 
@@ -37,9 +38,8 @@ ENDINGS = 1024
 CLASSES = 32
 # Class number that stands for the places before a text.
 START = CLASSES
-# Rows of the hashed feature table, as a power of two, and gradient steps. The
-# table travels to every task of every step, so it stays below a megabyte.
-FEATURE_BITS = 12
+# Rows of the hashed feature table, as a power of two, and gradient steps.
+FEATURE_BITS = 14
 STEPS = 40
 # Penalty on squared weights, so that rare features stay modest.
 RIDGE = 3.0
@@ -81,7 +81,7 @@ def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         uses = np.bincount(tokens[learn], minlength=len(numbers)).astype("int32")
         row = {
             "block": next(serial), "ids": ids, "held": held, "sizes": [len(p) for p in parts],
-            "tokens": tokens.tobytes(), "words": [_signed_hash(w) for w in numbers],
+            "tokens": zstandard.compress(tokens.tobytes()), "words": [_signed_hash(w) for w in numbers],
             "uses": uses, "endings": [_ending(w) for w in numbers],
         }
         return pd.DataFrame({name: [value] for name, value in row.items()})
@@ -101,9 +101,14 @@ def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield block()
 
 
+def _tokens(packed: bytes) -> np.ndarray:
+    """The word numbers of a block."""
+    return np.frombuffer(zstandard.decompress(packed), np.int32)
+
+
 def _training(tokens: bytes, sizes: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word numbers of a block's training texts, and where each text starts."""
-    words = np.frombuffer(tokens, np.int32)
+    words = _tokens(tokens)
     words = words[np.repeat(~np.asarray(held, bool), sizes)]
     kept = np.asarray(sizes)[~np.asarray(held, bool)]
     return words, np.cumsum(kept) - kept
@@ -219,15 +224,17 @@ def fit_classes(spark, contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     )
     ahead, last, size = weights, weights, 1.0
     for _ in range(STEPS):
-        now = ahead.astype(np.float32)
+        # Destroyed after the step, or the copies of all steps would stay on every executor's disk.
+        now = spark.sparkContext.broadcast(ahead.astype(np.float32))
 
-        def part(batches: Iterator[pd.DataFrame], now: np.ndarray = now) -> Iterator[pd.DataFrame]:
-            total = np.zeros(now.shape)
+        def part(batches: Iterator[pd.DataFrame], now: Broadcast = now) -> Iterator[pd.DataFrame]:
+            total = np.zeros(now.value.shape)
             for batch in batches:
-                total += gradient(np.stack(batch["context"]), np.stack(batch["counts"]), now)
+                total += gradient(np.stack(batch["context"]), np.stack(batch["counts"]), now.value)
             yield pd.DataFrame({"g": [total.astype(np.float32).tobytes()]})
 
         sums = [np.frombuffer(r.g, np.float32) for r in table.mapInPandas(part, "g binary").collect()]
+        now.destroy()
         weights = ahead + pace * (np.sum(sums, 0, float).reshape(ahead.shape) - RIDGE * ahead)
         larger = (1 + math.sqrt(1 + 4 * size * size)) / 2
         ahead = weights + (size - 1) / larger * (weights - last)
@@ -273,16 +280,16 @@ def score(docs: DataFrame, key: str, text: str, held_out: Column) -> DataFrame:
     blocks = materialize(rows.mapInPandas(_encode, BLOCKS), "blocks")
 
     listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "uses", "endings")))
-    same = Window.partitionBy("word")
     listed = listed.select("block", "pos", "col.words", "col.uses", "col.endings").toDF(
         "block", "pos", "word", "uses", "ending"
     )
-    total = F.sum("uses").over(same).alias("total")
-    first = F.row_number().over(same.orderBy("block")) == 1
-    counts = materialize(listed.select("block", "pos", "ending", total, first.alias("first")), "counts")
+    totals = listed.groupBy("word", "ending").agg(F.sum("uses").alias("total"), F.count("*").alias("blocks"))
+    totals = materialize(totals, "totals")
+    shared = totals.where("blocks > 1").select("word", "ending", "total")
+    counts = listed.join(shared, ["word", "ending"]).where("total != uses").select("block", "pos", "total")
 
     classes = word_classes(blocks)
-    by_ending = counts.where("first").groupBy("ending").agg(
+    by_ending = totals.groupBy("ending").agg(
         F.sum("total").alias("uses"), F.sum(F.signum("total")).alias("kinds")
     ).toPandas()
     mass = np.zeros(CLASSES)
@@ -294,9 +301,9 @@ def score(docs: DataFrame, key: str, text: str, held_out: Column) -> DataFrame:
 
     def rate(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
-        total = np.zeros(len(row.endings), np.int64)
+        total = np.array(row.uses, np.int64)
         total[counts["pos"]] = counts["total"]
-        tokens, sizes = np.frombuffer(row.tokens, np.int32), np.asarray(row.sizes)
+        tokens, sizes = _tokens(row.tokens), np.asarray(row.sizes)
         starts = np.cumsum(sizes) - sizes
         kind, uses_of = classes[row.endings], np.log10(total + ADD)
         within = uses_of - np.log10(mass)[kind]
@@ -315,6 +322,6 @@ def score(docs: DataFrame, key: str, text: str, held_out: Column) -> DataFrame:
         "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double"
     )
-    own = blocks.select("block", "ids", "held", "sizes", "tokens", "endings").groupBy("block")
-    found = own.cogroup(counts.select("block", "pos", "total").groupBy("block")).applyInPandas(rate, schema)
+    own = blocks.select("block", "ids", "held", "sizes", "tokens", "uses", "endings").groupBy("block")
+    found = own.cogroup(counts.groupBy("block")).applyInPandas(rate, schema)
     return found.withColumnRenamed("id", key)
