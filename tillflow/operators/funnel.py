@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.session import materialize
+
 
 def _time_of(event_type: str) -> Column:
     return F.when(F.col("event_type") == event_type, F.col("ts"))
@@ -17,6 +19,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
     follows their first view of the day, and buys if their last purchase
     follows the first such click, so minima and maxima per visitor and day are
     enough and a visitor with very many events is summed up before the shuffle.
+    The table of visits serves twice, so it is written once.
     """
     visit = ["event_date", "user_id"]
     known = events.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
@@ -27,6 +30,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
         .agg(F.min(_time_of("view")).alias("first_view"), F.max(_time_of("purchase")).alias("last_purchase"))
         .where(F.col("first_view").isNotNull())
     )
+    visits = materialize(visits, "visits")
     clicks = dated.where(F.col("event_type") == "click").join(visits, visit)
     first_click = clicks.where(F.col("ts") > F.col("first_view")).groupBy(*visit).agg(F.min("ts").alias("first_click"))
     bought = F.col("last_purchase") > F.col("first_click")
