@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.operators import active_users as A
 from tillflow.operators import customers as C
 from tillflow.operators import recommend
 from tillflow.plans.tables import landed
+from tillflow.session import new_work_dir
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +52,10 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories that each user has not bought, scored by what similar users bought."""
     return recommend.category_recommendations(landed(spark, data_dir))
+
+
+def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: distinct users of the last 1, 7 and 30 days, from stored daily sketches."""
+    folder = new_work_dir(spark, "active_users")
+    A.add_days(landed(spark, data_dir), folder)
+    return A.active_users(A.read_days(spark, folder))
