@@ -89,6 +89,23 @@ def test_the_fifth_purchase_in_ten_minutes_is_flagged(spark, scratch):
     assert run() == (flagged, 1)
 
 
+def test_users_share_the_state_but_not_their_purchases(spark, scratch):
+    # Made-up buyers, one for each first letter of an id; every third one buys fast enough.
+    users = [chr(0x4E00 + n) for n in range(3 * bursts.GROUPS)]
+    fast = set(users[::3])
+    for first, last in ((0, 3), (3, 5)):
+        buys = [(n * (2 if u in fast else 3), f"{u}{n}") for u in users for n in range(first, last)]
+        send(spark, f"{scratch}/bus", [(at, record(name, later(at), 5)) for at, name in buys])
+    messages = read_file_stream(spark, f"{scratch}/bus", BUS_SCHEMA, None, 1)
+    flags = bursts.purchase_bursts(decode_transactions(messages, carry=("timestamp",)))
+    query = sinks.append_parquet(flags, f"{scratch}/flags", f"{scratch}/ckpt", available_now=True)
+    run_until_drained([query])
+    state = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert 0 < max(state) <= bursts.GROUPS
+    found = sinks.read_sink(spark, f"{scratch}/flags", flags.schema).collect()
+    assert sorted((r.transaction_id, r.sent_at) for r in found) == sorted((f"{u}4", later(8)) for u in fast)
+
+
 def test_late_views_change_what_purchases_are_credited_to(spark, scratch):
     def event(number, minute, kind, user=1):
         return (number, user, later(minute), 9.5, kind)
