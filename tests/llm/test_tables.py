@@ -221,6 +221,43 @@ def test_class_gradient_equals_differences():
     assert slope[row, 4] == pytest.approx(measured, rel=1e-4, abs=1e-6)
 
 
+def test_language_model_learns_which_word_follows_which(spark):
+    # Invented words with one ending, so that only the words themselves tell what comes next.
+    rng = random.Random(8)
+    after = {f"{a}{b}ing": [f"{b}{a}ing", f"{b}{b}ing"] for a in "bdfgklmn" for b in "prstvwxz"}
+    after |= {w: [rng.choice(list(after))] for follow in list(after.values()) for w in follow}
+
+    def text() -> str:
+        words = [rng.choice(list(after))]
+        while len(words) < 60:
+            words.append(rng.choice(after[words[-1]]))
+        return " ".join(words)
+
+    docs = spark.createDataFrame([(k, text()) for k in range(400)], "doc_id long, text string")
+    found = language_model.score(docs, "doc_id", "text", F.col("doc_id") % 5 == 2).where("held_out").toPandas()
+    assert found.score.sum() > found.base_score.sum() + 0.3 * found.n_tokens.sum()
+
+
+def test_chances_of_all_words_add_up_to_one():
+    rng = np.random.default_rng(4)
+    side = language_model.CLASSES + 1
+    depth = language_model.TOP + language_model.DEEP
+    guess = language_model._log_odds(rng.random((side**3, language_model.CLASSES)))
+    tree = language_model.Tree(
+        guess, language_model._log_odds(rng.random(1 << depth)), rng.normal(size=1 << 14).astype(np.float32)
+    )
+    # One word for each leaf, all after the same two words.
+    kinds = np.repeat(np.arange(language_model.CLASSES), 1 << language_model.DEEP)
+    bits = np.tile(np.arange(1 << language_model.DEEP), language_model.CLASSES).astype(np.uint64)
+    last = bits << np.uint64(language_model.HASH_BITS - language_model.DEEP)
+    words = np.stack([np.full_like(last, 7), np.full_like(last, 9), last], 1).reshape(-1)
+    kinds = np.stack([np.full_like(kinds, 3), np.full_like(kinds, 5), kinds], 1).reshape(-1)
+    chance = np.zeros(len(words))
+    for part, _, _, odds, turn in tree.decisions(words, kinds, np.arange(0, len(words), 3)):
+        chance[part] -= np.log1p(np.exp(np.where(turn, -odds, odds).astype(float)))
+    assert np.exp(chance[2::3]).sum() == pytest.approx(1, rel=1e-4)
+
+
 def test_language_model_of_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string").limit(0)
     assert language_model.score(docs, "doc_id", "text", F.lit(False)).count() == 0

@@ -1,12 +1,15 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-The probability of a word is the probability of its class given the words
-before it, times the probability of the word within its class. Classes group
-word endings that keep the same company. The class factor is a softmax over
-hashed n-gram and skip features of the previous three classes, fitted by
-gradient steps that Spark tasks compute over the counts of all training texts.
-Within a class the only feature is the word itself, whose best fit is its
-smoothed frequency.
+A word is reached by yes-or-no decisions: first to its class, then by the bits
+of its hash to a leaf that it shares with few others, where its smoothed
+frequency decides. Classes group word endings that keep the same company.
+
+Every decision starts from a first guess. For classes it is a softmax over hashed
+n-gram and skip features of the previous three classes, fitted by gradient steps;
+below them it is the frequency of the words on either side. Hashed n-gram and skip
+features of the previous two words then correct the guess. Their weights are fitted
+by iterative scaling: Spark tasks add up what all training texts hold and what the model
+expects.
 
 Texts are first turned into blocks: arrays of word numbers with the block's own
 word list. Corpus-wide counts reach a block by joining that list, so no task
@@ -20,6 +23,7 @@ import itertools
 import math
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -35,6 +39,7 @@ from tillflow.session import materialize
 BLOCK_WORDS = 1_000_000
 # Hashed word endings, and the classes they are grouped into.
 ENDINGS = 1024
+HASH_BITS = 54
 CLASSES = 32
 # Class number that stands for the places before a text.
 START = CLASSES
@@ -43,6 +48,17 @@ FEATURE_BITS = 14
 STEPS = 40
 # Penalty on squared weights, so that rare features stay modest.
 RIDGE = 3.0
+# Decisions that lead to a class, and from there to a leaf.
+TOP = 5
+DEEP = 9
+# Most rows of the table of word features, as a power of two, and steps of iterative scaling.
+WORD_BITS = 20
+SCALINGS = 2
+# Tokens handled at once, so that their arrays stay in the processor's cache.
+STRIDE = 8192
+# Share of a step that each word feature takes, and counts added to both sides of it.
+PART = 0.5
+CALM = 2.0
 # Added to every count, and to one unseen word per class.
 ADD = 0.1
 # The token that ends every text; no word holds a space.
@@ -50,7 +66,7 @@ END = b" "
 
 BLOCKS = (
     "block long, ids array<long>, held array<boolean>, sizes array<int>, tokens binary, "
-    "words array<long>, uses array<int>, endings array<int>"
+    "words array<long>, uses array<int>"
 )
 
 
@@ -62,16 +78,17 @@ class _Numbers(dict):
         return number
 
 
-def _signed_hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
+def _word_key(word: bytes) -> int:
+    """64 bits that stand for a word: ten for its ending and the rest of its hash."""
+    return zlib.crc32(word[-3:]) % ENDINGS << HASH_BITS | xxhash.xxh64_intdigest(word) >> (64 - HASH_BITS)
 
 
-def _ending(word: bytes) -> int:
-    return zlib.crc32(word[-3:]) % ENDINGS
+def _endings(words: np.ndarray) -> np.ndarray:
+    return (np.asarray(words).view(np.uint64) >> np.uint64(HASH_BITS)).astype(np.int64)
 
 
 def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Blocks of texts as word numbers, with each word's hash, ending and training uses."""
+    """Blocks of texts as word numbers, with each word's key and training uses."""
     serial = itertools.count(TaskContext.get().partitionId() << 32)
     ids, held, parts, numbers, size = [], [], [], _Numbers(), 0
 
@@ -81,8 +98,8 @@ def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         uses = np.bincount(tokens[learn], minlength=len(numbers)).astype("int32")
         row = {
             "block": next(serial), "ids": ids, "held": held, "sizes": [len(p) for p in parts],
-            "tokens": zstandard.compress(tokens.tobytes()), "words": [_signed_hash(w) for w in numbers],
-            "uses": uses, "endings": [_ending(w) for w in numbers],
+            "tokens": zstandard.compress(tokens.tobytes()), "uses": uses,
+            "words": np.array([_word_key(w) for w in numbers], np.uint64).view(np.int64),
         }
         return pd.DataFrame({name: [value] for name, value in row.items()})
 
@@ -133,11 +150,11 @@ def _counted(blocks: DataFrame, cells: int, cell_of) -> pd.DataFrame:
             for row in batch.itertuples():
                 words, starts = _training(row.tokens, row.sizes, row.held)
                 if len(words):
-                    total += np.bincount(cell_of(row.endings[words], starts), minlength=cells)
+                    total += np.bincount(cell_of(_endings(row.words)[words], starts), minlength=cells)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"cell": used, "n": total[used]})
 
-    columns = blocks.select("tokens", "sizes", "held", "endings")
+    columns = blocks.select("tokens", "sizes", "held", "words")
     counts = columns.mapInPandas(count, "cell long, n long")
     return counts.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
 
@@ -267,6 +284,113 @@ def context_cells(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return cell * CLASSES + classes
 
 
+def word_features(words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the n-grams and skips of the words before each token, given by their keys."""
+    one, two = (_before(words, starts, back, 0) for back in (1, 2))
+    mix = np.uint64(0x9E3779B97F4A7C15)
+    both = (one * mix + two) * mix
+    return [one * mix + np.uint64(1), both + np.uint64(2), two * mix + np.uint64(3)]
+
+
+def leaves(words: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Place of each word's leaf in the tree, whose root is 1 and whose node n leads to 2n and 2n + 1."""
+    bits = (words >> np.uint64(HASH_BITS - DEEP)).astype(np.int64) % (1 << DEEP)
+    return (1 << (TOP + DEEP)) + (classes.astype(np.int64) << DEEP) + bits
+
+
+def _log_odds(mass: np.ndarray) -> np.ndarray:
+    """First guess of every decision from the mass of the leaves (..., count), by node."""
+    levels = [mass]
+    while levels[0].shape[-1] > 1:
+        levels.insert(0, levels[0][..., ::2] + levels[0][..., 1::2])
+    tree = np.log(np.maximum(np.concatenate(levels[1:], -1), 1e-30))
+    odds = tree[..., 1::2] - tree[..., ::2]
+    return np.concatenate([np.zeros_like(odds[..., :1]), odds], -1).astype(np.float32)
+
+
+class Tree(NamedTuple):
+    """First guesses by context cell and by node, and the weights of the word features."""
+
+    top: np.ndarray
+    deep: np.ndarray
+    weights: np.ndarray
+
+    def decisions(self, words: np.ndarray, kinds: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
+        """The decisions on the way to the tokens, for some thousand tokens and one level at a time.
+
+        Gives the slice of tokens, the level, the rows of each feature, the log odds and the turns taken.
+        """
+        leaf, before = leaves(words, kinds), np.stack(word_features(words, starts))
+        cells = context_cells(kinds, starts) // CLASSES
+        shift = np.uint64(65 - len(self.weights).bit_length())
+        for first in range(0, len(words), STRIDE):
+            part = slice(first, first + STRIDE)
+            ends, near, cell = leaf[part], before[:, part], cells[part]
+            for level in range(TOP + DEEP):
+                node = ends >> (TOP + DEEP - level)
+                place = node.view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+                rows = near ^ place
+                rows *= np.uint64(0x9E3779B97F4A7C15)
+                rows >>= shift
+                rows = rows.view(np.int64)
+                odds = self.top[cell, node] if level < TOP else self.deep[node]
+                odds = odds + self.weights.take(rows).sum(0)
+                yield part, level, rows, odds, (ends >> (TOP + DEEP - level - 1)) & 1
+
+
+def _summed(blocks: DataFrame, classes: np.ndarray, tree: Tree, first: bool) -> np.ndarray:
+    """Right turns that the tree expects for every word feature in all training texts.
+
+    The ``first`` time, all turns and the right ones come before them.
+    """
+    spark = blocks.sparkSession
+    shared, size = spark.sparkContext.broadcast(tree), len(tree.weights)
+    slices = 64
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        guess, turns = np.zeros(size), np.zeros(size, np.int64)
+        for batch in batches:
+            for row in batch.itertuples():
+                tokens, starts = _training(row.tokens, row.sizes, row.held)
+                if not len(tokens):
+                    continue
+                words, kinds = np.asarray(row.words).view(np.uint64)[tokens], classes[_endings(row.words)][tokens]
+                for _, _, rows, odds, turn in shared.value.decisions(words, kinds, starts):
+                    right = 1 / (1 + np.exp(-odds.astype(float)))
+                    for at in rows:
+                        np.add.at(guess, at, right)
+                        if first:
+                            # Right turns in the lower half, all turns in the upper.
+                            np.add.at(turns, at, turn + (1 << 32))
+        total = np.stack([turns >> 32, turns % (1 << 32), guess] if first else [guess])
+        for k, piece in enumerate(np.split(total.astype(np.float32), slices, 1)):
+            yield pd.DataFrame({"slice": [k], "sums": [piece.tobytes()]})
+
+    def join(pieces: pd.DataFrame) -> pd.DataFrame:
+        sums = np.sum([np.frombuffer(p, np.float32) for p in sorted(pieces["sums"])], 0, np.float32)
+        return pd.DataFrame({"slice": pieces["slice"][:1], "sums": [sums.tobytes()]})
+
+    # A table of sums for every core, not for every part of the corpus.
+    columns = blocks.select("tokens", "sizes", "held", "words")
+    parts = columns.coalesce(spark.sparkContext.defaultParallelism).mapInPandas(add, "slice int, sums binary")
+    found = parts.groupBy("slice").applyInPandas(join, "slice int, sums binary").collect()
+    shared.destroy()
+    sums = [np.frombuffer(r.sums, np.float32).reshape(-1, size // slices) for r in sorted(found)]
+    return np.concatenate(sums, 1) if sums else np.zeros((3, size), np.float32)
+
+
+def fit_words(blocks: DataFrame, classes: np.ndarray, tree: Tree) -> Tree:
+    """The tree with weights under which every word feature sees as many right turns as in the texts."""
+    seen, right, guess = _summed(blocks, classes, tree, first=True)
+    for k in range(SCALINGS):
+        if k:
+            guess = _summed(blocks, classes, tree, first=False)[-1]
+        guess = np.minimum(guess, seen)
+        step = np.log((right + CALM) / (guess + CALM)) - np.log((seen - right + CALM) / (seen - guess + CALM))
+        tree = tree._replace(weights=(tree.weights + PART * step).astype(np.float32))
+    return tree
+
+
 def score(docs: DataFrame, key: str, text: str, held_out: Column) -> DataFrame:
     """Score every row of ``docs`` after learning from those that are not held out.
 
@@ -279,17 +403,16 @@ def score(docs: DataFrame, key: str, text: str, held_out: Column) -> DataFrame:
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), held_out.alias("held"))
     blocks = materialize(rows.mapInPandas(_encode, BLOCKS), "blocks")
 
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "uses", "endings")))
-    listed = listed.select("block", "pos", "col.words", "col.uses", "col.endings").toDF(
-        "block", "pos", "word", "uses", "ending"
-    )
-    totals = listed.groupBy("word", "ending").agg(F.sum("uses").alias("total"), F.count("*").alias("blocks"))
+    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "uses")))
+    listed = listed.select("block", "pos", "col.words", "col.uses").toDF("block", "pos", "word", "uses")
+    totals = listed.groupBy("word").agg(F.sum("uses").alias("total"), F.count("*").alias("blocks"))
     totals = materialize(totals, "totals")
-    shared = totals.where("blocks > 1").select("word", "ending", "total")
-    counts = listed.join(shared, ["word", "ending"]).where("total != uses").select("block", "pos", "total")
+    shared = totals.where("blocks > 1").select("word", "total")
+    counts = listed.join(shared, "word").where("total != uses").select("block", "pos", "total")
 
     classes = word_classes(blocks)
-    by_ending = totals.groupBy("ending").agg(
+    ending = F.shiftrightunsigned("word", HASH_BITS).cast("int")
+    by_ending = totals.groupBy(ending.alias("ending")).agg(
         F.sum("total").alias("uses"), F.sum(F.signum("total")).alias("kinds")
     ).toPandas()
     mass = np.zeros(CLASSES)
@@ -297,7 +420,17 @@ def score(docs: DataFrame, key: str, text: str, held_out: Column) -> DataFrame:
     mass += ADD
     uses, kinds = int(by_ending["uses"].sum()), int(by_ending["kinds"].sum())
     base_mass = uses + ADD * (kinds + 1)
-    after = class_model(blocks, classes).reshape(-1)
+    bits = F.shiftrightunsigned("word", HASH_BITS - DEEP) % (1 << DEEP)
+    leaf = F.get(F.lit(classes.tolist()), ending) * (1 << DEEP) + bits
+    learned = totals.where("total > 0").groupBy(leaf.alias("leaf"))
+    by_leaf = learned.agg(F.sum(F.col("total") + ADD).alias("mass")).toPandas()
+    filled = np.zeros(1 << (TOP + DEEP))
+    filled[by_leaf["leaf"]] = by_leaf["mass"]
+    tree = Tree(
+        _log_odds(10.0 ** class_model(blocks, classes)), _log_odds(filled),
+        np.zeros(1 << min(WORD_BITS, max(FEATURE_BITS, uses.bit_length())), np.float32),
+    )
+    shared_tree = docs.sparkSession.sparkContext.broadcast(fit_words(blocks, classes, tree))
 
     def rate(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
@@ -305,9 +438,15 @@ def score(docs: DataFrame, key: str, text: str, held_out: Column) -> DataFrame:
         total[counts["pos"]] = counts["total"]
         tokens, sizes = _tokens(row.tokens), np.asarray(row.sizes)
         starts = np.cumsum(sizes) - sizes
-        kind, uses_of = classes[row.endings], np.log10(total + ADD)
-        within = uses_of - np.log10(mass)[kind]
-        model = within[tokens] + after[context_cells(kind[tokens], starts)]
+        words, kind = np.asarray(row.words).view(np.uint64), classes[_endings(row.words)]
+        uses_of = np.log10(total + ADD)
+        known = total > 0
+        # An unseen word ends at its class, as one event beside all known words of the class.
+        ends = np.where(known, filled[leaves(words, kind) - len(filled)] / (1 - ADD / mass[kind]), mass[kind])
+        model = (uses_of - np.log10(ends))[tokens]
+        for part, level, _, odds, turn in shared_tree.value.decisions(words[tokens], kind[tokens], starts):
+            chance = -np.log1p(np.exp(np.where(turn, -odds, odds).astype(float))) / math.log(10)
+            model[part] += chance if level < TOP else np.where(known[tokens[part]], chance, 0)
         return pd.DataFrame(
             {
                 "id": pd.array(row.ids, "Int64"), "held_out": row.held, "n_tokens": sizes,
@@ -322,6 +461,6 @@ def score(docs: DataFrame, key: str, text: str, held_out: Column) -> DataFrame:
         "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double"
     )
-    own = blocks.select("block", "ids", "held", "sizes", "tokens", "uses", "endings").groupBy("block")
+    own = blocks.select("block", "ids", "held", "sizes", "tokens", "words", "uses").groupBy("block")
     found = own.cogroup(counts.groupBy("block")).applyInPandas(rate, schema)
     return found.withColumnRenamed("id", key)

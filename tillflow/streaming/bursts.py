@@ -74,7 +74,8 @@ def purchase_bursts(decoded: DataFrame, count: int = 5, minutes: int = 10, delay
     known = decoded.where(F.col("user_id").isNotNull() & F.col("transaction_id").isNotNull())
     slim = known.withWatermark("bus_timestamp", delay).select(
         F.pmod(F.xxhash64("user_id"), F.lit(GROUPS)).alias("group"),
-        "user_id", "transaction_id", "partition", "offset", "bus_timestamp", F.unix_micros("bus_timestamp").alias("sent"),
+        F.unix_micros("bus_timestamp").alias("sent"),
+        "user_id", "transaction_id", "partition", "offset", "bus_timestamp",
     )
     return slim.groupBy("group").applyInPandasWithState(
         flag, FLAG, "purchases binary", "append", GroupStateTimeout.EventTimeTimeout
