@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -221,6 +222,19 @@ def test_class_gradient_equals_differences():
     assert slope[row, 4] == pytest.approx(measured, rel=1e-4, abs=1e-6)
 
 
+def test_counts_reach_the_driver_in_little_memory(spark):
+    docs = spark.createDataFrame([(1, "a " * 300_000)], "id long, text string").withColumn("held", F.lit(False))
+    blocks = docs.mapInPandas(language_model._encode, language_model.BLOCKS)
+    tracemalloc.start()
+    try:
+        found = language_model._counted(blocks, 300_001, lambda words, starts: np.arange(len(words)))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 300_001 and (found["n"] == 1).all()
+    assert most < 30 << 20
+
+
 def test_language_model_learns_which_word_follows_which(spark):
     # Invented words with one ending, so that only the words themselves tell what comes next.
     rng = random.Random(8)

@@ -156,7 +156,7 @@ def _counted(blocks: DataFrame, cells: int, cell_of) -> pd.DataFrame:
 
     columns = blocks.select("tokens", "sizes", "held", "words")
     counts = columns.mapInPandas(count, "cell long, n long")
-    return counts.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    return counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
 
 
 def word_classes(blocks: DataFrame) -> np.ndarray:
@@ -171,9 +171,13 @@ def word_classes(blocks: DataFrame) -> np.ndarray:
     joint = joint.reshape(ENDINGS, ENDINGS)
     uses = joint.sum(0)
     company = np.concatenate([joint.T, joint], 1)
-    company = np.sqrt(company / np.maximum(company.sum(1, keepdims=True), 1))
-    u, s, _ = np.linalg.svd(company, full_matrices=False)
-    return cluster(u[:, :16] * s[:16], np.sqrt(uses), CLASSES)
+    company /= np.maximum(company.sum(1, keepdims=True), 1)
+    np.sqrt(company, out=company)
+    # Main components from the small product: a full decomposition takes several times the memory.
+    joint = company @ company.T
+    del company
+    size, axes = np.linalg.eigh(joint)
+    return cluster(axes[:, -16:] * np.sqrt(np.maximum(size[-16:], 0)), np.sqrt(uses), CLASSES)
 
 
 def cluster(points: np.ndarray, weight: np.ndarray, count: int) -> np.ndarray:
@@ -224,8 +228,10 @@ def gradient(contexts: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> n
 def fit_classes(spark, contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Weights of the class softmax by accelerated gradient steps over Spark tasks.
 
-    Every step adds up the tasks' gradients. A feature's step is scaled by how
-    often it occurs, which bounds the curvature, so no step length is tuned.
+    Every step adds up the tasks' gradients. A task sends those of its own features
+    only, and neighbouring contexts share a task, so little reaches the driver at once.
+    A feature's step is scaled by how often it occurs, which bounds the curvature, so
+    no step length is tuned.
     """
     weights = np.zeros((1 << FEATURE_BITS, CLASSES))
     if not len(contexts):
@@ -235,10 +241,10 @@ def fit_classes(spark, contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for column in rows.T:
         np.add.at(often, column, counts.sum(1))
     pace = (1 / (rows.shape[1] * often / 2 + RIDGE))[:, None]
-    table = pd.DataFrame({"context": contexts.tolist(), "counts": counts.tolist()})
-    table = materialize(
-        spark.createDataFrame(table, "context array<long>, counts array<long>").repartition(4), "contexts"
-    )
+    pieces = zip(np.array_split(contexts, 4), np.array_split(counts, 4))
+    table = [(k, c.tobytes(), n.tobytes()) for k, (c, n) in enumerate(pieces)]
+    table = spark.createDataFrame(table, "piece int, contexts binary, counts binary")
+    table = materialize(table.repartitionByRange(4, "piece"), "contexts")
     ahead, last, size = weights, weights, 1.0
     for _ in range(STEPS):
         # Destroyed after the step, or the copies of all steps would stay on every executor's disk.
@@ -247,12 +253,17 @@ def fit_classes(spark, contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         def part(batches: Iterator[pd.DataFrame], now: Broadcast = now) -> Iterator[pd.DataFrame]:
             total = np.zeros(now.value.shape)
             for batch in batches:
-                total += gradient(np.stack(batch["context"]), np.stack(batch["counts"]), now.value)
-            yield pd.DataFrame({"g": [total.astype(np.float32).tobytes()]})
-
-        sums = [np.frombuffer(r.g, np.float32) for r in table.mapInPandas(part, "g binary").collect()]
+                found = np.frombuffer(b"".join(batch["contexts"]), np.int64).reshape(-1, 3)
+                after = np.frombuffer(b"".join(batch["counts"]), np.int64).reshape(-1, CLASSES)
+                total += gradient(found, after, now.value)
+            used = np.flatnonzero(total.any(1))
+            yield pd.DataFrame({"rows": [used.tobytes()], "g": [total[used].astype(np.float32).tobytes()]})
+
+        slope = np.zeros(ahead.shape)
+        for r in table.mapInPandas(part, "rows binary, g binary").collect():
+            slope[np.frombuffer(r.rows, np.int64)] += np.frombuffer(r.g, np.float32).reshape(-1, CLASSES)
         now.destroy()
-        weights = ahead + pace * (np.sum(sums, 0, float).reshape(ahead.shape) - RIDGE * ahead)
+        weights = ahead + pace * (slope - RIDGE * ahead)
         larger = (1 + math.sqrt(1 + 4 * size * size)) / 2
         ahead = weights + (size - 1) / larger * (weights - last)
         last, size = weights, larger
